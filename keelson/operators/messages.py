@@ -31,24 +31,39 @@ NOT_AN_OBJECT = "not_an_object"
 WRONG_TYPE = "wrong_type"
 
 
-def csv_sales_fields(value: Column) -> Column:
-    """STRUCT of the parsed CSV payload plus the facts validation needs.
+def with_parsed(messages: DataFrame, parsed: Column) -> DataFrame:
+    """Add the fields of a struct as columns, evaluating it once per row.
 
-    Fields: fname, lname, url, product (NULL when empty or missing), cnt (an
-    optional sign then digits in the 32-bit range, else NULL), n_fields,
-    cnt_text (the raw fifth field), text (payload decoded as UTF-8) and
-    valid_utf8.
+    The struct goes through a generator (``inline`` of a one-element array).
+    Later filters and projections refer to its output columns; through a
+    plain projection Catalyst would inline an expensive parse once per
+    reference, including into pushed-down filters.
     """
-    text = decode_utf8(value)
-    fields = split_record(text)
+    return messages.select(*[F.col(c) for c in messages.columns], F.inline(F.array(parsed)))
+
+
+def _decoded(messages: DataFrame, value: str) -> DataFrame:
+    """Add ``_text`` (payload as UTF-8, invalid bytes replaced) and ``_valid``."""
+    v = F.col(value)
+    return with_parsed(messages, F.struct(decode_utf8(v).alias("_text"), is_valid_utf8(v).alias("_valid")))
+
+
+def _csv_fields(messages: DataFrame, value: str) -> DataFrame:
+    """Add the parsed CSV sales fields and the facts validation needs.
+
+    fname, lname, url, product: NULL when empty or missing; cnt: an optional
+    sign then digits in the 32-bit range, else NULL; ``_n`` the number of
+    fields; ``_cnt_text`` the fifth field.
+    """
+    split = with_parsed(_decoded(messages, value), F.struct(split_record(F.col("_text")).alias("_fields")))
+    fields = F.col("_fields")
     cnt_text = F.get(fields, 4)
-    return F.struct(
+    return split.select(
+        *[F.col(c) for c in split.columns if c != "_fields"],
         *[F.get(fields, i).alias(name) for i, name in enumerate(SALES_FIELDS)],
         strict_int32(cnt_text).alias("cnt"),
-        F.size(fields).alias("n_fields"),
-        cnt_text.alias("cnt_text"),
-        text.alias("text"),
-        is_valid_utf8(value).alias("valid_utf8"),
+        F.size(fields).alias("_n"),
+        cnt_text.alias("_cnt_text"),
     )
 
 
@@ -59,13 +74,12 @@ def parse_csv_sales(messages: DataFrame, value: str = "value") -> DataFrame:
     field is non-empty but not a 32-bit integer.  NULL and empty payloads
     give all fields NULL and corrupt false.
     """
-    p = F.col("_p")
-    blank = F.col(value).isNull() | (p["text"] == "")
-    corrupt = (p["n_fields"] != 5) | (p["cnt_text"].isNotNull() & p["cnt"].isNull())
-    out = messages.withColumn("_p", csv_sales_fields(F.col(value)))
+    out = _csv_fields(messages, value)
+    blank = F.col(value).isNull() | (F.col("_text") == "")
+    corrupt = (F.col("_n") != 5) | (F.col("_cnt_text").isNotNull() & F.col("cnt").isNull())
     return out.select(
-        *[c for c in messages.columns],
-        *[F.when(~blank, p[n]).alias(n) for n in (*SALES_FIELDS, "cnt")],
+        *[F.col(c) for c in messages.columns],
+        *[F.when(~blank, F.col(n)).alias(n) for n in (*SALES_FIELDS, "cnt")],
         F.when(blank, F.lit(False)).otherwise(corrupt).alias("corrupt"),
     )
 
@@ -78,43 +92,40 @@ def classify_csv_sales(messages: DataFrame, value: str = "value") -> DataFrame:
     field), missing_field (an empty fname, lname, url or product) or bad_cnt.
     ``payload`` is the text, NULL for the first two reasons.
     """
-    p = F.col("_p")
+    out = _csv_fields(messages, value)
     missing = F.lit(False)
     for name in SALES_FIELDS:
-        missing = missing | p[name].isNull()
+        missing = missing | F.col(name).isNull()
     reason = (
         F.when(F.col(value).isNull(), F.lit(NULL_PAYLOAD))
-        .when(~p["valid_utf8"], F.lit(BAD_ENCODING))
-        .when(p["n_fields"] != 5, F.lit(WRONG_FIELD_COUNT))
+        .when(~F.col("_valid"), F.lit(BAD_ENCODING))
+        .when(F.col("_n") != 5, F.lit(WRONG_FIELD_COUNT))
         .when(missing, F.lit(MISSING_FIELD))
-        .when(p["cnt"].isNull(), F.lit(BAD_CNT))
+        .when(F.col("cnt").isNull(), F.lit(BAD_CNT))
     )
-    out = messages.withColumn("_p", csv_sales_fields(F.col(value)))
     return out.select(
-        *[c for c in messages.columns],
-        *[p[n].alias(n) for n in (*SALES_FIELDS, "cnt")],
-        F.when(F.col(value).isNotNull() & p["valid_utf8"], p["text"]).alias("payload"),
+        *[F.col(c) for c in messages.columns],
+        *[F.col(n) for n in (*SALES_FIELDS, "cnt")],
+        F.when(F.col(value).isNotNull() & F.col("_valid"), F.col("_text")).alias("payload"),
         reason.alias("reject_reason"),
     )
 
 
-def json_sales_fields(value: Column) -> Column:
-    """STRUCT of the parsed JSON payload: fields, per-member type errors and object test."""
-    text = decode_utf8(value)
-    obj = parse_object(text)
+def _json_fields(messages: DataFrame, value: str) -> DataFrame:
+    """Add the parsed JSON sales fields, ``_object`` and ``_wrong_type``."""
+    parsed = with_parsed(_decoded(messages, value), F.struct(parse_object(F.col("_text")).alias("_obj")))
+    obj = F.col("_obj")
     members = [string_member(obj, n) for n in SALES_FIELDS]
     cnt, cnt_wrong = int32_member(obj, "cnt")
-    wrong = F.lit(False)
+    wrong = cnt_wrong
     for _, w in members:
         wrong = wrong | w
-    wrong = wrong | cnt_wrong
-    return F.struct(
+    return parsed.select(
+        *[F.col(c) for c in parsed.columns if c != "_obj"],
         *[v.alias(n) for (v, _), n in zip(members, SALES_FIELDS)],
         cnt.alias("cnt"),
-        obj.isNotNull().alias("is_object"),
-        wrong.alias("wrong_type"),
-        text.alias("text"),
-        is_valid_utf8(value).alias("valid_utf8"),
+        obj.isNotNull().alias("_object"),
+        wrong.alias("_wrong_type"),
     )
 
 
@@ -125,12 +136,11 @@ def parse_json_sales(messages: DataFrame, value: str = "value") -> DataFrame:
     is not one JSON object gives all NULL and corrupt true; a NULL payload
     gives all NULL and corrupt false.
     """
-    p = F.col("_p")
-    out = messages.withColumn("_p", json_sales_fields(F.col(value)))
-    corrupt = F.when(F.col(value).isNull(), F.lit(False)).otherwise(~p["is_object"] | p["wrong_type"])
+    out = _json_fields(messages, value)
+    corrupt = F.when(F.col(value).isNull(), F.lit(False)).otherwise(~F.col("_object") | F.col("_wrong_type"))
     return out.select(
-        *[c for c in messages.columns],
-        *[p[n].alias(n) for n in (*SALES_FIELDS, "cnt")],
+        *[F.col(c) for c in messages.columns],
+        *[F.col(n) for n in (*SALES_FIELDS, "cnt")],
         corrupt.alias("corrupt"),
     )
 
@@ -143,22 +153,21 @@ def classify_json_sales(messages: DataFrame, value: str = "value") -> DataFrame:
     the 32-bit range.  Reasons in order: null_payload, bad_encoding,
     not_an_object, wrong_type, missing_field, bad_cnt.
     """
-    p = F.col("_p")
+    out = _json_fields(messages, value)
     missing = F.lit(False)
     for name in SALES_FIELDS:
-        missing = missing | (F.coalesce(p[name], F.lit("")) == "")
+        missing = missing | (F.coalesce(F.col(name), F.lit("")) == "")
     reason = (
         F.when(F.col(value).isNull(), F.lit(NULL_PAYLOAD))
-        .when(~p["valid_utf8"], F.lit(BAD_ENCODING))
-        .when(~p["is_object"], F.lit(NOT_AN_OBJECT))
-        .when(p["wrong_type"], F.lit(WRONG_TYPE))
+        .when(~F.col("_valid"), F.lit(BAD_ENCODING))
+        .when(~F.col("_object"), F.lit(NOT_AN_OBJECT))
+        .when(F.col("_wrong_type"), F.lit(WRONG_TYPE))
         .when(missing, F.lit(MISSING_FIELD))
-        .when(p["cnt"].isNull(), F.lit(BAD_CNT))
+        .when(F.col("cnt").isNull(), F.lit(BAD_CNT))
     )
-    out = messages.withColumn("_p", json_sales_fields(F.col(value)))
     return out.select(
-        *[c for c in messages.columns],
-        *[p[n].alias(n) for n in (*SALES_FIELDS, "cnt")],
-        F.when(F.col(value).isNotNull() & p["valid_utf8"], p["text"]).alias("payload"),
+        *[F.col(c) for c in messages.columns],
+        *[F.col(n) for n in (*SALES_FIELDS, "cnt")],
+        F.when(F.col(value).isNotNull() & F.col("_valid"), F.col("_text")).alias("payload"),
         reason.alias("reject_reason"),
     )

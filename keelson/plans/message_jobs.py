@@ -48,10 +48,7 @@ def valid_sales(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """
     parsed = classify_csv_sales(messages.select("partition", "offset", "value", *extra))
     return distinct_messages(
-        parsed.where(F.col("reject_reason").isNull()).select(
-            "partition", "offset", *SALES_FIELDS, "cnt", *extra
-        ),
-        ("partition", "offset"),
+        parsed.where(F.col("reject_reason").isNull()).select("partition", "offset", *SALES_FIELDS, "cnt", *extra)
     )
 
 
@@ -77,13 +74,13 @@ def payload_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV sales message parsed permissively, with a corrupt flag."""
-    m = distinct_messages(_topic(spark, data_dir, CSV_TOPIC).select("partition", "offset", "value"), ("partition", "offset"))
+    m = distinct_messages(_topic(spark, data_dir, CSV_TOPIC).select("partition", "offset", "value"))
     return parse_csv_sales(m).drop("value")
 
 
 def json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON sales message parsed permissively, with a corrupt flag."""
-    m = distinct_messages(_topic(spark, data_dir, JSON_TOPIC).select("partition", "offset", "value"), ("partition", "offset"))
+    m = distinct_messages(_topic(spark, data_dir, JSON_TOPIC).select("partition", "offset", "value"))
     return parse_json_sales(m).drop("value")
 
 
@@ -120,7 +117,7 @@ def offset_log_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_skip_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales messages a stream started at the latest offsets processes."""
     sales = _topic(spark, data_dir, CSV_TOPIC).where(stream_start_filter(spark, data_dir))
-    return distinct_messages(sales.select("partition", "offset", "timestamp"), ("partition", "offset"))
+    return distinct_messages(sales.select("partition", "offset", "timestamp"))
 
 
 def stream_pending_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +128,7 @@ def stream_pending_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = audits.uncommitted_ranges(log, COUNTER_QUERY, CSV_TOPIC)
     if ranges.limit(MAX_BROADCAST_RANGES + 1).count() > MAX_BROADCAST_RANGES:
         raise ValueError("too many uncommitted batch ranges to broadcast")
-    ids = distinct_messages(_topic(spark, data_dir, CSV_TOPIC).select("partition", "offset"), ("partition", "offset"))
+    ids = distinct_messages(_topic(spark, data_dir, CSV_TOPIC).select("partition", "offset"))
     pending = ids.join(F.broadcast(resume), "partition").where(F.col("offset") >= F.col("resume_offset"))
     in_flight = pending.join(
         F.broadcast(ranges.select("partition", "start_offset", "end_offset")),

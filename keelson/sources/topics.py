@@ -20,14 +20,16 @@ MESSAGE_ID = ("topic", "partition", "offset")
 MAX_TOPIC_PARTITIONS = 100_000
 
 
-def distinct_messages(messages: DataFrame, key: tuple[str, ...] = MESSAGE_ID) -> DataFrame:
-    """One row per message id.  Copies are equal, so which one stays does not matter.
-
-    Shuffles on the message id, which is unique per message, so no task gets
-    more than its share however skewed the producers are.  Project away the
-    columns a job does not need before calling this, to shrink the shuffle.
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """One row per message: copies of a record agree in every column.
+
+    Whole-row deduplication is a hash aggregation keyed on all columns (no
+    ``first()`` buffers, no sort) and shuffles on them; the message id among
+    them is unique per message, so no task gets more than its share however
+    skewed the producers are.  Project the message id and only the columns
+    a job needs (derived from the record alone) before calling this.
     """
-    return messages.dropDuplicates(list(key))
+    return messages.distinct()
 
 
 def read_archive_stream(
