@@ -31,9 +31,12 @@ def raw_fields(text: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Remove quotes from one field and turn doubled quotes into single ones."""
+    """Remove quotes from one field and turn doubled quotes into single ones.
+
+    Most fields hold no quote, and skip both regular expressions.
+    """
     inner = F.regexp_replace(field, F.lit(_QUOTED), F.lit("$1"))
-    return F.replace(inner, F.lit('""'), F.lit('"'))
+    return F.when(field.contains('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_record(text: Column) -> Column:

@@ -89,13 +89,15 @@ def with_successor(rows: DataFrame, key: str = KEY, start: str = START, order: s
     """
     rid = "_rid"
     rows = rows.withColumn(rid, F.monotonically_increasing_id())
-    position = F.struct(F.col(order), F.col(rid))
-    days = rows.groupBy(key, start).agg(F.max(position).alias("_last"))
+    # Fixed-width buffers keep this a hash aggregation; max_by picks one row
+    # id among rows tied on the greatest order value.
+    days = rows.groupBy(key, start).agg(
+        F.max(order).alias("_last_order"), F.max_by(rid, order).alias("_last_rid")
+    )
     days = days.withColumn("_next_day", F.lead(start).over(Window.partitionBy(key).orderBy(start)))
     joined = rows.join(days, [key, start], "inner")
-    return joined.withColumn("_last_of_day", F.coalesce(position == F.col("_last"), F.lit(False))).drop(
-        "_last", rid
-    )
+    last = (F.col(order) == F.col("_last_order")) & (F.col(rid) == F.col("_last_rid"))
+    return joined.withColumn("_last_of_day", F.coalesce(last, F.lit(False))).drop("_last_order", "_last_rid", rid)
 
 
 def successor_start(start: str = START) -> Column:

@@ -58,20 +58,21 @@ def scd2_merge_by_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     Each step merges the valid rows of one batch into the history the previous
     step wrote and commits a snapshot recording the batch id; a batch id
     already recorded is skipped, so a rerun adds nothing.  Invalid rows are
-    written per batch.  The result equals merging all batches at once.
+    written per batch (one folder per batch id).  The result equals merging
+    all batches at once.
     """
     history, changes = _inputs(spark, data_dir)
     table = SnapshotTable(spark, out_dir or fresh_dir(spark, "scd2_merge_by_batch"))
     if table.current_path() is None:
         table.commit(h.close_versions(h.mergeable(history)))
-    batches = sorted(r["batch_id"] for r in changes.select("batch_id").distinct().collect())
     done = table.applied_batches()
+    batches = [b for b in sorted(r["batch_id"] for r in changes.select("batch_id").distinct().collect()) if b not in done]
+    if not batches:
+        return table.read().select(*MERGED_COLUMNS)
+    pending = changes.where(F.col("batch_id").isin(batches))
+    h.quarantine(pending).write.partitionBy("batch_id").mode("overwrite").parquet(f"{table.root}/_rejects")
     for batch in batches:
-        if batch in done:
-            continue
-        part = changes.where(F.col("batch_id") == batch)
-        h.quarantine(part).write.mode("overwrite").parquet(f"{table.root}/_rejects/batch_id={batch}")
-        table.commit(h.merge(table.read(), part), batch_id=batch)
+        table.commit(h.merge(table.read(), changes.where(F.col("batch_id") == batch)), batch_id=batch)
     return table.read().select(*MERGED_COLUMNS)
 
 

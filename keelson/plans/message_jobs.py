@@ -43,13 +43,13 @@ def _topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
 def valid_sales(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Valid CSV sales messages, one per (partition, offset), with parsed fields.
 
-    Parsing happens before the deduplicating shuffle, so the shuffle carries
-    the parsed fields instead of raw payloads; copies parse alike.
+    Copies are dropped first: the deduplicating shuffle is keyed on the
+    message id, so it also spreads the parsing evenly over the shuffle
+    partitions, and no copy is parsed twice.
     """
-    parsed = classify_csv_sales(messages.select("partition", "offset", "value", *extra))
-    return distinct_messages(
-        parsed.where(F.col("reject_reason").isNull()).select("partition", "offset", *SALES_FIELDS, "cnt", *extra)
-    )
+    raw = distinct_messages(messages.select("partition", "offset", "value", *extra))
+    parsed = classify_csv_sales(raw)
+    return parsed.where(F.col("reject_reason").isNull()).select("partition", "offset", *SALES_FIELDS, "cnt", *extra)
 
 
 def stream_start_filter(spark: SparkSession, data_dir: str):
@@ -154,12 +154,8 @@ def heavy_hitter_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct (fname, lname) buyers per product over the CSV archive.
-
-    Copies do not change distinct counts, so the archive is not deduplicated.
-    """
-    parsed = classify_csv_sales(_topic(spark, data_dir, CSV_TOPIC).select("value"))
-    valid = parsed.where(F.col("reject_reason").isNull())
+    """Approximate distinct (fname, lname) buyers per product over the CSV archive (HyperLogLog++)."""
+    valid = valid_sales(_topic(spark, data_dir, CSV_TOPIC))
     return sketches.distinct_count_by(valid, ["product"], ["fname", "lname"], "buyers_est").select(
         "product", F.col("buyers_est").cast("bigint").alias("buyers_est")
     )

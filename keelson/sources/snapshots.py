@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LOG_SCHEMA = "seq BIGINT, batch_id BIGINT, path STRING, committed_at TIMESTAMP"
 
@@ -26,6 +25,7 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self._state: tuple[int, str | None, set[int]] | None = None
 
     def log(self) -> DataFrame:
         """All commits so far: seq, batch_id, path, committed_at."""
@@ -34,13 +34,21 @@ class SnapshotTable:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _last(self):
-        rows = self.log().orderBy(F.col("seq").desc()).limit(1).collect()
-        return rows[0] if rows else None
+    def _load(self) -> tuple[int, str | None, set[int]]:
+        """(next seq, current path, applied batch ids), read from the log once.
+
+        The log has one row per commit, so it is small; later commits by this
+        object keep the cached state up to date.
+        """
+        if self._state is None:
+            rows = self.log().collect()
+            last = max(rows, key=lambda r: r["seq"]) if rows else None
+            applied = {r["batch_id"] for r in rows if r["batch_id"] is not None}
+            self._state = ((last["seq"] + 1) if last else 0, last["path"] if last else None, applied)
+        return self._state
 
     def current_path(self) -> str | None:
-        last = self._last()
-        return last["path"] if last else None
+        return self._load()[1]
 
     def read(self) -> DataFrame:
         path = self.current_path()
@@ -49,18 +57,17 @@ class SnapshotTable:
         return self.spark.read.parquet(path)
 
     def applied_batches(self) -> set[int]:
-        """Batch ids recorded by earlier commits (bounded by the number of commits)."""
-        rows = self.log().where(F.col("batch_id").isNotNull()).select("batch_id").distinct().collect()
-        return {r["batch_id"] for r in rows}
+        """Batch ids recorded by earlier commits."""
+        return set(self._load()[2])
 
     def commit(self, rows: DataFrame, batch_id: int | None = None) -> str:
         """Write ``rows`` as the next snapshot and make it current; returns its path."""
-        last = self._last()
-        seq = (last["seq"] + 1) if last else 0
+        seq, _, applied = self._load()
         path = f"{self.root}/snapshot={seq:08d}"
         rows.write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame(
             [(seq, batch_id, path, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._state = (seq + 1, path, applied | ({batch_id} if batch_id is not None else set()))
         return path
