@@ -30,18 +30,19 @@ def suspected_retries(messages: DataFrame) -> DataFrame:
     """Groups of two or more distinct messages with equal key, payload and timestamp.
 
     Grouped per (topic, partition); NULL keys equal each other, NULL payloads
-    are left out.  Copies of one message share all grouping columns, so the
-    distinct offset count removes them; Spark plans this with a single
-    shuffle on the group.
+    are left out.  Copies are removed first (a shuffle on the whole record,
+    message id included), so the per-group minimum, maximum and count are
+    partial aggregations and even a group of millions of retries never
+    reaches one task as rows.
     """
     group = ["topic", "partition", "key", "value", "timestamp"]
+    distinct = distinct_messages(messages.where(F.col("value").isNotNull()).select(*group, "offset"))
     return (
-        messages.where(F.col("value").isNotNull())
-        .groupBy(*group)
+        distinct.groupBy(*group)
         .agg(
             F.min("offset").alias("first_offset"),
             F.max("offset").alias("last_offset"),
-            F.count_distinct("offset").alias("messages"),
+            F.count(F.lit(1)).alias("messages"),
         )
         .where(F.col("messages") >= 2)
         .select("topic", "partition", "key", "timestamp", "first_offset", "last_offset", "messages")

@@ -186,12 +186,20 @@ def change_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("_copies"),
         F.max("_rejected").alias("_rejected"),
         F.max("_backdated").alias("_backdated"),
-        F.max(F.when(F.col("_new"), F.col(h.KEY))).alias("_new_emp"),
     )
-    return per_change.groupBy("batch_id").agg(
+    per_batch = per_change.groupBy("batch_id").agg(
         F.sum("_copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_changes"),
         F.count(F.when(F.col("_rejected"), 1)).alias("quarantined"),
         F.count(F.when(F.col("_backdated"), 1)).alias("backdated"),
-        F.count_distinct("_new_emp").alias("new_employees"),
+    )
+    # Distinct (batch, employee) pairs first, so a batch's employees are
+    # counted by partial aggregation rather than gathered in one task.
+    new_emps = (
+        flagged.where(F.col("_new")).select("batch_id", h.KEY).distinct()
+        .groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_employees"))
+    )
+    return per_batch.join(new_emps, "batch_id", "left").select(
+        "batch_id", "rows", "distinct_changes", "quarantined", "backdated",
+        F.coalesce("new_employees", F.lit(0)).alias("new_employees"),
     )
