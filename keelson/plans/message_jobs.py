@@ -194,3 +194,17 @@ def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_buyer.groupBy("product").agg(
         F.sum("_cnt").alias("cnt"), F.sum("_messages").alias("messages"), F.count(F.lit(1)).alias("buyers")
     )
+
+
+def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV messages the counter stream rejects, one per (partition, offset), with the reason."""
+    sales = _topic(spark, data_dir, CSV_TOPIC).where(stream_start_filter(spark, data_dir))
+    parsed = classify_csv_sales(distinct_messages(sales.select("partition", "offset", "value")))
+    return parsed.where(F.col("reject_reason").isNotNull()).select(
+        "partition", "offset", "payload", F.col("reject_reason").alias("reason")
+    )
+
+
+def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitor the counter stream's quarantine: rejected messages per partition and reason."""
+    return rejected_sales(spark, data_dir).groupBy("partition", "reason").agg(F.count(F.lit(1)).alias("messages"))

@@ -8,7 +8,10 @@ fresh folder below ``spark.checkpoint.dir``, and returns its sink read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keelson.operators.counters import totals
+from keelson.plans.message_jobs import counted_sales
 from keelson.sources.tables import read_table
 from keelson.sources.topics import starting_offsets
 from keelson.streaming import counters as cs
@@ -71,3 +74,17 @@ def stream_foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = fresh_dir(spark, "stream_foreach_batch")
     return batch_ledger(spark, data_dir, f"{work}/ledger", f"{work}/checkpoint", ARCHIVE_GLOB)
+
+
+def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose streamed total differs from a batch recount of the same messages.
+
+    Runs the counter stream, recounts the messages it should have counted in
+    batch, and compares per key (a key missing on one side counts as a
+    difference).  An empty result means every message was counted exactly
+    once.
+    """
+    streamed = stream_counters(spark, data_dir).withColumnRenamed("cnt", "streamed")
+    recounted = totals(counted_sales(spark, data_dir)).withColumnRenamed("cnt", "recounted")
+    both = streamed.join(recounted, ["fname", "lname", "url", "product"], "full_outer")
+    return both.where(~F.col("streamed").eqNullSafe(F.col("recounted")))

@@ -1,7 +1,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from keelson.operators.columns import conform, fill_nulls, flatten
 from keelson.plans.store_jobs import PERSON_MAPPING

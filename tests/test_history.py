@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from keelson.operators import history as h
 from keelson.plans import history_jobs as jobs

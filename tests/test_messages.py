@@ -86,3 +86,17 @@ def test_distinct_buyers_error_bounds(spark, request, which):
     assert set(got) == set(exact)
     for p, n in exact.items():
         assert abs(got[p] - n) <= (2 if n < 40 else 0.05 * n)
+
+
+@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
+def test_reject_reasons_against_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(jobs.reject_reasons(spark, data_dir), reference_sql("reject_reasons"), data_dir)
+
+
+def test_rejected_sales_equal_stream_quarantine(spark, odd_dir):
+    from keelson.plans import stream_jobs
+
+    batch = sorted(map(tuple, jobs.rejected_sales(spark, odd_dir).collect()))
+    streamed = sorted(map(tuple, stream_jobs.stream_rejects(spark, odd_dir).collect()))
+    assert batch == streamed

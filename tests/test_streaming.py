@@ -93,3 +93,9 @@ def test_retried_batch_replaces_itself(spark, tmp_path):
     write_increments(df.limit(1), table, "w", 8)
     got = {tuple(r[:4]): r[4] for r in cs.counter_table(spark, table).collect()}
     assert got == {("a", "b", "u", "p"): -1, ("c", "d", "u", "p"): 0}
+
+
+def test_counter_reconciliation_is_empty(spark, odd_dir):
+    out = stream_jobs.counter_reconciliation(spark, odd_dir)
+    assert out.columns == ["fname", "lname", "url", "product", "streamed", "recounted"]
+    assert out.count() == 0
