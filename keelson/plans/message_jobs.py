@@ -23,13 +23,17 @@ from keelson.operators.messages import (
 )
 from keelson.functions.text import decode_utf8, is_valid_utf8
 from keelson.sources.tables import read_table
-from keelson.sources.topics import MESSAGE_ID, at_or_after, distinct_messages, starting_offsets
+from keelson.sources.topics import (
+    MESSAGE_ID,
+    at_or_after,
+    broadcast_if_bounded,
+    distinct_messages,
+    starting_offsets,
+)
 
 CSV_TOPIC = "sales"
 JSON_TOPIC = "sales_json"
 COUNTER_QUERY = "sales_counters"
-# Largest table of per-partition ranges a job will broadcast.
-MAX_BROADCAST_RANGES = 100_000
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,14 +128,14 @@ def stream_pending_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition of the stopped stream: resume offset, messages still to process,
     and messages inside planned but uncommitted batches."""
     log = read_table(spark, data_dir, "offset_log")
-    resume = audits.resume_points(log, COUNTER_QUERY, CSV_TOPIC)
-    ranges = audits.uncommitted_ranges(log, COUNTER_QUERY, CSV_TOPIC)
-    if ranges.limit(MAX_BROADCAST_RANGES + 1).count() > MAX_BROADCAST_RANGES:
-        raise ValueError("too many uncommitted batch ranges to broadcast")
+    resume = broadcast_if_bounded(audits.resume_points(log, COUNTER_QUERY, CSV_TOPIC))
+    ranges = broadcast_if_bounded(
+        audits.uncommitted_ranges(log, COUNTER_QUERY, CSV_TOPIC).select("partition", "start_offset", "end_offset")
+    )
     ids = distinct_messages(_topic(spark, data_dir, CSV_TOPIC).select("partition", "offset"))
-    pending = ids.join(F.broadcast(resume), "partition").where(F.col("offset") >= F.col("resume_offset"))
+    pending = ids.join(resume, "partition").where(F.col("offset") >= F.col("resume_offset"))
     in_flight = pending.join(
-        F.broadcast(ranges.select("partition", "start_offset", "end_offset")),
+        ranges,
         (pending["partition"] == ranges["partition"])
         & (pending["offset"] >= ranges["start_offset"])
         & (pending["offset"] < ranges["end_offset"]),

@@ -1,16 +1,18 @@
 """Tables that are replaced by writing a new snapshot, never in place.
 
 A job cannot overwrite the files it is reading, and a reader should never
-see a half-written table.  A snapshot table is a folder holding numbered
-snapshot folders and a commit log (itself a small Parquet table).  A commit
-writes the next snapshot, then appends one log row naming it; the current
-table is the snapshot of the last log row.  A crash before the log row
-leaves the previous snapshot current.
+see a half-written table.  A snapshot table is a folder holding snapshot
+folders and a commit log (itself a small Parquet table).  A commit writes
+the next snapshot into a folder of its own, then appends one log row naming
+it; the current table is the snapshot of the last log row.  A crash before
+the log row leaves the previous snapshot current, and the retried commit
+writes to a new folder beside the abandoned one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +65,7 @@ class SnapshotTable:
     def commit(self, rows: DataFrame, batch_id: int | None = None) -> str:
         """Write ``rows`` as the next snapshot and make it current; returns its path."""
         seq, _, applied = self._load()
-        path = f"{self.root}/snapshot={seq:08d}"
+        path = f"{self.root}/snapshot={seq:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame(
             [(seq, batch_id, path, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA

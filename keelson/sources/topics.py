@@ -32,6 +32,19 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
+def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_TOPIC_PARTITIONS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    For per-partition tables (offsets, offset ranges), whose size follows the
+    topic's partition count rather than the data.  The row count is checked
+    first; beyond the bound the frame is returned unmarked and Spark plans an
+    ordinary shuffled join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def read_archive_stream(
     spark: SparkSession,
     directory: str,

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelson.operators.counters import read_counters, write_increments
 from keelson.operators.messages import COUNTER_KEY, classify_csv_sales, classify_json_sales
-from keelson.sources.topics import at_or_after, read_archive_stream
+from keelson.sources.topics import at_or_after, broadcast_if_bounded, read_archive_stream
 
 COUNTER_SCHEMA = "fname STRING, lname STRING, url STRING, product STRING, cnt BIGINT"
 REJECT_SCHEMA = "partition INT, offset BIGINT, payload STRING, reason STRING"
@@ -138,10 +138,10 @@ def redo_batch(
     """Process one planned batch again from its recorded per-partition offset ranges.
 
     ``ranges`` holds (partition, start_offset, end_offset) rows, one per topic
-    partition, so it is broadcast.  The batch is written under its own id and
-    replaces whatever a crashed attempt left.
+    partition, so it is broadcast after a size check.  The batch is written
+    under its own id and replaces whatever a crashed attempt left.
     """
-    r = F.broadcast(ranges.select("partition", "start_offset", "end_offset"))
+    r = broadcast_if_bounded(ranges.select("partition", "start_offset", "end_offset"))
     in_batch = messages.where(F.col("topic") == topic).join(
         r,
         (messages["partition"] == r["partition"])
