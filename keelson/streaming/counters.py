@@ -12,9 +12,9 @@ on read, so a retried batch replaces itself.  Restarting from the
 checkpoint resumes after the last committed batch.
 
 State.  The deduplication state holds one entry per message id seen, which
-grows with the stream; use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) on a cluster so state
-lives on local disk rather than in executor memory.
+grows with the stream, so streams start with the RocksDB state store
+provider (state on local disk, checkpointed to the checkpoint folder)
+unless the session names another provider.
 """
 
 from __future__ import annotations
@@ -33,6 +33,15 @@ from keelson.sources.topics import at_or_after, broadcast_if_bounded, read_archi
 COUNTER_SCHEMA = "fname STRING, lname STRING, url STRING, product STRING, cnt BIGINT"
 REJECT_SCHEMA = "partition INT, offset BIGINT, payload STRING, reason STRING"
 PARSERS: dict[str, Callable[[DataFrame], DataFrame]] = {"csv": classify_csv_sales, "json": classify_json_sales}
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider itself."""
+    if spark.conf.get(STATE_PROVIDER_CONF, DEFAULT_PROVIDER) == DEFAULT_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
 def rejects_path(table: str, writer: str, batch_id: int) -> str:
@@ -91,6 +100,7 @@ def start_counter_stream(
     record.  With ``available_now`` the query processes what is there and
     stops; otherwise it keeps running.
     """
+    use_disk_state(spark)
     stream = read_archive_stream(spark, source_dir, file_glob, max_files_per_trigger)
     classified = classified_messages(stream, topic, payload_format, starting)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.sources.tables import TOPIC_MESSAGES
 from keelson.sources.topics import MESSAGE_ID, read_archive_stream
+from keelson.streaming.counters import use_disk_state
 
 
 def deliver_messages(
@@ -24,6 +25,7 @@ def deliver_messages(
     no message twice; archive copies are dropped by streaming deduplication.
     Returns the sink read back.
     """
+    use_disk_state(spark)
     stream = read_archive_stream(spark, source_dir, file_glob, max_files_per_trigger)
     q = (
         stream.dropDuplicates(list(MESSAGE_ID))
@@ -52,6 +54,7 @@ def batch_ledger(
     delivered; it overwrites the batch's own folder, so a batch retried after
     a failure is written once.  Returns the ledger: batch_id, topic, messages.
     """
+    use_disk_state(spark)
     stream = read_archive_stream(spark, source_dir, file_glob, max_files_per_trigger).dropDuplicates(
         list(MESSAGE_ID)
     )
