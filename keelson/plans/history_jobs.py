@@ -46,7 +46,7 @@ def scd2_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     result can be merged again.
     """
     history, changes = _inputs(spark, data_dir)
-    table = SnapshotTable(spark, out_dir or fresh_dir(spark, "scd2_merge"))
+    table = SnapshotTable(spark, out_dir or fresh_dir(spark, "scd2_merge"), new=out_dir is None)
     _quarantined(history, changes).write.mode("overwrite").parquet(f"{table.root}/_rejects")
     path = table.commit(h.merge(history, changes))
     return spark.read.parquet(path).select(*MERGED_COLUMNS)
@@ -62,17 +62,23 @@ def scd2_merge_by_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     all batches at once.
     """
     history, changes = _inputs(spark, data_dir)
-    table = SnapshotTable(spark, out_dir or fresh_dir(spark, "scd2_merge_by_batch"))
-    if table.current_path() is None:
-        table.commit(h.close_versions(h.mergeable(history)))
+    table = SnapshotTable(spark, out_dir or fresh_dir(spark, "scd2_merge_by_batch"), new=out_dir is None)
     done = table.applied_batches()
     batches = [b for b in sorted(r["batch_id"] for r in changes.select("batch_id").distinct().collect()) if b not in done]
-    if not batches:
-        return table.read().select(*MERGED_COLUMNS)
     pending = changes.where(F.col("batch_id").isin(batches))
-    h.quarantine(pending).write.partitionBy("batch_id").mode("overwrite").parquet(f"{table.root}/_rejects")
+    # Replaces only the folders of the batches written now, so a rerun after a
+    # failure rewrites those batches' rejects once.
+    (
+        h.quarantine(pending).write.partitionBy("batch_id").mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").parquet(f"{table.root}/_rejects")
+    )
+    # Step 0 is the stored history itself; derived columns are recomputed by each merge.
+    base = table.read() if table.current_path() is not None else history
     for batch in batches:
-        table.commit(h.merge(table.read(), changes.where(F.col("batch_id") == batch)), batch_id=batch)
+        table.commit(h.merge(base, changes.where(F.col("batch_id") == batch)), batch_id=batch)
+        base = table.read()
+    if table.current_path() is None:
+        return h.close_versions(h.mergeable(history)).select(*MERGED_COLUMNS)
     return table.read().select(*MERGED_COLUMNS)
 
 
@@ -84,7 +90,7 @@ def scd2_merge_affected_keys(spark: SparkSession, data_dir: str, out_dir: str |
     other employee's rows as they were.  Returns the recomputed rows.
     """
     history, changes = _inputs(spark, data_dir)
-    table = SnapshotTable(spark, out_dir or fresh_dir(spark, "scd2_merge_affected_keys"))
+    table = SnapshotTable(spark, out_dir or fresh_dir(spark, "scd2_merge_affected_keys"), new=out_dir is None)
     if table.current_path() is None:
         table.commit(h.close_versions(h.mergeable(history)))
     stored = table.read()

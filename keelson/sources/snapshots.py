@@ -23,11 +23,13 @@ LOG_SCHEMA = "seq BIGINT, batch_id BIGINT, path STRING, committed_at TIMESTAMP"
 class SnapshotTable:
     """A replaceable table at ``root`` (see module doc)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """Open the table at ``root``; ``new`` says the folder was just made
+        empty by the caller, so there is no log to read."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
-        self._state: tuple[int, str | None, set[int]] | None = None
+        self._state: tuple[int, str | None, set[int]] | None = (0, None, set()) if new else None
 
     def log(self) -> DataFrame:
         """All commits so far: seq, batch_id, path, committed_at."""

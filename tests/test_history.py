@@ -112,3 +112,14 @@ QUERIES = [
 def test_against_reference_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     assert_same(getattr(jobs, name)(spark, data_dir), reference_sql(name), data_dir)
+
+
+def test_batch_loader_skips_applied_batches(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "history")
+    first = sorted(map(tuple, jobs.scd2_merge_by_batch(spark, odd_dir, out_dir=out).collect()))
+    log_rows = spark.read.parquet(out + "/_log").count()
+    again = sorted(map(tuple, jobs.scd2_merge_by_batch(spark, odd_dir, out_dir=out).collect()))
+    assert again == first
+    assert spark.read.parquet(out + "/_log").count() == log_rows
+    applied = {r.batch_id for r in spark.read.parquet(out + "/_log").collect()}
+    assert applied == {r.batch_id for r in spark.read.parquet(odd_dir + "/staff_changes.parquet").select("batch_id").distinct().collect()}
