@@ -15,7 +15,7 @@ import duckdb
 TABLES = ("topic_messages", "offset_log", "staff_history", "staff_changes", "people", "person_cells")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files("keelson.plans").joinpath("sql", f"{name}.sql").read_text()
 
 

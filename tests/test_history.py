@@ -4,7 +4,7 @@ import pytest
 
 from keelson.operators import history as h
 from keelson.plans import history_jobs as jobs
-from tests.oracle import assert_same, reference_sql
+from tests.oracle import assert_same, expected_sql
 
 D = dt.date
 
@@ -109,9 +109,9 @@ QUERIES = [
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
-def test_against_reference_sql(spark, request, name, which):
+def test_against_expected_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    assert_same(getattr(jobs, name)(spark, data_dir), reference_sql(name), data_dir)
+    assert_same(getattr(jobs, name)(spark, data_dir), expected_sql(name), data_dir)
 
 
 def test_batch_loader_skips_applied_batches(spark, odd_dir, tmp_path):

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import sketches
 from keelson.plans import message_jobs as jobs
-from tests.oracle import assert_same, duck_rows, reference_sql
+from tests.oracle import assert_same, duck_rows, expected_sql
 
 QUERIES = [
     "counter_totals", "json_messages", "duplicate_message_copies", "suspected_retries", "partition_load",
@@ -14,9 +14,9 @@ QUERIES = [
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
-def test_against_reference_sql(spark, request, name, which):
+def test_against_expected_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    assert_same(getattr(jobs, name)(spark, data_dir), reference_sql(name), data_dir)
+    assert_same(getattr(jobs, name)(spark, data_dir), expected_sql(name), data_dir)
 
 
 def test_payload_to_string_matches_python_decoding(spark, odd_dir):
@@ -91,7 +91,7 @@ def test_distinct_buyers_error_bounds(spark, request, which):
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
 def test_reject_reasons_against_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    assert_same(jobs.reject_reasons(spark, data_dir), reference_sql("reject_reasons"), data_dir)
+    assert_same(jobs.reject_reasons(spark, data_dir), expected_sql("reject_reasons"), data_dir)
 
 
 def test_rejected_sales_equal_stream_quarantine(spark, odd_dir):

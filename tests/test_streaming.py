@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 from keelson.operators.counters import write_increments
 from keelson.plans import message_jobs, stream_jobs
 from keelson.streaming import counters as cs
-from tests.oracle import assert_same, reference_sql
+from tests.oracle import assert_same, expected_sql
 
 
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
 def test_stream_counters_against_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    assert_same(stream_jobs.stream_counters(spark, data_dir), reference_sql("stream_counters"), data_dir)
+    assert_same(stream_jobs.stream_counters(spark, data_dir), expected_sql("stream_counters"), data_dir)
 
 
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
 def test_stream_rejects_against_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    assert_same(stream_jobs.stream_rejects(spark, data_dir), reference_sql("stream_rejects"), data_dir)
+    assert_same(stream_jobs.stream_rejects(spark, data_dir), expected_sql("stream_rejects"), data_dir)
 
 
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
 def test_stream_counters_json_against_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    assert_same(stream_jobs.stream_counters_json(spark, data_dir), reference_sql("stream_counters_json"), data_dir)
+    assert_same(stream_jobs.stream_counters_json(spark, data_dir), expected_sql("stream_counters_json"), data_dir)
 
 
 def test_stream_source_delivers_each_message_once(spark, odd_dir):
