@@ -99,3 +99,18 @@ def test_counter_reconciliation_is_empty(spark, odd_dir):
     out = stream_jobs.counter_reconciliation(spark, odd_dir)
     assert out.columns == ["fname", "lname", "url", "product", "streamed", "recounted"]
     assert out.count() == 0
+
+
+def test_compaction_keeps_totals(spark, tmp_path):
+    from keelson.operators.counters import compact
+
+    rows = [("a", "b", "u", "p", 3), ("a", "b", "u", "p", -1), ("c", "d", "u", "q", 5)]
+    df = spark.createDataFrame(rows, "fname string, lname string, url string, product string, cnt int")
+    table = str(tmp_path / "counters")
+    for batch in range(3):
+        write_increments(df, table, "w", batch)
+    before = sorted(map(tuple, cs.counter_table(spark, table).collect()))
+    compacted = compact(spark, table, cs.COUNTER_SCHEMA, str(tmp_path / "compacted"))
+    assert sorted(map(tuple, cs.counter_table(spark, compacted).collect())) == before == [
+        ("a", "b", "u", "p", 6), ("c", "d", "u", "q", 15)
+    ]
