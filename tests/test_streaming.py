@@ -114,3 +114,15 @@ def test_compaction_keeps_totals(spark, tmp_path):
     assert sorted(map(tuple, cs.counter_table(spark, compacted).collect())) == before == [
         ("a", "b", "u", "p", 6), ("c", "d", "u", "q", 15)
     ]
+
+
+def test_stream_source_independent_of_micro_batches(spark, odd_dir, tmp_path):
+    from keelson.streaming.source import deliver_messages
+
+    staged, _ = _stage_archive(odd_dir, 5)
+    one = deliver_messages(spark, staged, str(tmp_path / "a"), str(tmp_path / "ca"))
+    many = deliver_messages(spark, staged, str(tmp_path / "b"), str(tmp_path / "cb"), max_files_per_trigger=1)
+    assert one.count() == many.count()
+    assert one.exceptAll(many).count() == 0
+    again = deliver_messages(spark, staged, str(tmp_path / "b"), str(tmp_path / "cb"), max_files_per_trigger=1)
+    assert again.count() == many.count()  # a restart from the checkpoint delivers nothing twice
