@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,33 @@ def test_rejected_sales_equal_stream_quarantine(spark, odd_dir):
     batch = sorted(map(tuple, jobs.rejected_sales(spark, odd_dir).collect()))
     streamed = sorted(map(tuple, stream_jobs.stream_rejects(spark, odd_dir).collect()))
     assert batch == streamed
+
+
+def _csv_rule(value):
+    """The CSV message rules in plain Python: fields, cnt and the corrupt flag."""
+    from tests.test_functions import split_brute
+
+    if value is None:
+        return (None,) * 5 + (False,)
+    text = bytes(value).decode("utf-8", "replace")
+    if text == "":
+        return (None,) * 5 + (False,)
+    fields = split_brute(text)
+    def get(i):
+        return fields[i] if i < len(fields) else None
+
+    raw_cnt = get(4)
+    cnt = None
+    if raw_cnt is not None and re.fullmatch(r"[+-]?[0-9]+", raw_cnt) and -(2**31) <= int(raw_cnt) < 2**31:
+        cnt = int(raw_cnt)
+    corrupt = len(fields) != 5 or (raw_cnt is not None and cnt is None)
+    return (get(0), get(1), get(2), get(3), cnt, corrupt)
+
+
+@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
+def test_csv_messages_match_python_rules(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = {(r.partition, r.offset): tuple(r)[2:] for r in jobs.csv_messages(spark, data_dir).collect()}
+    raw = duck_rows("SELECT \"partition\", \"offset\", value FROM topic_messages WHERE topic = 'sales'", data_dir)
+    want = {(p, o): _csv_rule(v) for p, o, v in raw}
+    assert got == want
