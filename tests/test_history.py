@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -116,9 +117,9 @@ def test_against_expected_sql(spark, request, name, which):
 
 def test_batch_loader_skips_applied_batches(spark, odd_dir, tmp_path):
     out = str(tmp_path / "history")
-    first = sorted(map(tuple, jobs.scd2_merge_by_batch(spark, odd_dir, out_dir=out).collect()))
+    first = Counter(map(tuple, jobs.scd2_merge_by_batch(spark, odd_dir, out_dir=out).collect()))
     log_rows = spark.read.parquet(out + "/_log").count()
-    again = sorted(map(tuple, jobs.scd2_merge_by_batch(spark, odd_dir, out_dir=out).collect()))
+    again = Counter(map(tuple, jobs.scd2_merge_by_batch(spark, odd_dir, out_dir=out).collect()))
     assert again == first
     assert spark.read.parquet(out + "/_log").count() == log_rows
     applied = {r.batch_id for r in spark.read.parquet(out + "/_log").collect()}
