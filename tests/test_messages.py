@@ -132,3 +132,64 @@ def test_csv_messages_match_python_rules(spark, request, which):
     raw = duck_rows("SELECT \"partition\", \"offset\", value FROM topic_messages WHERE topic = 'sales'", data_dir)
     want = {(p, o): _csv_rule(v) for p, o, v in raw}
     assert got == want
+
+
+def _json_rule(value):
+    """The JSON message rules in plain Python: fields, cnt and the corrupt flag."""
+    import json
+
+    if value is None:
+        return (None,) * 5 + (False,)
+
+    def no_duplicates(pairs):
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            raise ValueError("duplicate member")
+        return dict(pairs)
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    text = bytes(value).decode("utf-8", "replace")
+    try:
+        obj = json.loads(text, object_pairs_hook=no_duplicates, parse_constant=no_constants)
+    except ValueError:
+        return (None,) * 5 + (True,)
+    if not isinstance(obj, dict):
+        return (None,) * 5 + (True,)
+    wrong = False
+    out = []
+    for name in ("fname", "lname", "url", "product"):
+        v = obj.get(name)
+        if v is not None and not isinstance(v, str):
+            wrong, v = True, None
+        out.append(v)
+    cnt = obj.get("cnt")
+    if cnt is not None and (isinstance(cnt, bool) or not isinstance(cnt, int) or not -(2**31) <= cnt < 2**31):
+        wrong, cnt = True, None
+    return (*out, cnt, wrong)
+
+
+@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
+def test_json_messages_match_python_rules(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = {(r.partition, r.offset): tuple(r)[2:] for r in jobs.json_messages(spark, data_dir).collect()}
+    raw = duck_rows("SELECT \"partition\", \"offset\", value FROM topic_messages WHERE topic = 'sales_json'", data_dir)
+    want = {(p, o): _json_rule(v) for p, o, v in raw}
+    assert got == want
+
+
+def test_json_rules_on_built_payloads(spark):
+    # made-up payloads covering the type rules
+    payloads = [
+        b'{"fname":"a","lname":"b","url":"u","product":"p","cnt":3}', b'{"fname":"a","cnt":"3"}',
+        b'{"fname":"a","cnt":1.5}', b'{"fname":"a","cnt":1e3}', b'{"cnt":2147483648}', b'{"cnt":-2147483648}',
+        b'{"fname":true}', b'{"cnt":true}', b'{"fname":null,"cnt":null}', b'{"Cnt":2}', b'[]', b'"x"', b'',
+        b'{"a":1} trailing', b'{"a":1},{"b":2}', b'{"fname":"\\u00e9"}', b'{"fname":{"x":1}}', b'  {"cnt":7}  ',
+        b'{"fname":"a"', None,
+    ]
+    df = spark.createDataFrame([(i, 0, p) for i, p in enumerate(payloads)], "`partition` INT, `offset` BIGINT, value BINARY")
+    from keelson.operators.messages import parse_json_sales
+
+    got = {r.partition: tuple(r)[3:] for r in parse_json_sales(df).collect()}
+    assert got == {i: _json_rule(p) for i, p in enumerate(payloads)}
