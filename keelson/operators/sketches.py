@@ -22,21 +22,37 @@ def heavy_hitters(
     key: Sequence[str],
     min_share: float = 0.01,
     max_reported: int = 1000,
+    shards: int = 64,
 ) -> DataFrame:
     """Keys carrying at least ``min_share`` of the rows, with estimated counts.
 
-    Uses Spark's frequent-items sketch (``approx_top_k``).  Every key with a
-    true share of at least ``min_share`` is reported; keys below
-    ``min_share`` minus twice the sketch error are not; estimates are within
-    the sketch error.  The key columns are packed into one JSON array so any
-    text, including separators, stays distinct.
+    Uses Spark's frequent-items sketch.  Every key with a true share of at
+    least ``min_share`` is reported; keys below ``min_share`` minus twice the
+    sketch error are not; estimates are within the sketch error.  The key
+    columns are packed into one JSON array so any text, including
+    separators, stays distinct.
+
+    Sketches merge in a tree: each input partition builds one sketch, the
+    sketches are combined in ``shards`` groups in parallel, and only those
+    shard sketches reach the final task.  Merging keeps the error bound
+    relative to all rows.
     """
     packed = F.to_json(F.array(*[F.col(k) for k in key]))
-    summary = rows.select(packed.alias("_k")).agg(
-        F.expr(f"approx_top_k(_k, {int(max_reported)}, {TRACKED_ITEMS})").alias("_top"),
-        F.count(F.lit(1)).alias("_n"),
+    shard = F.pmod(F.spark_partition_id(), F.lit(shards))
+    per_shard = (
+        rows.select(packed.alias("_k"), shard.alias("_shard"))
+        .groupBy("_shard")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(_k, {TRACKED_ITEMS})").alias("_sketch"),
+            F.count(F.lit(1)).alias("_n"),
+        )
+    )
+    merged = per_shard.agg(
+        F.expr("approx_top_k_combine(_sketch)").alias("_sketch"), F.sum("_n").alias("_n")
+    )
+    items = merged.select(
+        F.explode(F.expr(f"approx_top_k_estimate(_sketch, {int(max_reported)})")).alias("_i"), "_n"
     )
-    items = summary.select(F.explode("_top").alias("_i"), "_n")
     cut = F.col("_n") * F.lit(min_share - 0.0005)
     fields = F.from_json(F.col("_i")["item"], "array<string>")
     return items.where(F.col("_i")["count"] >= cut).select(
@@ -46,12 +62,24 @@ def heavy_hitters(
 
 
 def distinct_count_by(
-    rows: DataFrame, group: Sequence[str], counted: Sequence[str], name: str, relative_error: float = 0.01
+    rows: DataFrame,
+    group: Sequence[str],
+    counted: Sequence[str],
+    name: str,
+    lg_config_k: int = 14,
+    shards: int = 64,
 ) -> DataFrame:
-    """Approximate number of distinct ``counted`` tuples per ``group`` (HyperLogLog++).
+    """Approximate number of distinct ``counted`` tuples per ``group`` (HLL sketches).
 
-    Copies do not change a distinct count, so no deduplication is needed.
+    ``lg_config_k`` = 14 gives a relative standard error near 0.8%; small
+    counts are kept exactly.  Copies do not change a distinct count, so no
+    deduplication is needed.  Sketches merge in a tree: one per (group,
+    input-partition shard), then one union per group, so a hot group's
+    final task receives at most ``shards`` sketches.
     """
-    return rows.groupBy(*group).agg(
-        F.approx_count_distinct(F.struct(*[F.col(c) for c in counted]), relative_error).alias(name)
+    packed = F.to_json(F.array(*[F.col(c) for c in counted]))
+    shard = F.pmod(F.spark_partition_id(), F.lit(shards))
+    per_shard = rows.select(*group, packed.alias("_v"), shard.alias("_shard")).groupBy(*group, "_shard").agg(
+        F.hll_sketch_agg("_v", lg_config_k).alias("_sketch")
     )
+    return per_shard.groupBy(*group).agg(F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias(name))

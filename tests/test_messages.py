@@ -193,3 +193,16 @@ def test_json_rules_on_built_payloads(spark):
 
     got = {r.partition: tuple(r)[3:] for r in parse_json_sales(df).collect()}
     assert got == {i: _json_rule(p) for i, p in enumerate(payloads)}
+
+
+def test_distinct_counts_on_built_rows(spark):
+    hot = spark.range(200_000).select(
+        F.lit("hot").alias("product"), (F.col("id") % 50_000).cast("string").alias("fname"), F.lit("x").alias("lname")
+    )
+    small = spark.range(90).select(
+        F.lit("small").alias("product"), (F.col("id") % 30).cast("string").alias("fname"), F.lit("y").alias("lname")
+    )
+    rows = hot.unionByName(small).repartition(16)
+    got = {r.product: r.n for r in sketches.distinct_count_by(rows, ["product"], ["fname", "lname"], "n").collect()}
+    assert abs(got["hot"] - 50_000) <= 0.05 * 50_000
+    assert abs(got["small"] - 30) <= 2
