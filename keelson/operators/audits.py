@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from keelson.sources.topics import MESSAGE_ID, distinct_messages
 
 # Offsets are grouped into fixed-width ranges so that ordered scans run per
-# range rather than over a whole topic partition.
-OFFSET_RANGE_WIDTH = 1 << 24
+# range (at most this many messages) rather than over a whole topic
+# partition; the scan over ranges sees only non-empty ranges.
+OFFSET_RANGE_WIDTH = 1 << 20
 
 
 def duplicate_copies(messages: DataFrame) -> DataFrame:
