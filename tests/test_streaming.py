@@ -126,3 +126,47 @@ def test_stream_source_independent_of_micro_batches(spark, odd_dir, tmp_path):
     assert one.exceptAll(many).count() == 0
     again = deliver_messages(spark, staged, str(tmp_path / "b"), str(tmp_path / "cb"), max_files_per_trigger=1)
     assert again.count() == many.count()  # a restart from the checkpoint delivers nothing twice
+
+
+def test_restart_twice_counts_each_message_once(spark, tmp_path):
+    import datetime as dt
+
+    # made-up archive: two partitions, offsets 0-9, a copy of one message, one bad payload
+    ts = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for part in (0, 1):
+        for off in range(10):
+            payload = f"f{off % 3},l,u,p{part},{off - 4}".encode()
+            rows.append((None, payload, "sales", part, off, ts, 0))
+    rows.append((None, b"f0,l,u,p0,-4", "sales", 0, 0, ts, 0))
+    rows.append((None, b"bad,row", "sales", 1, 10, ts, 0))
+    archive = tmp_path / "archive"
+    schema = "key BINARY, value BINARY, topic STRING, `partition` INT, `offset` BIGINT, `timestamp` TIMESTAMP, timestampType INT"
+    messages = spark.createDataFrame(rows, schema)
+    messages.write.parquet(str(archive))
+    messages = spark.read.schema(schema).parquet(str(archive))
+    log_schema = (
+        "query_name STRING, batch_id BIGINT, topic STRING, `partition` INT, start_offset BIGINT, "
+        "end_offset BIGINT, planned_at TIMESTAMP, committed BOOLEAN"
+    )
+    # offsets 0-1 are backlog; batch 0 covers 2-4 (committed), batch 1 covers 5-7 (planned only)
+    log = spark.createDataFrame(
+        [("sales_counters", b, "sales", p, s, e, ts, b == 0) for p in (0, 1) for b, s, e in ((0, 2, 5), (1, 5, 8))],
+        log_schema,
+    )
+    counters, rejects = str(tmp_path / "counters"), str(tmp_path / "rejects")
+    committed = log.where("committed")
+    cs.redo_batch(spark, messages, committed, 0, counters, rejects)
+    for _ in range(2):
+        cs.restart_counter_stream(
+            spark, str(archive), messages, log, counters, rejects, str(tmp_path / "checkpoint"),
+            file_glob="*.parquet",
+        )
+    got = {tuple(r[:4]): r[4] for r in cs.counter_table(spark, counters).collect()}
+    want = {}
+    for part in (0, 1):
+        for off in range(2, 10):
+            key = (f"f{off % 3}", "l", "u", f"p{part}")
+            want[key] = want.get(key, 0) + off - 4
+    assert got == want
+    assert [tuple(r[:2]) for r in cs.read_rejects(spark, rejects).select("partition", "offset").distinct().collect()] == [(1, 10)]
