@@ -28,6 +28,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from keelson.functions.dates import strict_date
 
@@ -71,8 +72,11 @@ def mergeable(
     """Valid rows only, as (key, attributes..., start DATE, order).
 
     Derived columns (end date, active flag) are dropped, so a merge result can
-    be merged again.  Text values are copied unchanged.
+    be merged again; a DATE start (as in a merge result) is taken as it is.
+    Text values are copied unchanged.
     """
+    if isinstance(rows.schema[start].dataType, DateType):
+        return rows.where(F.col(key).isNotNull() & F.col(start).isNotNull()).select(key, *attributes, start, order)
     return rows.where(reject_reason(key, start).isNull()).select(
         key, *attributes, strict_date(start).alias(start), order
     )
@@ -178,6 +182,32 @@ def merge_affected(
     )
 
 
+def apply_changes(
+    merged: DataFrame,
+    changes: DataFrame,
+    key: str = KEY,
+    start: str = START,
+    end: str = END,
+    active: str = ACTIVE,
+    order: str = ORDER,
+    attributes: Sequence[str] = ATTRIBUTES,
+    open_end: dt.date = OPEN_END,
+) -> DataFrame:
+    """The full merged history after ``changes``, given an earlier merge result.
+
+    Only keys with a valid change can differ, so their versions are merged
+    again and every other row is carried over as it is.  The semi and anti
+    joins are against the set of touched keys, which grows with the changes;
+    once it is measured small it is broadcast and the history is not
+    shuffled at all.  Equal to ``merge(merged, changes)``.
+    """
+    cols = [key, *attributes, start, end, active, order]
+    touched = affected_keys(changes, key, start)
+    kept = merged.join(touched, key, "left_anti").select(*cols)
+    redone = merge(merged.join(touched, key, "left_semi"), changes, key, start, end, active, order, attributes, open_end)
+    return kept.unionByName(redone.select(*cols))
+
+
 def current_versions(
     rows: DataFrame,
     key: str = KEY,

@@ -72,11 +72,14 @@ def scd2_merge_by_batch(spark: SparkSession, data_dir: str, out_dir: str | None
         h.quarantine(pending).write.partitionBy("batch_id").mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").parquet(f"{table.root}/_rejects")
     )
-    # Step 0 is the stored history itself; derived columns are recomputed by each merge.
-    base = table.read() if table.current_path() is not None else history
+    # Step 0 is the stored history itself, merged in full once; later steps
+    # start from a merged snapshot and recompute only the touched employees.
     for batch in batches:
-        table.commit(h.merge(base, changes.where(F.col("batch_id") == batch)), batch_id=batch)
-        base = table.read()
+        part = changes.where(F.col("batch_id") == batch)
+        if table.current_path() is None:
+            table.commit(h.merge(history, part), batch_id=batch)
+        else:
+            table.commit(h.apply_changes(table.read(), part), batch_id=batch)
     if table.current_path() is None:
         return h.close_versions(h.mergeable(history)).select(*MERGED_COLUMNS)
     return table.read().select(*MERGED_COLUMNS)
@@ -93,12 +96,8 @@ def scd2_merge_affected_keys(spark: SparkSession, data_dir: str, out_dir: str |
     table = SnapshotTable(spark, out_dir or fresh_dir(spark, "scd2_merge_affected_keys"), new=out_dir is None)
     if table.current_path() is None:
         table.commit(h.close_versions(h.mergeable(history)))
-    stored = table.read()
-    touched = h.affected_keys(changes)
-    recomputed = h.merge_affected(stored, changes)
-    kept = stored.join(touched, h.KEY, "left_anti").select(*MERGED_COLUMNS)
-    path = table.commit(kept.unionByName(recomputed.select(*MERGED_COLUMNS)))
-    return spark.read.parquet(path).join(touched, h.KEY, "left_semi").select(*MERGED_COLUMNS)
+    path = table.commit(h.apply_changes(table.read(), changes))
+    return spark.read.parquet(path).join(h.affected_keys(changes), h.KEY, "left_semi").select(*MERGED_COLUMNS)
 
 
 def scd2_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:

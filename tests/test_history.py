@@ -124,3 +124,13 @@ def test_batch_loader_skips_applied_batches(spark, odd_dir, tmp_path):
     assert spark.read.parquet(out + "/_log").count() == log_rows
     applied = {r.batch_id for r in spark.read.parquet(out + "/_log").collect()}
     assert applied == {r.batch_id for r in spark.read.parquet(odd_dir + "/staff_changes.parquet").select("batch_id").distinct().collect()}
+
+
+def test_apply_changes_equals_full_merge(spark, odd_dir):
+    hist, changes = jobs._inputs(spark, odd_dir)
+    first = changes.where("batch_id <= 6")
+    rest = changes.where("batch_id > 6")
+    base = h.merge(hist, first)
+    incremental = Counter(map(tuple, h.apply_changes(base, rest).collect()))
+    full = Counter(map(tuple, h.merge(hist, changes).collect()))
+    assert incremental == full
