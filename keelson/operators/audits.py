@@ -154,3 +154,21 @@ def uncommitted_ranges(log: DataFrame, query_name: str, topic: str) -> DataFrame
         (F.col("query_name") == query_name) & (F.col("topic") == topic) & ~F.col("committed")
     )
     return rows.select("batch_id", "partition", "start_offset", "end_offset").distinct()
+
+
+def disjoint_ranges(ranges: DataFrame) -> DataFrame:
+    """Merge overlapping [start_offset, end_offset) ranges per partition.
+
+    Runs on a progress log's few ranges; afterwards each offset falls in at
+    most one range, so a join against them matches a message at most once.
+    """
+    order = Window.partitionBy("partition").orderBy("start_offset", "end_offset")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    prior_end = F.max("end_offset").over(before)
+    starts_new = F.coalesce(F.col("start_offset") > prior_end, F.lit(True)).cast("int")
+    grouped = ranges.select("partition", "start_offset", "end_offset", starts_new.alias("_new")).withColumn(
+        "_group", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return grouped.groupBy("partition", "_group").agg(
+        F.min("start_offset").alias("start_offset"), F.max("end_offset").alias("end_offset")
+    ).drop("_group")

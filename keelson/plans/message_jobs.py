@@ -126,26 +126,32 @@ def stream_skip_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pending_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition of the stopped stream: resume offset, messages still to process,
-    and messages inside planned but uncommitted batches."""
+    and messages inside planned but uncommitted batches.
+
+    The uncommitted ranges are merged into disjoint intervals first, so one
+    broadcast left join marks each pending message at most once and the
+    counts come from a single partial aggregation.
+    """
     log = read_table(spark, data_dir, "offset_log")
     resume = broadcast_if_bounded(audits.resume_points(log, COUNTER_QUERY, CSV_TOPIC))
     ranges = broadcast_if_bounded(
-        audits.uncommitted_ranges(log, COUNTER_QUERY, CSV_TOPIC).select("partition", "start_offset", "end_offset")
+        audits.disjoint_ranges(audits.uncommitted_ranges(log, COUNTER_QUERY, CSV_TOPIC))
+        .withColumnRenamed("partition", "_r_partition")
     )
     ids = distinct_messages(_topic(spark, data_dir, CSV_TOPIC).select("partition", "offset"))
     pending = ids.join(resume, "partition").where(F.col("offset") >= F.col("resume_offset"))
-    in_flight = pending.join(
+    marked = pending.join(
         ranges,
-        (pending["partition"] == ranges["partition"])
-        & (pending["offset"] >= ranges["start_offset"])
-        & (pending["offset"] < ranges["end_offset"]),
-        "left_semi",
-    ).withColumn("_in_flight", F.lit(1))
-    flagged = pending.join(in_flight.select("partition", "offset", "_in_flight"), ["partition", "offset"], "left")
-    counts = flagged.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("pending_messages"), F.count("_in_flight").alias("uncommitted_messages")
+        (F.col("partition") == F.col("_r_partition"))
+        & (F.col("offset") >= F.col("start_offset"))
+        & (F.col("offset") < F.col("end_offset")),
+        "left",
+    )
+    counts = marked.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("pending_messages"), F.count("_r_partition").alias("uncommitted_messages")
     )
-    return resume.join(counts, "partition", "left").select(
+    all_partitions = audits.resume_points(log, COUNTER_QUERY, CSV_TOPIC)
+    return all_partitions.join(counts, "partition", "left").select(
         "partition", "resume_offset",
         F.coalesce("pending_messages", F.lit(0)).alias("pending_messages"),
         F.coalesce("uncommitted_messages", F.lit(0)).alias("uncommitted_messages"),

@@ -206,3 +206,12 @@ def test_distinct_counts_on_built_rows(spark):
     got = {r.product: r.n for r in sketches.distinct_count_by(rows, ["product"], ["fname", "lname"], "n").collect()}
     assert abs(got["hot"] - 50_000) <= 0.05 * 50_000
     assert abs(got["small"] - 30) <= 2
+
+
+def test_disjoint_ranges(spark):
+    from keelson.operators.audits import disjoint_ranges
+
+    rows = [(0, 0, 5), (0, 3, 8), (0, 8, 10), (0, 12, 14), (1, 5, 9), (1, 1, 20), (2, 4, 6)]
+    df = spark.createDataFrame(rows, "`partition` INT, start_offset BIGINT, end_offset BIGINT")
+    got = sorted(map(tuple, disjoint_ranges(df).select("partition", "start_offset", "end_offset").collect()))
+    assert got == [(0, 0, 10), (0, 12, 14), (1, 1, 20), (2, 4, 6)]
