@@ -170,3 +170,21 @@ def test_restart_twice_counts_each_message_once(spark, tmp_path):
             want[key] = want.get(key, 0) + off - 4
     assert got == want
     assert [tuple(r[:2]) for r in cs.read_rejects(spark, rejects).select("partition", "offset").distinct().collect()] == [(1, 10)]
+
+
+def test_continuous_stream_picks_up_new_files(spark, odd_dir, tmp_path):
+    staged, paths = _stage_archive(odd_dir, 4)
+    live = tmp_path / "live"
+    live.mkdir()
+    os.link(paths[0], live / os.path.basename(paths[0]))
+    work = str(tmp_path)
+    q = cs.start_counter_stream(spark, str(live), f"{work}/c", f"{work}/r", f"{work}/ck", available_now=False)
+    try:
+        q.processAllAvailable()
+        for p in paths[1:]:
+            os.link(p, live / os.path.basename(p))
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    expected = sorted(map(tuple, message_jobs.counter_totals(spark, odd_dir).collect()))
+    assert sorted(map(tuple, cs.counter_table(spark, f"{work}/c").collect())) == expected
