@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.dates import strict_date
 from keelson.operators import history as h
+from keelson.operators.columns import conform
 from keelson.sources.snapshots import SnapshotTable
 from keelson.sources.tables import read_table
 from keelson.workspace import fresh_dir
@@ -21,14 +22,15 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "staff_history"), read_table(spark, data_dir, "staff_changes")
 
 
+# Layout of the rejected rows written beside a merged history.
+QUARANTINE_SCHEMA = "emp_id BIGINT, change_id BIGINT, eff_start_date STRING, batch_id INT, reason STRING, source STRING"
+
+
 def _quarantined(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """Rejected rows of both inputs, with their source table and reason."""
-    cols = [h.KEY, h.ORDER, h.START]
-    return (
-        h.quarantine(history.select(*cols)).withColumn("source", F.lit("staff_history"))
-        .unionByName(h.quarantine(changes.select(*cols, "batch_id")).withColumn("source", F.lit("staff_changes")),
-                     allowMissingColumns=True)
-    )
+    """Rejected rows of both inputs, lined up on one layout with their source table and reason."""
+    stored = h.quarantine(history).withColumn("source", F.lit("staff_history"))
+    incoming = h.quarantine(changes).withColumn("source", F.lit("staff_changes"))
+    return conform(stored, QUARANTINE_SCHEMA).unionByName(conform(incoming, QUARANTINE_SCHEMA))
 
 
 def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
