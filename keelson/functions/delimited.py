@@ -39,6 +39,17 @@ def unquote(field: Column) -> Column:
     return F.when(field.contains('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def split_fields(text: Column) -> Column:
+    """ARRAY<STRING> of unquoted fields, empty fields kept as empty strings.
+
+    A record without any quote character is split with a plain
+    single-character split; only records holding quotes go through the
+    regular expressions.
+    """
+    quoted = F.transform(raw_fields(text), unquote)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
+
+
 def split_record(text: Column) -> Column:
     """ARRAY<STRING> of unquoted fields, an empty field becoming NULL."""
-    return F.transform(raw_fields(text), lambda f: F.nullif(unquote(f), F.lit("")))
+    return F.transform(split_fields(text), lambda f: F.nullif(f, F.lit("")))

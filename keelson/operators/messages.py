@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions.delimited import split_record
+from keelson.functions.delimited import split_fields
 from keelson.functions.jsonmsg import int32_member, parse_object, string_member
 from keelson.functions.numbers import strict_int32
 from keelson.functions.text import decode_utf8, is_valid_utf8
@@ -55,12 +55,12 @@ def _csv_fields(messages: DataFrame, value: str) -> DataFrame:
     sign then digits in the 32-bit range, else NULL; ``_n`` the number of
     fields; ``_cnt_text`` the fifth field.
     """
-    split = with_parsed(_decoded(messages, value), F.struct(split_record(F.col("_text")).alias("_fields")))
+    split = with_parsed(_decoded(messages, value), F.struct(split_fields(F.col("_text")).alias("_fields")))
     fields = F.col("_fields")
-    cnt_text = F.get(fields, 4)
+    cnt_text = F.nullif(F.get(fields, 4), F.lit(""))
     return split.select(
         *[F.col(c) for c in split.columns if c != "_fields"],
-        *[F.get(fields, i).alias(name) for i, name in enumerate(SALES_FIELDS)],
+        *[F.nullif(F.get(fields, i), F.lit("")).alias(name) for i, name in enumerate(SALES_FIELDS)],
         strict_int32(cnt_text).alias("cnt"),
         F.size(fields).alias("_n"),
         cnt_text.alias("_cnt_text"),
