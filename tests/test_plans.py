@@ -50,3 +50,18 @@ def test_merge_never_windows_over_raw_versions(spark, tiny_dir):
     windows = [blk for blk in body.split("\n\n") if blk.lstrip().startswith("(") and ") Window" in blk.split("\n")[0]]
     assert len(windows) == 1
     assert "_last_order" in windows[0] or "_last_rid" in windows[0]
+
+
+def test_results_do_not_depend_on_session_time_zone_or_ansi(spark, tiny_dir):
+    from tests.oracle import assert_same, expected_sql
+
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for name, module in [("hourly_product_counts", message_jobs), ("scd2_merge", history_jobs),
+                             ("zero_date_to_null", store_jobs)]:
+            assert_same(getattr(module, name)(spark, tiny_dir), expected_sql(name), tiny_dir)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
