@@ -175,13 +175,16 @@ def change_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     their copy count) and the per-batch figures are sums over that.
     """
     history, changes = _inputs(spark, data_dir)
-    latest = h.latest_starts(history)
-    known = history.select(h.KEY).distinct().withColumn("_known", F.lit(True))
+    # One row per stored employee: its latest valid start (NULL if none), so a
+    # single join tells both whether a change is back-dated and whether the
+    # employee is new.
+    stored = history.groupBy(h.KEY).agg(
+        F.max(strict_date(h.START)).alias("latest_stored_start"), F.max(F.lit(True)).alias("_known")
+    )
     start = strict_date(h.START)
     valid = h.reject_reason().isNull()
     flagged = (
-        changes.join(latest, h.KEY, "left")
-        .join(known, h.KEY, "left")
+        changes.join(stored, h.KEY, "left")
         .select(
             "batch_id", h.ORDER, h.KEY,
             (~valid).alias("_rejected"),
