@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -124,7 +125,8 @@ def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
     """Every quarantined message the stream wrote (one row per message and batch)."""
     try:
         return spark.read.schema(REJECT_SCHEMA).parquet(rejects)
-    except Exception:
+    except AnalysisException:
+        # nothing written yet: the folder does not exist
         return spark.createDataFrame([], REJECT_SCHEMA)
 
 
