@@ -40,3 +40,14 @@ def test_store_options():
     )
     assert connectors.hbase_options("person", PERSON_MAPPING)["hbase.table"] == "person"
     assert connectors.cassandra_options("ks", "cust_data", "localhost:9042")["table"] == "cust_data"
+
+
+def test_mysql_connection_options():
+    from keelson.sources.jdbc import mysql_connection
+
+    # made-up credentials for the test
+    conn = mysql_connection("db.example", "sales", "loader", "not-a-real-password", useSSL="false")
+    assert conn.url.startswith("jdbc:mysql://db.example:3306/sales?")
+    assert "zeroDateTimeBehavior=convertToNull" in conn.url and "useSSL=false" in conn.url
+    assert conn.options()["driver"] == "com.mysql.cj.jdbc.Driver"
+    assert "not-a-real-password" not in repr(conn)
