@@ -46,8 +46,9 @@ def test_mysql_connection_options():
     from keelson.sources.jdbc import mysql_connection
 
     # made-up credentials for the test
-    conn = mysql_connection("db.example", "sales", "loader", "not-a-real-password", useSSL="false")
-    assert conn.url.startswith("jdbc:mysql://db.example:3306/sales?")
+    conn = mysql_connection("db.example", "loader", "not-a-real-password", database="sales", useSSL="false")
+    assert conn.url.startswith("jdbc:mysql://db.example:3306/sales?enabledTLSProtocols=TLSv1.2&")
+    assert mysql_connection("127.0.0.1", "u", "p").url.startswith("jdbc:mysql://127.0.0.1:3306?")
     assert "zeroDateTimeBehavior=convertToNull" in conn.url and "useSSL=false" in conn.url
     assert conn.options()["driver"] == "com.mysql.cj.jdbc.Driver"
     assert "not-a-real-password" not in repr(conn)
