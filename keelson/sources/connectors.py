@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelson.sources.cells import ColumnMapping
 
@@ -61,3 +62,19 @@ def hbase_mapping(mapping: ColumnMapping) -> str:
 def hbase_options(table: str, mapping: ColumnMapping) -> dict[str, str]:
     """Reader and writer options for an HBase table under a column mapping."""
     return {"hbase.table": table, "hbase.columns.mapping": hbase_mapping(mapping)}
+
+
+def cassandra_counter_writer(keyspace: str, table: str, host: str, key=("fname", "lname", "url", "product")):
+    """A ``foreachBatch`` function adding each micro-batch to a Cassandra counter table.
+
+    Increments are summed per key inside the batch first, so each key gets
+    one counter update per batch.  Cassandra counter updates are not
+    idempotent: a retried batch adds again.  Where exactly-once totals
+    matter, use the batch-keyed counter table of ``keelson.operators.counters``.
+    Needs the Cassandra connector on the classpath.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summed = batch.groupBy(*key).agg(F.sum(F.col("cnt").cast("bigint")).alias("cnt"))
+        summed.write.format(CASSANDRA_FORMAT).options(**cassandra_options(keyspace, table, host)).mode("append").save()
+
+    return write
