@@ -78,3 +78,14 @@ def cassandra_counter_writer(keyspace: str, table: str, host: str, key=("fname",
         summed.write.format(CASSANDRA_FORMAT).options(**cassandra_options(keyspace, table, host)).mode("append").save()
 
     return write
+
+
+def read_hbase(spark: SparkSession, table: str, mapping: ColumnMapping) -> DataFrame:
+    """Typed rows of a live HBase table under ``mapping`` (needs the HBase connector)."""
+    return spark.read.format(HBASE_FORMAT).options(**hbase_options(table, mapping)).load()
+
+
+def write_hbase(rows: DataFrame, table: str, mapping: ColumnMapping) -> None:
+    """Write rows to a live HBase table under ``mapping``; a row key written again
+    replaces its cells (needs the HBase connector)."""
+    rows.write.format(HBASE_FORMAT).options(**hbase_options(table, mapping)).save()
