@@ -67,17 +67,55 @@ def write_counter_batch(batch: DataFrame, batch_id: int, counters: str, rejects:
 
 
 def classified_messages(
-    messages: DataFrame, topic: str, payload_format: str, starting: dict[int, int] | None
+    messages: DataFrame,
+    topic: str,
+    payload_format: str,
+    starting: dict[int, int] | None,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """Records of ``topic`` at or after ``starting`` (all if None), one per
     (partition, offset), with parsed fields and ``reject_reason``."""
     m = messages.where(F.col("topic") == topic)
     if starting is not None:
         m = m.where(at_or_after(starting))
-    m = m.select("partition", "offset", "value").dropDuplicates(["partition", "offset"])
+    m = m.select("partition", "offset", "value")
+    if deduplicate:
+        m = m.dropDuplicates(["partition", "offset"])
     return PARSERS[payload_format](m)
 
 
+def start_counter_stream_from(
+    messages: DataFrame,
+    counters: str,
+    rejects: str,
+    checkpoint: str,
+    *,
+    topic: str = "sales",
+    payload_format: str = "csv",
+    starting: dict[int, int] | None = None,
+    writer: str = "sales_counters",
+    deduplicate: bool = True,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the counter stream over any streaming DataFrame of Kafka records.
+
+    ``messages`` needs the ``topic``, ``partition``, ``offset`` and ``value``
+    columns, as ``spark.readStream.format("kafka")`` or
+    :func:`read_archive_stream` give them.  ``deduplicate`` drops repeated
+    (partition, offset) records, which an archive may hold and a live topic
+    does not; turning it off for a live topic keeps the stream stateless.
+    """
+    use_disk_state(messages.sparkSession)
+    classified = classified_messages(messages, topic, payload_format, starting, deduplicate)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_counter_batch(batch, batch_id, counters, rejects, writer)
+
+    w = classified.writeStream.foreachBatch(sink).outputMode("update").option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start()
+
+
 def start_counter_stream(
     spark: SparkSession,
     source_dir: str,
@@ -101,16 +139,11 @@ def start_counter_stream(
     record.  With ``available_now`` the query processes what is there and
     stops; otherwise it keeps running.
     """
-    use_disk_state(spark)
     stream = read_archive_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    classified = classified_messages(stream, topic, payload_format, starting)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_counter_batch(batch, batch_id, counters, rejects, writer)
-
-    w = classified.writeStream.foreachBatch(sink).outputMode("update").option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    return start_counter_stream_from(
+        stream, counters, rejects, checkpoint, topic=topic, payload_format=payload_format,
+        starting=starting, writer=writer, available_now=available_now,
+    )
 
 
 def run_counter_stream(spark: SparkSession, source_dir: str, counters: str, rejects: str, checkpoint: str, **kw) -> None:

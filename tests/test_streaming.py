@@ -188,3 +188,18 @@ def test_continuous_stream_picks_up_new_files(spark, odd_dir, tmp_path):
         q.stop()
     expected = sorted(map(tuple, message_jobs.counter_totals(spark, odd_dir).collect()))
     assert sorted(map(tuple, cs.counter_table(spark, f"{work}/c").collect())) == expected
+
+
+def test_stream_from_any_kafka_shaped_source(spark, odd_dir, tmp_path):
+    from keelson.sources.topics import read_archive_stream
+
+    stream = read_archive_stream(spark, odd_dir, "topic_messages.parquet")
+    work = str(tmp_path)
+    q = cs.start_counter_stream_from(stream, f"{work}/c", f"{work}/r", f"{work}/ck")
+    q.awaitTermination()
+    expected = sorted(map(tuple, message_jobs.counter_totals(spark, odd_dir).collect()))
+    assert sorted(map(tuple, cs.counter_table(spark, f"{work}/c").collect())) == expected
+    # without deduplication, archive copies are counted again
+    q = cs.start_counter_stream_from(stream, f"{work}/c2", f"{work}/r2", f"{work}/ck2", deduplicate=False)
+    q.awaitTermination()
+    assert sorted(map(tuple, cs.counter_table(spark, f"{work}/c2").collect())) != expected
