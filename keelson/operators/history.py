@@ -68,17 +68,20 @@ def mergeable(
     start: str = START,
     order: str = ORDER,
     attributes: Sequence[str] = ATTRIBUTES,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Valid rows only, as (key, attributes..., start DATE, order).
 
     Derived columns (end date, active flag) are dropped, so a merge result can
     be merged again; a DATE start (as in a merge result) is taken as it is.
-    Text values are copied unchanged.
+    Text values are copied unchanged; ``carry`` names further columns to keep.
     """
     if isinstance(rows.schema[start].dataType, DateType):
-        return rows.where(F.col(key).isNotNull() & F.col(start).isNotNull()).select(key, *attributes, start, order)
+        return rows.where(F.col(key).isNotNull() & F.col(start).isNotNull()).select(
+            key, *attributes, start, order, *carry
+        )
     return rows.where(reject_reason(key, start).isNull()).select(
-        key, *attributes, strict_date(start).alias(start), order
+        key, *attributes, strict_date(start).alias(start), order, *carry
     )
 
 
@@ -118,8 +121,12 @@ def close_versions(
     order: str = ORDER,
     attributes: Sequence[str] = ATTRIBUTES,
     open_end: dt.date = OPEN_END,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Recompute end dates and active flags of valid versions (see module doc)."""
+    """Recompute end dates and active flags of valid versions (see module doc).
+
+    ``carry`` names further input columns passed through to the output.
+    """
     s = with_successor(rows, key, start, order)
     nxt = successor_start(start)
     return s.select(
@@ -129,6 +136,7 @@ def close_versions(
         F.coalesce(nxt, F.lit(open_end)).alias(end),
         nxt.isNull().alias(active),
         order,
+        *carry,
     )
 
 
@@ -396,3 +404,39 @@ def transitions(
         .groupBy("from_" + attribute, "to_" + attribute)
         .agg(F.sum("_w").alias("transitions"))
     )
+
+
+def end_date_changes(
+    history: DataFrame,
+    changes: DataFrame,
+    key: str = KEY,
+    start: str = START,
+    end: str = END,
+    order: str = ORDER,
+    open_end: dt.date = OPEN_END,
+) -> DataFrame:
+    """Stored versions whose end date a merge of ``changes`` rewrites.
+
+    Each valid stored row is merged with its stored end date carried along,
+    then compared with its recomputed end.  ``change`` is ``closed`` (was
+    open, now ends), ``reopened`` (was closed, now open), ``moved`` (ends on
+    another day) or ``repaired`` (the stored end was missing or invalid).
+    """
+    stored_end = "_stored_end"
+    cols = dict(key=key, start=start, order=order, attributes=(), carry=(stored_end,))
+    old = mergeable(history.withColumn(stored_end, F.col(end)), **cols)
+    new = mergeable(changes.withColumn(stored_end, F.lit(None).cast("string")).withColumn("_new", F.lit(True)),
+                    key=key, start=start, order=order, attributes=(), carry=(stored_end, "_new"))
+    rows = old.withColumn("_new", F.lit(False)).unionByName(new)
+    merged = close_versions(rows, key, start, end, "_active", order, (), open_end, carry=(stored_end, "_new"))
+    was = strict_date(stored_end)
+    now = F.col(end)
+    change = (
+        F.when(was.isNull(), F.lit("repaired"))
+        .when((was == F.lit(open_end)) & (now != F.lit(open_end)), F.lit("closed"))
+        .when((was != F.lit(open_end)) & (now == F.lit(open_end)), F.lit("reopened"))
+        .when(was != now, F.lit("moved"))
+    )
+    return merged.where(~F.col("_new")).select(
+        key, order, start, F.col(stored_end).alias("stored_end_date"), now.alias("new_end_date"), change.alias("change")
+    ).where(F.col("change").isNotNull())

@@ -213,3 +213,10 @@ def change_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "batch_id", "rows", "distinct_changes", "quarantined", "backdated",
         F.coalesce("new_employees", F.lit(0)).alias("new_employees"),
     )
+
+
+def scd2_end_date_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit a load before committing it: stored versions whose end date the merge
+    rewrites (closed, reopened, moved, or repaired from a missing or invalid end)."""
+    history, changes = _inputs(spark, data_dir)
+    return h.end_date_changes(history, changes)

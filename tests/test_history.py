@@ -105,6 +105,7 @@ QUERIES = [
     "scd2_merge", "scd2_merge_by_batch", "scd2_merge_affected_keys", "scd2_current_versions", "scd2_as_of",
     "scd2_headcount_as_of", "scd2_history_checks", "scd2_backdated_changes", "scd2_change_quarantine",
     "lead_next_start", "designation_tenure", "designation_transitions", "change_batch_summary",
+    "scd2_end_date_changes",
 ]
 
 
