@@ -135,3 +135,20 @@ def test_apply_changes_equals_full_merge(spark, odd_dir):
     incremental = Counter(map(tuple, h.apply_changes(base, rest).collect()))
     full = Counter(map(tuple, h.merge(hist, changes).collect()))
     assert incremental == full
+
+
+def test_snapshot_commit_survives_an_abandoned_write(spark, tmp_path):
+    from keelson.sources.snapshots import SnapshotTable
+
+    root = str(tmp_path / "table")
+    t = SnapshotTable(spark, root, new=True)
+    first = t.commit(spark.createDataFrame([(1,)], "x INT"))
+    # a crashed attempt: the next snapshot was written but never logged
+    spark.createDataFrame([(99,)], "x INT").write.parquet(f"{root}/snapshot=00000001-crashed")
+    reopened = SnapshotTable(spark, root)
+    assert reopened.current_path() == first
+    assert [r.x for r in reopened.read().collect()] == [1]
+    second = reopened.commit(spark.createDataFrame([(2,)], "x INT"), batch_id=7)
+    again = SnapshotTable(spark, root)
+    assert again.current_path() == second != first
+    assert [r.x for r in again.read().collect()] == [2] and again.applied_batches() == {7}
