@@ -215,3 +215,32 @@ def test_disjoint_ranges(spark):
     df = spark.createDataFrame(rows, "`partition` INT, start_offset BIGINT, end_offset BIGINT")
     got = sorted(map(tuple, disjoint_ranges(df).select("partition", "start_offset", "end_offset").collect()))
     assert got == [(0, 0, 10), (0, 12, 14), (1, 1, 20), (2, 4, 6)]
+
+
+def test_late_messages_across_offset_ranges(spark):
+    import datetime as dt
+    import random
+
+    from keelson.operators.audits import OFFSET_RANGE_WIDTH, late_messages
+
+    rng = random.Random(3)
+    base = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for part in (0, 1):
+        offsets = sorted(rng.sample(range(3 * OFFSET_RANGE_WIDTH), 400)) + [OFFSET_RANGE_WIDTH - 1, OFFSET_RANGE_WIDTH]
+        for off in sorted(set(offsets)):
+            # mostly in order, some hours or days late
+            shift = rng.choice([0, 0, 0, -2, -30, 5]) * 3600 + off // 1000
+            rows.append(("t", part, off, base + dt.timedelta(seconds=shift)))
+    rows += rows[:5]  # archive copies
+    df = spark.createDataFrame(rows, "topic STRING, `partition` INT, `offset` BIGINT, `timestamp` TIMESTAMP")
+    got = {(r.partition, r.offset): r.lateness_seconds for r in late_messages(df).collect()}
+    want = {}
+    for part in (0, 1):
+        msgs = sorted({(o, t) for tp, p, o, t in rows if p == part})
+        newest = None
+        for off, ts in msgs:
+            if newest is not None and (newest - ts).total_seconds() > 3600:
+                want[(part, off)] = (newest - ts).total_seconds()
+            newest = ts if newest is None else max(newest, ts)
+    assert got == want and want
