@@ -14,7 +14,8 @@ start)``, which sends every version of a key to one task.  Here the work is
 split so no group can grow without bound:
 
 * versions are first collapsed to one row per (key, start day) by a partial
-  aggregation, which also finds the last version of each day;
+  aggregation, which also finds the last version of each day (by content, so
+  no row ids are needed);
 * ``lead`` runs over those days only, and a key has at most one row per
   calendar day, so the window's groups are bounded by the calendar;
 * the result is joined back on (key, day), a join AQE can split when one
@@ -85,26 +86,57 @@ def mergeable(
     )
 
 
+# Exact copies of a day's last version are re-emitted in chunks of this many rows,
+# each chunk generated by its own task.
+COPY_CHUNK = 1 << 16
+
+
 def with_successor(rows: DataFrame, key: str = KEY, start: str = START, order: str = ORDER) -> DataFrame:
     """Add ``_last_of_day`` and ``_next_day`` to versions with a DATE start.
 
     Within a key, versions are ordered by (start, order).  ``_last_of_day`` is
-    true for exactly one row of each (key, start) day: the last one, with ties
-    between equal rows broken by a row id.  ``_next_day`` is the next later
-    start of the key, NULL for its last day.  So a row's successor starts on
-    ``_next_day`` when it is last of its day, and on its own day otherwise.
+    true for exactly one row of each (key, start) day: the last one.
+    ``_next_day`` is the next later start of the key, NULL for its last day.
+    So a row's successor starts on ``_next_day`` when it is last of its day,
+    and on its own day otherwise.
+
+    The last row is chosen by content, the greatest (order, other columns),
+    so the plan needs no row ids and gives the same answer however the input
+    is partitioned or recomputed.  Rows equal to it are indistinguishable
+    copies: they are counted (a partial aggregation) and emitted again as
+    one last row plus zero-length copies, generated in chunks spread over
+    tasks, so even a day holding most rows never lands in one task.
     """
-    rid = "_rid"
-    rows = rows.withColumn(rid, F.monotonically_increasing_id())
-    # Fixed-width buffers keep this a hash aggregation; max_by picks one row
-    # id among rows tied on the greatest order value.
-    days = rows.groupBy(key, start).agg(
-        F.max(order).alias("_last_order"), F.max_by(rid, order).alias("_last_rid")
-    )
+    content = [order] + [c for c in rows.columns if c not in (key, start, order)]
+    packed = F.struct(*[F.col(c) for c in content])
+    days = rows.groupBy(key, start).agg(F.max(packed).alias("_chosen"))
     days = days.withColumn("_next_day", F.lead(start).over(Window.partitionBy(key).orderBy(start)))
     joined = rows.join(days, [key, start], "inner")
-    last = (F.col(order) == F.col("_last_order")) & (F.col(rid) == F.col("_last_rid"))
-    return joined.withColumn("_last_of_day", F.coalesce(last, F.lit(False))).drop("_last_order", "_last_rid", rid)
+    is_chosen = packed.eqNullSafe(F.col("_chosen"))
+    out_cols = [*rows.columns, "_last_of_day", "_next_day"]
+
+    earlier = joined.where(~is_chosen).select(*rows.columns, F.lit(False).alias("_last_of_day"), "_next_day")
+    chosen = joined.where(is_chosen).groupBy(key, start, "_chosen", "_next_day").agg(F.count(F.lit(1)).alias("_n"))
+
+    def unpack(last: bool) -> list:
+        fields = {c: F.col("_chosen")[c].alias(c) for c in content}
+        fields[key], fields[start] = F.col(key), F.col(start)
+        return [fields[c] for c in rows.columns] + [F.lit(last).alias("_last_of_day"), F.col("_next_day")]
+
+    last = chosen.select(*unpack(True))
+    chunks = chosen.where(F.col("_n") > 1).select(
+        key, start, "_chosen", "_next_day", (F.col("_n") - 1).alias("_copies"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(_n - 2) div {COPY_CHUNK}"))).alias("_chunk"),
+    )
+    copies = (
+        chunks.repartition(key, start, "_chunk")
+        .withColumn(
+            "_one",
+            F.explode(F.array_repeat(F.lit(1), F.least(F.lit(COPY_CHUNK), F.col("_copies") - F.col("_chunk") * COPY_CHUNK).cast("int"))),
+        )
+        .select(*unpack(False))
+    )
+    return earlier.unionByName(last).unionByName(copies).select(*out_cols)
 
 
 def successor_start(start: str = START) -> Column:

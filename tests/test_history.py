@@ -152,3 +152,46 @@ def test_snapshot_commit_survives_an_abandoned_write(spark, tmp_path):
     again = SnapshotTable(spark, root)
     assert again.current_path() == second != first
     assert [r.x for r in again.read().collect()] == [2] and again.applied_batches() == {7}
+
+
+def test_merge_with_a_hot_employee_and_a_hot_day(spark):
+    import random
+
+    rng = random.Random(11)
+    hist = []
+    for i in range(25_000):  # one employee holding most versions
+        day = D(1990, 1, 1) + dt.timedelta(days=rng.randrange(12_000))
+        hist.append((1, "hot", f"t{i % 7}", day.isoformat(), None, i))
+    hist += [(1, "hot", "same", "2001-02-03", None, 10**9)] * 5_000  # one day of exact copies
+    hist += [(k, f"e{k}", "x", "2000-01-01", None, 2 * 10**9 + k) for k in range(2, 200)]
+    changes = [(1, "hot", "late", "1995-05-05", 3 * 10**9), (1, "hot", "new", "2030-01-01", 3 * 10**9 + 1)]
+    hdf, cdf = _frames(spark, hist, changes)
+    got = Counter(tuple(r) for r in h.merge(hdf.repartition(16), cdf).collect())
+
+    rows = [(k, n, t, dt.date.fromisoformat(s), c) for k, n, t, s, _, c in hist] + [
+        (k, n, t, dt.date.fromisoformat(s), c) for k, n, t, s, c in changes
+    ]
+    want = Counter()
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[0], []).append(r)
+    for versions in by_key.values():
+        versions.sort(key=lambda r: (r[3], r[4]))
+        for a, b in zip(versions, versions[1:] + [None]):
+            end = b[3] if b else D(2099, 12, 31)
+            want[(a[0], a[1], a[2], a[3], end, b is None, a[4])] += 1
+    assert got == want
+
+
+def test_copies_are_reemitted_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(h, "COPY_CHUNK", 7)
+    hist = [(1, "a", "t", "2001-01-01", None, 5)] * 50 + [(1, "a", "u", "2001-01-01", None, 4)] * 3
+    hist += [(1, "a", "v", "2002-01-01", None, 6)]
+    hdf, cdf = _frames(spark, hist, [])
+    got = Counter(tuple(r) for r in h.merge(hdf.repartition(5), cdf).collect())
+    assert got == Counter({
+        (1, "a", "u", D(2001, 1, 1), D(2001, 1, 1), False, 4): 3,
+        (1, "a", "t", D(2001, 1, 1), D(2001, 1, 1), False, 5): 49,
+        (1, "a", "t", D(2001, 1, 1), D(2002, 1, 1), False, 5): 1,
+        (1, "a", "v", D(2002, 1, 1), D(2099, 12, 31), True, 6): 1,
+    })

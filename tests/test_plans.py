@@ -43,13 +43,13 @@ def test_topic_filter_pushed_and_columns_pruned(spark, tiny_dir):
 
 
 def test_merge_never_windows_over_raw_versions(spark, tiny_dir):
-    """The only window in a merge runs over the per-(key, day) aggregate."""
+    """Every window in a merge runs over the per-(key, day) aggregate, never over raw versions."""
     hist, changes = history_jobs._inputs(spark, tiny_dir)
     formatted = _formatted(spark, h.merge(hist, changes))
     body = formatted.split("\n\n", 1)[1]
     windows = [blk for blk in body.split("\n\n") if blk.lstrip().startswith("(") and ") Window" in blk.split("\n")[0]]
-    assert len(windows) == 1
-    assert "_last_order" in windows[0] or "_last_rid" in windows[0]
+    assert windows
+    assert all("_chosen" in w for w in windows)
 
 
 def test_results_do_not_depend_on_session_time_zone_or_ansi(spark, tiny_dir):
