@@ -86,8 +86,7 @@ def mergeable(
     )
 
 
-# Exact copies of a day's last version are re-emitted in chunks of this many rows,
-# each chunk generated by its own task.
+# Counted copies of a version are emitted again in chunks of at most this many rows.
 COPY_CHUNK = 1 << 16
 
 
@@ -100,43 +99,41 @@ def with_successor(rows: DataFrame, key: str = KEY, start: str = START, order: s
     So a row's successor starts on ``_next_day`` when it is last of its day,
     and on its own day otherwise.
 
-    The last row is chosen by content, the greatest (order, other columns),
-    so the plan needs no row ids and gives the same answer however the input
-    is partitioned or recomputed.  Rows equal to it are indistinguishable
-    copies: they are counted (a partial aggregation) and emitted again as
-    one last row plus zero-length copies, generated in chunks spread over
-    tasks, so even a day holding most rows never lands in one task.
+    Versions are first counted per (key, day, content); partial aggregation
+    collapses copies before the one shuffle of the versions.  The last row of
+    a day is chosen by content, the greatest (order, other columns), so the
+    plan needs no row ids and gives the same answer however the input is
+    partitioned.  Each counted entry is emitted again as that many rows,
+    exactly one of them last when it is its day's chosen content, generated
+    in chunks of at most ``COPY_CHUNK`` so memory stays bounded however many
+    copies one version has.
     """
     content = [order] + [c for c in rows.columns if c not in (key, start, order)]
-    packed = F.struct(*[F.col(c) for c in content])
-    days = rows.groupBy(key, start).agg(F.max(packed).alias("_chosen"))
+    counted = rows.groupBy(key, start, F.struct(*[F.col(c) for c in content]).alias("_c")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    days = counted.groupBy(key, start).agg(F.max("_c").alias("_chosen"))
     days = days.withColumn("_next_day", F.lead(start).over(Window.partitionBy(key).orderBy(start)))
-    joined = rows.join(days, [key, start], "inner")
-    is_chosen = packed.eqNullSafe(F.col("_chosen"))
-    out_cols = [*rows.columns, "_last_of_day", "_next_day"]
-
-    earlier = joined.where(~is_chosen).select(*rows.columns, F.lit(False).alias("_last_of_day"), "_next_day")
-    chosen = joined.where(is_chosen).groupBy(key, start, "_chosen", "_next_day").agg(F.count(F.lit(1)).alias("_n"))
-
-    def unpack(last: bool) -> list:
-        fields = {c: F.col("_chosen")[c].alias(c) for c in content}
-        fields[key], fields[start] = F.col(key), F.col(start)
-        return [fields[c] for c in rows.columns] + [F.lit(last).alias("_last_of_day"), F.col("_next_day")]
-
-    last = chosen.select(*unpack(True))
-    chunks = chosen.where(F.col("_n") > 1).select(
-        key, start, "_chosen", "_next_day", (F.col("_n") - 1).alias("_copies"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(_n - 2) div {COPY_CHUNK}"))).alias("_chunk"),
+    entries = counted.join(days, [key, start], "inner").select(
+        key, start, "_c", "_n", "_next_day", F.col("_c").eqNullSafe(F.col("_chosen")).alias("_is_last")
     )
-    copies = (
-        chunks.repartition(key, start, "_chunk")
-        .withColumn(
-            "_one",
-            F.explode(F.array_repeat(F.lit(1), F.least(F.lit(COPY_CHUNK), F.col("_copies") - F.col("_chunk") * COPY_CHUNK).cast("int"))),
-        )
-        .select(*unpack(False))
+
+    # Unpack the content before generating rows: nested-field pruning through
+    # stacked generators can lose struct fields.
+    fields = {c: F.col("_c")[c].alias(c) for c in content}
+    fields[key], fields[start] = F.col(key), F.col(start)
+    flat = entries.select(*[fields[c] for c in rows.columns], "_n", "_is_last", "_next_day")
+
+    # Each entry becomes _n rows, generated chunk by chunk so no array grows
+    # beyond COPY_CHUNK elements; the first row of a last entry is the last one.
+    chunk = F.lit(COPY_CHUNK).cast("bigint")
+    generated = flat.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / chunk)))
+    ).withColumn(
+        "_i", F.explode(F.sequence(F.lit(0).cast("bigint"), F.least(chunk, F.col("_n") - F.col("_chunk") * chunk) - 1))
     )
-    return earlier.unionByName(last).unionByName(copies).select(*out_cols)
+    first = (F.col("_chunk") == 0) & (F.col("_i") == 0)
+    return generated.select(*rows.columns, (F.col("_is_last") & first).alias("_last_of_day"), "_next_day")
 
 
 def successor_start(start: str = START) -> Column:
