@@ -13,13 +13,14 @@ Skew.  The obvious plan is ``lead(start) over (partition by key order by
 start)``, which sends every version of a key to one task.  Here the work is
 split so no group can grow without bound:
 
-* versions are first collapsed to one row per (key, start day) by a partial
-  aggregation, which also finds the last version of each day (by content, so
-  no row ids are needed);
-* ``lead`` runs over those days only, and a key has at most one row per
+* versions are counted per (key, start day, content) in one hash aggregation;
+  partial aggregation collapses copies before the shuffle;
+* each day's last version is its greatest content (order first), so no row
+  ids are needed and results do not depend on how the input is partitioned;
+* ``lead`` runs over one row per (key, day), and a key has at most one row per
   calendar day, so the window's groups are bounded by the calendar;
-* the result is joined back on (key, day), a join AQE can split when one
-  (key, day) holds many rows.
+* the counted entries join back to their day (AQE broadcasts the day table or
+  splits hot partitions) and are emitted again as that many rows.
 """
 
 from __future__ import annotations
