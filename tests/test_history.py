@@ -195,3 +195,23 @@ def test_copies_are_reemitted_in_chunks(spark, monkeypatch):
         (1, "a", "t", D(2001, 1, 1), D(2002, 1, 1), False, 5): 1,
         (1, "a", "v", D(2002, 1, 1), D(2099, 12, 31), True, 6): 1,
     })
+
+
+def test_end_date_changes_on_built_rows(spark):
+    hist = [
+        (1, "A", "t1", "2000-01-01", "2099-12-31", 1),  # open, a later change closes it
+        (2, "B", "t1", "2000-01-01", "2003-01-01", 2),  # ended, nothing follows: reopened
+        (3, "C", "t1", "2000-01-01", "2005-01-01", 3),
+        (3, "C", "t2", "2005-01-01", "2099-12-31", 4),  # a back-dated change moves the first end
+        (4, "D", "t1", "2000-01-01", "2000-13-01", 5),  # invalid stored end: repaired
+        (5, "E", "t1", "2000-01-01", "2099-12-31", 6),  # untouched and right: not reported
+    ]
+    changes = [(1, "A", "t2", "2010-01-01", 10), (3, "C", "t9", "2002-01-01", 11)]
+    hdf, cdf = _frames(spark, hist, changes)
+    got = {(r.emp_id, r.change_id): (r.new_end_date, r.change) for r in h.end_date_changes(hdf, cdf).collect()}
+    assert got == {
+        (1, 1): (D(2010, 1, 1), "closed"),
+        (2, 2): (D(2099, 12, 31), "reopened"),
+        (3, 3): (D(2002, 1, 1), "moved"),
+        (4, 5): (D(2099, 12, 31), "repaired"),
+    }
