@@ -244,3 +244,24 @@ def test_late_messages_across_offset_ranges(spark):
                 want[(part, off)] = (newest - ts).total_seconds()
             newest = ts if newest is None else max(newest, ts)
     assert got == want and want
+
+
+def test_resume_points_without_committed_batches(spark):
+    from keelson.operators.audits import resume_points, uncommitted_ranges
+
+    schema = (
+        "query_name STRING, batch_id BIGINT, topic STRING, `partition` INT, start_offset BIGINT, "
+        "end_offset BIGINT, committed BOOLEAN"
+    )
+    log = spark.createDataFrame(
+        [
+            ("q", 0, "sales", 0, 100, 150, True), ("q", 1, "sales", 0, 150, 170, False),
+            ("q", 0, "sales", 1, 40, 60, False),  # nothing committed in partition 1
+            ("other", 0, "sales", 2, 0, 10, True),
+        ],
+        schema,
+    )
+    got = {r.partition: r.resume_offset for r in resume_points(log, "q", "sales").collect()}
+    assert got == {0: 150, 1: 40}
+    ranges = sorted(tuple(r) for r in uncommitted_ranges(log, "q", "sales").collect())
+    assert ranges == [(0, 1, 40, 60), (1, 0, 150, 170)]
