@@ -20,6 +20,7 @@ empty table gives files without blocks.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -41,6 +42,8 @@ CHUNK = 1 << 21
 REMEMBERED = 1_000_000
 #: Stands between new words that are tokenized together.
 SEPARATOR = "\x00"
+#: A mark that closes a word of plain letters.
+CLOSING_MARK = re.compile(rb"(?<=[a-zA-Z])([.,])(?=[\x09-\x0D\x20]|\Z)")
 
 BLOCK_COLUMNS = "part int, start long, n_tokens long, doc_ids array<long>, counts array<int>, offsets array<long>, bits binary"
 DOCUMENT_COLUMNS = "doc_id long, part int, start_in_part long, n_tokens long, ids_crc32 long"
@@ -53,7 +56,11 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.separator = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.separator = ids(SEPARATOR)
+        # where case and closing marks don't change a word's ids, fewer different words are left
+        self.ignores_case = ids("Ab") == ids("ab")
+        self.parts_marks = all(ids(f"ab{mark}") == ids("ab") + ids(mark) for mark in ".,")
         self.forget()
 
     def forget(self) -> None:
@@ -70,16 +77,24 @@ class WordTokenizer:
         return [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
     def learn(self, words: list[bytes]) -> None:
-        found = [ids for i in range(0, len(words), 1000) for ids in self.encode_words([w.decode() for w in words[i : i + 1000]])]
+        found = [ids for i in range(0, len(words), 50) for ids in self.encode_words([w.decode() for w in words[i : i + 50]])]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.flat = np.concatenate([self.flat, np.fromiter((i for ids in found for i in ids), np.int64, int(sizes.sum()))])
         self.words.update(zip(words, range(len(self.words), len(self.starts))))
 
+    def split(self, text: str) -> list[bytes]:
+        """Words that give the text's ids when they are tokenized one by one."""
+        raw = text.encode()
+        if b"<|" not in raw:  # marks of special tokens must stay as they are
+            raw = raw.lower() if self.ignores_case else raw
+            raw = CLOSING_MARK.sub(rb" \1", raw) if self.parts_marks else raw
+        return raw.split()
+
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids with ``end_id`` after each text, and the number of ids per text."""
-        split = [(t or "").encode().split() for t in texts]
+        split = [self.split(t or "") for t in texts]
         new = {w for words in split for w in words}.difference(self.words)
         if len(self.words) + len(new) > REMEMBERED and self.words:
             self.forget()
