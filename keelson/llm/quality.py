@@ -99,12 +99,12 @@ def fences(measured: DataFrame) -> DataFrame:
             out.append((high + F.greatest(F.lit(least), SPREAD * (high - low))).alias(name))
         return sketches.where(F.col("n") > 0).select(*keys, "n", F.struct(*out).alias("limits"))
 
-    own, by_lang = limits(cells, "lang", "source"), limits(languages, "lang")
-    overall = limits(everything).select(F.lit(1).alias("one"), F.col("limits").alias("overall"))
-    big = F.col("n") >= MIN_GROUP
-    by_lang = by_lang.withColumn("one", F.lit(1)).join(overall, "one").select(
-        F.col("lang").alias("l"), F.when(big, F.col("limits")).otherwise(F.col("overall")).alias("wider")
-    )
+    overall = limits(everything).first()  # one row
+    if overall is None:
+        return limits(cells, "lang", "source").drop("n")
+    own, big = limits(cells, "lang", "source"), F.col("n") >= MIN_GROUP
+    wider = F.struct(*[F.lit(x).alias(name) for name, x in overall["limits"].asDict().items()])
+    by_lang = limits(languages, "lang").select(F.col("lang").alias("l"), F.when(big, F.col("limits")).otherwise(wider).alias("wider"))
     return own.join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).select(
         "lang", "source", F.when(big, F.col("limits")).otherwise(F.col("wider")).alias("limits")
     )
