@@ -31,7 +31,6 @@ from keelson.workspace import fresh_dir
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5
-#: Chance to miss a pair at similarity 0.8: (1 - 0.8 ** ROWS) ** BANDS, or 5 in 100,000.
 PLACES = BANDS * ROWS
 #: Words whose shingles are worked on at a time.
 CHUNK = 400_000
@@ -151,6 +150,16 @@ def verified(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
     return both.where(F.pandas_udf(_similarities, "double")("x", "y") >= least).select("a", "b")
 
 
+def likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs that share two bands or more, which spares most dissimilar texts the exact comparison.
+
+    At similarity 0.8 this misses 6 pairs in 10,000, at 0.85 fewer than 1 in 100,000.
+    """
+    both = pairs.join(sketches.select(F.col("doc").alias("a"), F.col("bands").alias("x")), "a")
+    both = both.join(sketches.select(F.col("doc").alias("b"), F.col("bands").alias("y")), "b")
+    return both.where(F.size(F.array_intersect("x", "y")) >= 2).select("a", "b")
+
+
 def sketch(text: Column) -> Column:
     return F.pandas_udf(_sketch, "profile long, bands array<long>")(text)
 
@@ -180,7 +189,7 @@ def groups(documents: DataFrame, doc: str = "doc_id", text: str = "text", least:
         centre = F.min_by(F.struct(F.col("doc").alias("b"), F.col("root").alias("b_root")), F.xxhash64("doc", F.lit(k)))
         centres = members.groupBy("bucket").agg(centre.alias("c"), F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi")
         pairs = members.join(centres.select("bucket", "c.*"), "bucket").where("root != b_root").select(F.col("doc").alias("a"), "b").distinct()
-        found = saved(verified(saved(pairs, f"pairs-{k}"), documents, least), f"links-{k}")
+        found = saved(verified(saved(likely(pairs, equal), f"pairs-{k}"), documents, least), f"links-{k}")
         if found.isEmpty():
             break
         links = found if links is None else links.unionAll(found)

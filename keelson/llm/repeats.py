@@ -34,7 +34,8 @@ LEAST = 50
 GRAM, NEIGHBOURS = 4, 12
 BEHIND = LEAST - NEIGHBOURS + 1
 BEFORE = NEIGHBOURS - 1
-CHUNK = 400_000
+#: Words that a task works on at a time.
+CHUNK = 100_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
