@@ -152,7 +152,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         elements[stack[-1]].children.append(len(elements) - 1)
         stack.append(len(elements) - 1)
         links += tag == "a"
-    add(page[at:])
+    add(re.sub(r"<[a-zA-Z/!?][^>]*\Z", "", page[at:]))  # a tag that the page's end cuts off
     end_block()
     return elements, blocks
 
