@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.messages import COUNTER_KEY
+from keelson.workspace import read_if_written
 
 
 def totals(increments: DataFrame, key: Sequence[str] = COUNTER_KEY, value: str = "cnt") -> DataFrame:
@@ -58,11 +58,7 @@ def read_counters(
     value: str = "cnt",
 ) -> DataFrame:
     """The counter table: per key, the sum over every written batch."""
-    try:
-        batches = spark.read.schema(schema).parquet(table)
-    except AnalysisException:
-        batches = spark.createDataFrame([], schema)
-    return totals(batches, key, value)
+    return totals(read_if_written(spark, table, schema), key, value)
 
 
 def compact(spark: SparkSession, table: str, schema: str, into: str, key: Sequence[str] = COUNTER_KEY) -> str:

@@ -21,7 +21,6 @@ def heavy_hitters(
     rows: DataFrame,
     key: Sequence[str],
     min_share: float = 0.01,
-    max_reported: int = 1000,
     shards: int = 64,
 ) -> DataFrame:
     """Keys carrying at least ``min_share`` of the rows, with estimated counts.
@@ -37,6 +36,9 @@ def heavy_hitters(
     shard sketches reach the final task.  Merging keeps the error bound
     relative to all rows.
     """
+    least = min_share - 0.0005
+    # no more keys than this can reach the least share
+    reported = min(TRACKED_ITEMS, int(1 / least) + 1) if least > 0 else TRACKED_ITEMS
     packed = F.to_json(F.array(*[F.col(k) for k in key]))
     shard = F.pmod(F.spark_partition_id(), F.lit(shards))
     per_shard = (
@@ -51,9 +53,9 @@ def heavy_hitters(
         F.expr("approx_top_k_combine(_sketch)").alias("_sketch"), F.sum("_n").alias("_n")
     )
     items = merged.select(
-        F.explode(F.expr(f"approx_top_k_estimate(_sketch, {int(max_reported)})")).alias("_i"), "_n"
+        F.explode(F.expr(f"approx_top_k_estimate(_sketch, {reported})")).alias("_i"), "_n"
     )
-    cut = F.col("_n") * F.lit(min_share - 0.0005)
+    cut = F.col("_n") * F.lit(least)
     fields = F.from_json(F.col("_i")["item"], "array<string>")
     return items.where(F.col("_i")["count"] >= cut).select(
         *[F.get(fields, i).alias(k) for i, k in enumerate(key)],

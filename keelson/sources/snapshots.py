@@ -14,9 +14,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from keelson.workspace import read_if_written
+
 LOG_SCHEMA = "seq BIGINT, batch_id BIGINT, path STRING, committed_at TIMESTAMP"
 
 
@@ -33,10 +34,7 @@ class SnapshotTable:
 
     def log(self) -> DataFrame:
         """All commits so far: seq, batch_id, path, committed_at."""
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return read_if_written(self.spark, self.log_path, LOG_SCHEMA)
 
     def _load(self) -> tuple[int, str | None, set[int]]:
         """(next seq, current path, applied batch ids), read from the log once.

@@ -53,13 +53,17 @@ def read_archive_stream(
 ) -> DataFrame:
     """The archive folder as an unbounded table with the declared Kafka schema.
 
+    ``file_glob`` names files, or folders that are read whole.
     New files dropped into ``directory`` are picked up by later
     micro-batches.  ``max_files_per_trigger`` bounds each micro-batch.
     """
-    reader = spark.readStream.schema(TOPIC_MESSAGES).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(TOPIC_MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(directory)
+    if not set(file_glob) & set("*?[{"):
+        # a stream's path may be a folder or a pattern, but not a single file
+        file_glob = f"{file_glob[:-1]}[{file_glob[-1]}]"
+    return reader.parquet(f"{directory.rstrip('/')}/{file_glob}")
 
 
 def starting_offsets(offset_log: DataFrame, query_name: str, topic: str) -> dict[int, int]:
@@ -75,11 +79,8 @@ def starting_offsets(offset_log: DataFrame, query_name: str, topic: str) -> dict
         )
         .groupBy("partition")
         .agg(F.min("start_offset").alias("start_offset"))
-        .limit(MAX_TOPIC_PARTITIONS + 1)
         .collect()
     )
-    if len(rows) > MAX_TOPIC_PARTITIONS:
-        raise ValueError(f"more than {MAX_TOPIC_PARTITIONS} partitions in the progress log")
     return {r["partition"]: r["start_offset"] for r in rows}
 
 

@@ -22,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keelson.operators.counters import read_counters, write_increments
 from keelson.operators.messages import COUNTER_KEY, classify_csv_sales, classify_json_sales
 from keelson.sources.topics import at_or_after, broadcast_if_bounded, read_archive_stream
+from keelson.workspace import read_if_written
 
 COUNTER_SCHEMA = "fname STRING, lname STRING, url STRING, product STRING, cnt BIGINT"
 REJECT_SCHEMA = "partition INT, offset BIGINT, payload STRING, reason STRING"
@@ -109,7 +109,9 @@ def start_counter_stream_from(
     classified = classified_messages(messages, topic, payload_format, starting, deduplicate)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_counter_batch(batch, batch_id, counters, rejects, writer)
+        # a stream keeps its id in its checkpoint; a new checkpoint counts batches from 0 again
+        stream_id = batch.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
+        write_counter_batch(batch, batch_id, counters, rejects, f"{writer}-{stream_id}")
 
     w = classified.writeStream.foreachBatch(sink).outputMode("update").option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
@@ -156,11 +158,7 @@ def run_counter_stream(spark: SparkSession, source_dir: str, counters: str, reje
 
 def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
     """Every quarantined message the stream wrote (one row per message and batch)."""
-    try:
-        return spark.read.schema(REJECT_SCHEMA).parquet(rejects)
-    except AnalysisException:
-        # nothing written yet: the folder does not exist
-        return spark.createDataFrame([], REJECT_SCHEMA)
+    return read_if_written(spark, rejects, REJECT_SCHEMA)
 
 
 def counter_table(spark: SparkSession, counters: str) -> DataFrame:

@@ -78,7 +78,7 @@ def test_totals_do_not_depend_on_batches_or_restarts(spark, odd_dir, tmp_path):
         os.link(p, first / os.path.basename(p))
     cs.run_counter_stream(spark, str(first), f"{work}/c", f"{work}/r", f"{work}/ck",
                           starting=starting, max_files_per_trigger=1)
-    batches = {p.name for p in (tmp_path / "c" / "writer=sales_counters").iterdir() if p.name.startswith("batch=")}
+    batches = {p.name for p in next((tmp_path / "c").glob("writer=sales_counters-*")).iterdir() if p.name.startswith("batch=")}
     assert len(batches) == 6
     got = sorted(map(tuple, cs.counter_table(spark, f"{work}/c").collect()))
     assert got == expected
@@ -203,3 +203,30 @@ def test_stream_from_any_kafka_shaped_source(spark, odd_dir, tmp_path):
     q = cs.start_counter_stream_from(stream, f"{work}/c2", f"{work}/r2", f"{work}/ck2", deduplicate=False)
     q.awaitTermination()
     assert sorted(map(tuple, cs.counter_table(spark, f"{work}/c2").collect())) != expected
+
+
+def test_streams_read_a_table_of_part_files_whole(spark, tiny_dir, tmp_path):
+    from pathlib import Path
+
+    from keelson.plans import stream_jobs
+
+    for table in ("topic_messages", "offset_log"):
+        spark.read.parquet(f"{tiny_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert len(list(Path(tmp_path, "topic_messages.parquet").glob("part-*"))) == 3
+    for job in (stream_jobs.stream_counters, stream_jobs.stream_counters_json, stream_jobs.stream_rejects, stream_jobs.stream_source):
+        whole, parts = job(spark, tiny_dir), job(spark, str(tmp_path))
+        assert parts.count() == whole.count() > 0
+        assert parts.exceptAll(whole).isEmpty()
+    assert stream_jobs.counter_reconciliation(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_new_checkpoint_adds_to_the_counters(spark, tiny_dir, tmp_path):
+    from keelson.streaming import counters as cs
+
+    def run(checkpoint):
+        cs.run_counter_stream(spark, tiny_dir, f"{tmp_path}/c", f"{tmp_path}/r", f"{tmp_path}/{checkpoint}", file_glob="topic_messages.parquet")
+        return cs.counter_table(spark, f"{tmp_path}/c").agg({"cnt": "sum"}).first()[0]
+
+    once = run("first")
+    assert run("first") == once
+    assert run("second") == 2 * once
