@@ -10,8 +10,9 @@ can still reach a place first.
 
 Documents with equal shingles are grouped before anything is compared.  The
 others meet in bands of the signature.  In each band's bucket all are compared
-with one member, never each with each; buckets that still hold several groups
-are tried again with other members until nothing more joins.  Every link is
+with one member, its centre.  Then buckets that still hold several groups are
+compared in full if they are small; large ones get new centres until nothing
+more joins.  Pairs with too different signatures are dropped; all others are
 verified on whole texts.
 
 Defined results for odd rows: null and blank texts are never duplicates; a text
@@ -20,6 +21,8 @@ of fewer than five words is one shingle; rows that share an id are one document.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -34,8 +37,11 @@ BANDS, ROWS = 25, 5
 PLACES = BANDS * ROWS
 #: Words whose shingles are worked on at a time.
 CHUNK = 400_000
-#: Rounds of comparing a bucket with another member.
-ROUNDS = 6
+#: Up to so many documents in a bucket are compared each with each.
+SMALL = 8
+#: Signatures of a pair may agree in so much less than its texts have to.  At
+#: similarity 0.8 this misses about 2 pairs in 100,000.
+SLACK = 0.16
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -87,8 +93,8 @@ def signatures(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: in
 
 
 def _sketch(texts: pd.Series) -> pd.DataFrame:
-    """Per text a hash of its whole shingle profile (null without words) and its band hashes."""
-    profiles, bands, held, size = [], [], [], 0
+    """Per text a hash of its whole shingle profile (null without words), its band hashes and a byte for each place."""
+    profiles, bands, places, held, size = [], [], [], [], 0
 
     def work() -> None:
         owner, shingle, weight = shingles(held)
@@ -103,6 +109,7 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
         filled[owner] = True
         profiles.extend(int(p) if f else None for p, f in zip(total.view(np.int64), filled))
         bands.extend(keys.view(np.int64))
+        places.extend(row.tobytes() for row in rows.reshape(len(held), PLACES).astype(np.uint8))
 
     for text in texts:
         held.append(text)
@@ -112,7 +119,7 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
             held, size = [], 0
     if held:
         work()
-    return pd.DataFrame({"profile": pd.Series(profiles, dtype="Int64"), "bands": bands})
+    return pd.DataFrame({"profile": pd.Series(profiles, dtype="Int64"), "bands": bands, "places": places})
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -150,18 +157,21 @@ def verified(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
     return both.where(F.pandas_udf(_similarities, "double")("x", "y") >= least).select("a", "b")
 
 
-def likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs that share two bands or more, which spares most dissimilar texts the exact comparison.
+def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
+    """The share of places in which two signatures agree."""
+    x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, PLACES) for s in (a, b))
+    return pd.Series((x == y).mean(axis=1))
+
 
-    At similarity 0.8 this misses 6 pairs in 10,000, at 0.85 fewer than 1 in 100,000.
-    """
-    both = pairs.join(sketches.select(F.col("doc").alias("a"), F.col("bands").alias("x")), "a")
-    both = both.join(sketches.select(F.col("doc").alias("b"), F.col("bands").alias("y")), "b")
-    return both.where(F.size(F.array_intersect("x", "y")) >= 2).select("a", "b")
+def likely(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """The pairs whose signatures allow that similarity, which spares dissimilar texts the exact comparison."""
+    both = pairs.join(sketches.select(F.col("doc").alias("a"), F.col("places").alias("x")), "a")
+    both = both.join(sketches.select(F.col("doc").alias("b"), F.col("places").alias("y")), "b")
+    return both.where(F.pandas_udf(_agreement, "double")("x", "y") >= least - SLACK).select("a", "b")
 
 
 def sketch(text: Column) -> Column:
-    return F.pandas_udf(_sketch, "profile long, bands array<long>")(text)
+    return F.pandas_udf(_sketch, "profile long, bands array<long>, places binary")(text)
 
 
 def groups(documents: DataFrame, doc: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
@@ -176,24 +186,33 @@ def groups(documents: DataFrame, doc: str = "doc_id", text: str = "text", least:
     documents = documents.select(F.col(doc).alias("doc"), F.col(text).alias("text"))
     sketches = saved(documents.select("doc", sketch(F.col("text")).alias("s")).select("doc", "s.*"), "sketches")
     profiles = sketches.where("profile IS NOT NULL AND doc IS NOT NULL")
-    equal = saved(profiles.groupBy("profile").agg(F.min_by(F.struct("doc", "bands"), "doc").alias("r")).select("profile", "r.*"), "profiles")
+    equal = saved(profiles.groupBy("profile").agg(F.min_by(F.struct("doc", "bands", "places"), "doc").alias("r")).select("profile", "r.*"), "profiles")
     buckets = equal.select("doc", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     buckets = saved(buckets.join(shared, "bucket"), "buckets")
 
     links, roots = None, None
-    for k in range(ROUNDS):
+    for k in count():
         members = buckets.withColumn("root", F.col("doc"))
         if roots is not None:
             members = buckets.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
         centre = F.min_by(F.struct(F.col("doc").alias("b"), F.col("root").alias("b_root")), F.xxhash64("doc", F.lit(k)))
-        centres = members.groupBy("bucket").agg(centre.alias("c"), F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi")
-        pairs = members.join(centres.select("bucket", "c.*"), "bucket").where("root != b_root").select(F.col("doc").alias("a"), "b").distinct()
-        found = saved(verified(saved(likely(pairs, equal), f"pairs-{k}"), documents, least), f"links-{k}")
-        if found.isEmpty():
+        mixed = members.groupBy("bucket").agg(centre.alias("c"), F.min("root").alias("lo"), F.max("root").alias("hi"), F.count(F.lit(1)).alias("n")).where("lo != hi")
+        if k == 1:
+            mixed = saved(mixed, "mixed")
+            small = members.join(mixed.where(F.col("n").between(3, SMALL)).select("bucket"), "bucket")  # two have been compared
+            others = small.select("bucket", F.col("doc").alias("b"), F.col("root").alias("b_root"))
+            each = small.join(others, "bucket").where("root != b_root AND doc < b").select(F.col("doc").alias("a"), "b")
+            mixed = mixed.where(F.col("n") > SMALL)
+            buckets = saved(buckets.join(mixed.select("bucket"), "bucket"), "large-buckets")
+        pairs = members.join(mixed.select("bucket", "c.*"), "bucket").where("root != b_root").select(F.col("doc").alias("a"), "b")
+        pairs = (pairs.unionAll(each) if k == 1 else pairs).distinct()
+        found = saved(verified(saved(likely(pairs, equal, least), f"pairs-{k}"), documents, least), f"links-{k}")
+        if not found.isEmpty():
+            links = found if links is None else links.unionAll(found)
+            roots = connected_components(links)
+        elif k > 0:
             break
-        links = found if links is None else links.unionAll(found)
-        roots = connected_components(links)
 
     joined = equal.select("profile", F.col("doc").alias("first"))
     if roots is not None:

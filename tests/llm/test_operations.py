@@ -152,3 +152,27 @@ def test_turn_digests_ignore_row_order(spark):
     out = chat.describe(chat.training_texts(chat.conversations(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")))).first()
     assert (out["n_turns"], out["loss_chars"]) == (3, 2)
     assert out["turns_sha256"] == hashlib.sha256(b"user\n\nassistant\nb\nassistant\nb\n").hexdigest()
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    """Texts made up from a few words, so that many share bands without being near-duplicates."""
+    rng = np.random.default_rng(5)
+    texts = []
+    for _ in range(40):
+        base = [f"w{i}" for i in rng.integers(0, 50, 120)]
+        for changes in (0, 1, 2, 3, 6, 12):
+            copy = list(base)
+            for place in rng.integers(0, len(copy), changes):
+                copy[place] = "new"
+            texts.append(" ".join(copy))
+    owner, shingle, weight = near_duplicates.shingles(texts)
+    parts = [(shingle[owner == i], weight[owner == i]) for i in range(len(texts))]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and near_duplicates.similarity(parts[i], parts[j]) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc"]: r["group"] for r in near_duplicates.groups(documents).collect()}
+    assert found == dict(enumerate(group))
