@@ -10,9 +10,9 @@ can still reach a place first.
 
 Documents with equal shingles are grouped before anything is compared.  The
 others meet in bands of the signature.  In each band's bucket all are compared
-with one member, its centre.  Then buckets that still hold several groups are
-compared in full if they are small; large ones get new centres until nothing
-more joins.  Pairs with too different signatures are dropped; all others are
+with one member, its centre.  Buckets that still hold several groups are then
+compared in full if they are small; large ones are dealt at random into small
+parts, again and again until nothing more joins.  Pairs with too different signatures are dropped; all others are
 verified on whole texts.
 
 Defined results for odd rows: null and blank texts are never duplicates; a text
@@ -37,8 +37,8 @@ BANDS, ROWS = 25, 5
 PLACES = BANDS * ROWS
 #: Words whose shingles are worked on at a time.
 CHUNK = 400_000
-#: Up to so many documents in a bucket are compared each with each.
-SMALL = 8
+#: About so many documents are compared each with each.
+SMALL = 16
 #: Signatures of a pair may agree in so much less than its texts have to.  At
 #: similarity 0.8 this misses about 2 pairs in 100,000.
 SLACK = 0.16
@@ -196,17 +196,18 @@ def groups(documents: DataFrame, doc: str = "doc_id", text: str = "text", least:
         members = buckets.withColumn("root", F.col("doc"))
         if roots is not None:
             members = buckets.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
-        centre = F.min_by(F.struct(F.col("doc").alias("b"), F.col("root").alias("b_root")), F.xxhash64("doc", F.lit(k)))
-        mixed = members.groupBy("bucket").agg(centre.alias("c"), F.min("root").alias("lo"), F.max("root").alias("hi"), F.count(F.lit(1)).alias("n")).where("lo != hi")
-        if k == 1:
-            mixed = saved(mixed, "mixed")
-            small = members.join(mixed.where(F.col("n").between(3, SMALL)).select("bucket"), "bucket")  # two have been compared
-            others = small.select("bucket", F.col("doc").alias("b"), F.col("root").alias("b_root"))
-            each = small.join(others, "bucket").where("root != b_root AND doc < b").select(F.col("doc").alias("a"), "b")
-            mixed = mixed.where(F.col("n") > SMALL)
-            buckets = saved(buckets.join(mixed.select("bucket"), "bucket"), "large-buckets")
-        pairs = members.join(mixed.select("bucket", "c.*"), "bucket").where("root != b_root").select(F.col("doc").alias("a"), "b")
-        pairs = (pairs.unionAll(each) if k == 1 else pairs).distinct()
+        centre = F.min_by("doc", F.xxhash64("doc")).alias("b")
+        mixed = members.groupBy("bucket").agg(centre, F.min("root").alias("lo"), F.max("root").alias("hi"), F.count(F.lit(1)).alias("n")).where("lo != hi")
+        if k == 0:
+            pairs = members.join(mixed.select("bucket", "b"), "bucket").where("doc != b")
+        else:
+            parts = F.ceil(F.col("n") / SMALL)
+            dealt = members.join(mixed.where("n > 2").select("bucket", parts.alias("parts")), "bucket")  # two have been compared
+            dealt = saved(dealt.withColumn("part", F.pmod(F.xxhash64("doc", F.lit(k)), "parts")), f"dealt-{k}")
+            others = dealt.select("bucket", "part", F.col("doc").alias("b"), F.col("root").alias("b_root"))
+            pairs = dealt.join(others, ["bucket", "part"]).where("root != b_root AND doc < b")
+            buckets = dealt.where("parts > 1").select("doc", "bucket")
+        pairs = pairs.select(F.col("doc").alias("a"), "b").distinct()
         found = saved(verified(saved(likely(pairs, equal, least), f"pairs-{k}"), documents, least), f"links-{k}")
         if not found.isEmpty():
             links = found if links is None else links.unionAll(found)
