@@ -7,9 +7,11 @@ often to use it, is then fitted by projected gradient descent on the squared
 gap between expected and targeted domain tokens.  Only the sums over all
 documents, one number per domain, travel between steps.
 
-Steps are scaled by the domains' overlap in the documents still in use, so that
-a few of them suffice.  Rates start at 1, so documents of a
-domain that is already on target stay as they are.
+A domain's gap counts relative to the domain's size.  So every step of length 1
+comes nearer to the targets, and a domain that hardly any document speaks for
+cannot drive a few documents to enormous rates; it stays short of its target.
+Rates start at 1, so documents of a domain that is already on target stay as
+they are.
 
 Defined results for odd rows: a null or blank text has no tokens, so its rate
 counts for nothing and follows the prior; documents without a label only get
@@ -106,26 +108,24 @@ def fit_rates(documents: DataFrame, weights: list[float], tokens: float | None =
         moves = F.from_json(F.lit(str(steps)), "array<array<double>>")
         return F.aggregate(moves, F.lit(1.0), lambda r, q: F.greatest(F.lit(0.0), r - sum((F.col("p")[i] * q[i] for i in k[1:]), F.col("p")[0] * q[0])))
 
-    def measure() -> tuple[np.ndarray, np.ndarray]:
-        """Expected tokens per domain, and the domains' overlap in the documents still in use."""
-        used = documents.select("p", F.col("n_words").cast("double").alias("n"), rate().alias("r"))
-        tokens_of = [F.sum(F.col("n") * F.col("r") * F.col("p")[i]) for i in k]
-        overlap = [F.sum(F.when(F.col("r") > 0, F.col("n") * F.col("p")[i] * F.col("p")[j])) for i in k for j in k]
-        sums = np.array([x or 0.0 for x in used.agg(*tokens_of, *overlap).first()])
-        return sums[: len(k)], sums[len(k) :].reshape(len(k), len(k))
+    def measure() -> np.ndarray:
+        """Expected tokens per domain."""
+        n = F.col("n_words").cast("double") * rate()
+        return np.array([x or 0.0 for x in documents.agg(*[F.sum(n * F.col("p")[i]) for i in k]).first()])
 
-    now, overlap = measure()
+    now = size = measure()
     if tokens is None:
         tokens = now[share.argmax()] / share.max()
     before = np.inf
     for _ in range(STEPS):
         gap = now - share * tokens
-        off = np.abs(gap).max()
-        if off <= TOLERANCE * max(tokens, 1.0) or off > 0.999 * before:  # on target, or as near as the posteriors allow
+        step = np.divide(gap, size, out=np.zeros(len(k)), where=size > 0)
+        off = gap @ step
+        if np.abs(gap).max() <= TOLERANCE * max(tokens, 1.0) or off > 0.999 * before:  # on target, or as near as the posteriors allow
             break
         before = off
-        steps.append((np.linalg.pinv(overlap) @ gap).tolist())
-        now, overlap = measure()
+        steps.append(step.tolist())
+        now = measure()
     return documents.withColumn("rate", rate())
 
 
@@ -155,6 +155,6 @@ def mix(documents: DataFrame, labels: DataFrame, weights: dict[str, float], toke
 
 def apply_mix(documents: DataFrame, mixed: DataFrame, doc: str = "doc_id") -> DataFrame:
     """``documents`` with all their columns, each as often as ``mixed`` says."""
-    times = mixed.where("copies > 0").select(F.col("doc").alias("_doc"), F.sequence(F.lit(1), F.col("copies")).alias("_times"))
+    times = mixed.where("copies > 0").select(F.col("doc").alias("_doc"), F.col("copies").alias("_times"))
     joined = documents.join(times, F.col(doc).eqNullSafe(F.col("_doc")))
-    return joined.withColumn("_time", F.explode("_times")).drop("_doc", "_times", "_time")
+    return joined.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).drop("_doc", "_times", "_time")

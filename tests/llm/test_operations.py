@@ -176,3 +176,11 @@ def test_near_duplicates_equal_brute_force(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc"]: r["group"] for r in near_duplicates.groups(documents).collect()}
     assert found == dict(enumerate(group))
+
+
+def test_rates_stay_moderate_where_a_domain_has_hardly_any_tokens(spark):
+    """One odd document must not stand in for a domain that no document belongs to."""
+    rows = [(i, 500, [0.998, 0.002, 0.0]) for i in range(90)] + [(i, 500, [0.001, 0.0, 0.999]) for i in range(90, 100)] + [(100, 60, [0.11, 0.0003, 0.8897])]
+    rated = mixing.fit_rates(spark.createDataFrame(rows, "doc long, n_words long, p array<double>"), [0.95, 0.04, 0.01])
+    rates = {r["doc"]: r["rate"] for r in rated.collect()}
+    assert 0.9 < rates[0] < 1.2 and rates[90] < 0.3 and rates[100] < 0.5
