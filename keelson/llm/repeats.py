@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
@@ -122,23 +121,34 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield edge(last)
 
 
-def _extended(text: pd.Series, other: pd.Series, at: pd.Series, shift: pd.Series) -> pd.Series:
-    """The maximal equal passages of LEAST words or more around the given positions, as [start, end, start, ...]."""
-    out = []
-    for x, y, places, by in zip(text, other, at, shift):
-        a, b, spans, end = x.split(), y.split(), [], -1
-        for place in places:
-            if place < end:
-                continue
-            start, end = place, place
-            while start > 0 and start + by > 0 and a[start - 1] == b[start + by - 1]:
-                start -= 1
-            while end < len(a) and end + by < len(b) and a[end] == b[end + by]:
-                end += 1
-            if end - start >= LEAST:
-                spans += [start, end]
-        out.append(spans)
-    return pd.Series(out)
+def extended(a: list[str], b: list[str], places: list[int], shift: int) -> Iterator[tuple[int, int]]:
+    """The maximal equal passages of LEAST words or more around ``places`` of ``a``, which stand ``shift`` words later in ``b``."""
+    end = -1
+    for place in places:
+        if place < end:
+            continue
+        start, end = place, place
+        while start > 0 and start + shift > 0 and a[start - 1] == b[start + shift - 1]:
+            start -= 1
+        while end < len(a) and end + shift < len(b) and a[end] == b[end + shift]:
+            end += 1
+        if end - start >= LEAST:
+            yield start, end
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every passage that two texts share, once from either side.  Texts are taken out of a batch one by one."""
+    last, words = None, []
+    for batch in batches:
+        out = []
+        for i in range(batch.num_rows):
+            doc, other, shift, at = (batch[c][i].as_py() for c in ("doc", "other", "shift", "at"))
+            if other != last:  # rows of one text follow each other
+                last, words = other, batch["other_text"][i].as_py().split()
+            for start, end in extended(batch["text"][i].as_py().split(), words, at, shift):
+                out += [(doc, start, end, other, start + shift), (other, start + shift, end + shift, doc, start)]
+        columns = zip(*out) if out else [[]] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "start", "end", "other", "other_start"])
 
 
 def repeated_passages(documents: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
@@ -160,13 +170,12 @@ def repeated_passages(documents: DataFrame, doc: str = "doc_id", text: str = "te
     links = found.where("other IS NOT NULL").select("doc", "at", "other", "other_at").unionAll(
         edges.select("last.doc", "last.at", F.col("next.doc").alias("other"), F.col("next.at").alias("other_at"))
     )
-    both = links.unionAll(links.select(F.col("other").alias("doc"), F.col("other_at").alias("at"), F.col("doc").alias("other"), F.col("at").alias("other_at")))
-    both = both.where("doc != other OR at != other_at")
-    runs = both.groupBy("doc", "other", (F.col("other_at") - F.col("at")).alias("shift")).agg(F.array_sort(F.collect_set("at")).alias("at"))
-    runs.write.parquet(f"{path}-runs")
+    # each pair of places once, whichever side it was found from
+    here, there = F.struct("doc", "at"), F.struct(F.col("other").alias("doc"), F.col("other_at").alias("at"))
+    pairs = links.select(F.least(here, there).alias("a"), F.greatest(here, there).alias("b")).where("a != b")
+    runs = pairs.groupBy(F.col("a.doc").alias("doc"), F.col("b.doc").alias("other"), (F.col("b.at") - F.col("a.at")).alias("shift"))
+    runs.agg(F.array_sort(F.collect_set("a.at")).alias("at")).write.parquet(f"{path}-runs")
     runs = spark.read.parquet(f"{path}-runs")
-    needed = texts.join(runs.select("doc").distinct(), "doc", "left_semi").groupBy("doc").agg(F.max("text").alias("text"))
-    pairs = runs.join(needed, "doc").join(needed.select(F.col("doc").alias("other"), F.col("text").alias("other_text")), "other")
-    spans = pairs.select("doc", "other", "shift", F.pandas_udf(_extended, "array<long>")("text", "other_text", "at", "shift").alias("s"))
-    spans = spans.select("doc", "other", "shift", "s", F.explode(F.expr("filter(sequence(0, size(s)), i -> i % 2 = 0 AND i < size(s))")).alias("i"))
-    return spans.select("doc", F.col("s")[F.col("i")].alias("start"), F.col("s")[F.col("i") + 1].alias("end"), "other", (F.col("s")[F.col("i")] + F.col("shift")).alias("other_start"))
+    needed = texts.join(runs.select(F.explode(F.array("doc", "other")).alias("doc")).distinct(), "doc", "left_semi").groupBy("doc").agg(F.max("text").alias("text"))
+    both = runs.join(needed, "doc").join(needed.select(F.col("doc").alias("other"), F.col("text").alias("other_text")), "other")
+    return both.mapInArrow(_passages, "doc long, start long, end long, other long, other_start long")
