@@ -11,9 +11,11 @@ can still reach a place first.
 Documents with equal shingles are grouped before anything is compared.  The
 others meet in bands of the signature.  In each band's bucket all are compared
 with one member, its centre.  Buckets that still hold several groups are then
-compared in full if they are small; large ones are dealt at random into small
-parts, again and again until nothing more joins.  Pairs with too different signatures are dropped; all others are
-verified on whole texts.
+compared in full if they are small.  Large ones are dealt into small parts, by
+turns at random, which joins large groups fast, and by a further band, which
+brings the few near-duplicates among many others together.  This goes on until
+neither way joins anything more.  Pairs with too different signatures are
+dropped; all others are verified on whole texts.
 
 Defined results for odd rows: null and blank texts are never duplicates; a text
 of fewer than five words is one shingle; rows that share an id are one document.
@@ -191,28 +193,36 @@ def groups(documents: DataFrame, doc: str = "doc_id", text: str = "text", least:
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     buckets = saved(buckets.join(shared, "bucket"), "buckets")
 
-    links, roots = None, None
+    links, roots, quiet = None, None, 0
     for k in count():
         members = buckets.withColumn("root", F.col("doc"))
         if roots is not None:
             members = buckets.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
+        by_band = k > 0 and k % 2 == 0
+        if by_band:
+            further = equal.select("doc", F.col("bands")[k // 2 % BANDS].alias("band"))
+            members = members.join(further, "doc").select("doc", F.xxhash64("bucket", "band").alias("bucket"), "root")
         centre = F.min_by("doc", F.xxhash64("doc")).alias("b")
         mixed = members.groupBy("bucket").agg(centre, F.min("root").alias("lo"), F.max("root").alias("hi"), F.count(F.lit(1)).alias("n")).where("lo != hi")
         if k == 0:
             pairs = members.join(mixed.select("bucket", "b"), "bucket").where("doc != b")
         else:
             parts = F.ceil(F.col("n") / SMALL)
-            dealt = members.join(mixed.where("n > 2").select("bucket", parts.alias("parts")), "bucket")  # two have been compared
+            left = mixed.where("n > 2") if k == 1 else mixed  # two have been compared with each other
+            dealt = members.join(left.select("bucket", parts.alias("parts")), "bucket")
             dealt = saved(dealt.withColumn("part", F.pmod(F.xxhash64("doc", F.lit(k)), "parts")), f"dealt-{k}")
             others = dealt.select("bucket", "part", F.col("doc").alias("b"), F.col("root").alias("b_root"))
             pairs = dealt.join(others, ["bucket", "part"]).where("root != b_root AND doc < b")
-            buckets = dealt.where("parts > 1").select("doc", "bucket")
+            if not by_band:
+                buckets = dealt.where("parts > 1").select("doc", "bucket")
         pairs = pairs.select(F.col("doc").alias("a"), "b").distinct()
         found = saved(verified(saved(likely(pairs, equal, least), f"pairs-{k}"), documents, least), f"links-{k}")
         if not found.isEmpty():
             links = found if links is None else links.unionAll(found)
-            roots = connected_components(links)
+            roots, quiet = connected_components(links), 0
         elif k > 0:
+            quiet += 1
+        if k > 0 and (quiet == 2 or buckets.isEmpty()):
             break
 
     joined = equal.select("profile", F.col("doc").alias("first"))

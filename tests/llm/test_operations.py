@@ -184,3 +184,14 @@ def test_rates_stay_moderate_where_a_domain_has_hardly_any_tokens(spark):
     rated = mixing.fit_rates(spark.createDataFrame(rows, "doc long, n_words long, p array<double>"), [0.95, 0.04, 0.01])
     rates = {r["doc"]: r["rate"] for r in rated.collect()}
     assert 0.9 < rates[0] < 1.2 and rates[90] < 0.3 and rates[100] < 0.5
+
+
+def test_near_duplicates_are_found_among_many_texts_with_a_common_passage(spark):
+    """Made-up texts that share three quarters of their words: every band has large buckets, yet only pairs belong together."""
+    passage, texts = prose(1, 150), []
+    for i in range(300):
+        own = prose(1000 + i, 50).split()
+        texts += [f"{passage} {' '.join(own)}", f"{passage} {' '.join([*own[:-1], 'other'])}"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc"]: r["group"] for r in near_duplicates.groups(documents).collect()}
+    assert found == {i: i - i % 2 for i in range(600)}
