@@ -11,11 +11,14 @@ can still reach a place first.
 Documents with equal shingles are grouped before anything is compared.  The
 others meet in bands of the signature.  In each band's bucket all are compared
 with one member, its centre.  Buckets that still hold several groups are then
-compared in full if they are small.  Large ones are dealt into small parts, by
-turns at random, which joins large groups fast, and by a further band, which
-brings the few near-duplicates among many others together.  This goes on until
-neither way joins anything more.  Pairs with too different signatures are
-dropped; all others are verified on whole texts.
+compared in full if they are small; large ones are dealt into small random
+parts, which joins large groups fast.
+
+Large buckets that hold several groups even then, as when many documents share
+a long passage, get an exact search.  Near-duplicates differ in little of their
+weight, so they share one of their rarest shingles (see ``rarest``), and all
+pairs that do are compared.  Pairs with too different signatures are dropped;
+all others are verified on whole texts.
 
 Defined results for odd rows: null and blank texts are never duplicates; a text
 of fewer than five words is one shingle; rows that share an id are one document.
@@ -23,7 +26,7 @@ of fewer than five words is one shingle; rows that share an id are one document.
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -44,6 +47,8 @@ SMALL = 16
 #: Signatures of a pair may agree in so much less than its texts have to.  At
 #: similarity 0.8 this misses about 2 pairs in 100,000.
 SLACK = 0.16
+#: Shingles are counted in so many cells, as a power of two.
+CELL_BITS = 22
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -176,6 +181,58 @@ def sketch(text: Column) -> Column:
     return F.pandas_udf(_sketch, "profile long, bands array<long>, places binary")(text)
 
 
+def _cells(texts: pd.Series) -> pd.Series:
+    """The cells in which the distinct shingles of every text are counted."""
+    return pd.Series([(shingles([text])[1] >> np.uint64(64 - CELL_BITS)).astype(np.int32) for text in texts], dtype=object)
+
+
+def rarest(text: str | None, counts: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles by which ``text`` can meet a near-duplicate, rarest first, and what is spent before each.
+
+    Let u and v be the shares of weight that two documents do not share.  Their
+    similarity J obeys u / (1 - u) + v / (1 - v) <= 1 / J - 1: each shared
+    shingle with shares p and q adds at most 1 / (1 / p + v / q), which is
+    concave, so the sum is at most 1 / (1 / (1 - u) + v / (1 - v)).  In one
+    order of all shingles, what stands before the first shared one is not
+    shared.  So there the two sums of u / (1 - u) so far, the amounts spent,
+    are together no more than 1 / least - 1.  This holds for any order; rare
+    shingles first make few documents meet.
+    """
+    _, shingle, weight = shingles([text])
+    order = np.lexsort((shingle, counts[shingle >> np.uint64(64 - CELL_BITS)]))
+    shingle, weight = shingle[order], weight[order]
+    before = np.cumsum(weight) - weight
+    spent = before / np.maximum(weight.sum() - before, 1)
+    return shingle[spent <= _budget(least)], spent[spent <= _budget(least)]
+
+
+def _budget(least: float) -> float:
+    return 1 / least - 1 + 1e-9
+
+
+def crowded_pairs(crowded: DataFrame, documents: DataFrame, least: float, saved: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """All pairs (a, b) of ``crowded`` (doc, root) of different roots that can be that similar."""
+    spark = documents.sparkSession
+    texts = documents.join(crowded, "doc")
+    cells = texts.select(F.explode(F.pandas_udf(_cells, "array<int>")("text")).alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    counts = np.zeros(1 << CELL_BITS, np.int64)
+    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    shared = spark.sparkContext.broadcast(counts)
+
+    def prefixes(texts: pd.Series) -> pd.Series:
+        return pd.Series([[*zip(shingle.view(np.int64).tolist(), spent.tolist())] for shingle, spent in (rarest(t, shared.value, least) for t in texts)], dtype=object)
+
+    entries = texts.select("doc", "root", F.explode(F.pandas_udf(prefixes, "array<struct<shingle: long, spent: double>>")("text")).alias("e")).select("doc", "root", "e.*")
+    entries = saved(entries, "rarest")
+    # of two documents, one has spent no more than half
+    half = _budget(least) / 2
+    met = entries.groupBy("shingle").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.min("spent").alias("first")).where(F.col("lo") != F.col("hi")).where(F.col("first") <= half)
+    entries = saved(entries.join(met.select("shingle"), "shingle"), "rarest-shared")
+    near = entries.where(F.col("spent") <= half).select("shingle", F.col("doc").alias("b"), F.col("root").alias("b_root"), F.col("spent").alias("b_spent"))
+    pairs = entries.join(near, "shingle").where("root != b_root").where(F.col("spent") + F.col("b_spent") <= _budget(least))
+    return pairs.select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct()
+
+
 def groups(documents: DataFrame, doc: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
     """One row per document: ``doc`` and ``group``, the smallest id among its near-duplicates (its own if it has none)."""
     spark = documents.sparkSession
@@ -193,37 +250,41 @@ def groups(documents: DataFrame, doc: str = "doc_id", text: str = "text", least:
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     buckets = saved(buckets.join(shared, "bucket"), "buckets")
 
-    links, roots, quiet = None, None, 0
-    for k in count():
-        members = buckets.withColumn("root", F.col("doc"))
-        if roots is not None:
-            members = buckets.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
-        by_band = k > 0 and k % 2 == 0
-        if by_band:
-            further = equal.select("doc", F.col("bands")[k // 2 % BANDS].alias("band"))
-            members = members.join(further, "doc").select("doc", F.xxhash64("bucket", "band").alias("bucket"), "root")
+    links, roots = None, None
+
+    def rooted(frame: DataFrame) -> DataFrame:
+        if roots is None:
+            return frame.withColumn("root", F.col("doc"))
+        return frame.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
+
+    def mixed(members: DataFrame) -> DataFrame:
+        """The buckets that hold several groups, with their centre ``b`` and size ``n``."""
         centre = F.min_by("doc", F.xxhash64("doc")).alias("b")
-        mixed = members.groupBy("bucket").agg(centre, F.min("root").alias("lo"), F.max("root").alias("hi"), F.count(F.lit(1)).alias("n")).where("lo != hi")
-        if k == 0:
-            pairs = members.join(mixed.select("bucket", "b"), "bucket").where("doc != b")
-        else:
-            parts = F.ceil(F.col("n") / SMALL)
-            left = mixed.where("n > 2") if k == 1 else mixed  # two have been compared with each other
-            dealt = members.join(left.select("bucket", parts.alias("parts")), "bucket")
-            dealt = saved(dealt.withColumn("part", F.pmod(F.xxhash64("doc", F.lit(k)), "parts")), f"dealt-{k}")
-            others = dealt.select("bucket", "part", F.col("doc").alias("b"), F.col("root").alias("b_root"))
-            pairs = dealt.join(others, ["bucket", "part"]).where("root != b_root AND doc < b")
-            if not by_band:
-                buckets = dealt.where("parts > 1").select("doc", "bucket")
-        pairs = pairs.select(F.col("doc").alias("a"), "b").distinct()
-        found = saved(verified(saved(likely(pairs, equal, least), f"pairs-{k}"), documents, least), f"links-{k}")
+        return members.groupBy("bucket").agg(centre, F.min("root").alias("lo"), F.max("root").alias("hi"), F.count(F.lit(1)).alias("n")).where("lo != hi")
+
+    def compare(pairs: DataFrame, name: str) -> None:
+        nonlocal links, roots
+        found = saved(verified(saved(likely(pairs, equal, least), f"pairs-{name}"), documents, least), f"links-{name}")
         if not found.isEmpty():
             links = found if links is None else links.unionAll(found)
-            roots, quiet = connected_components(links), 0
-        elif k > 0:
-            quiet += 1
-        if k > 0 and (quiet == 2 or buckets.isEmpty()):
-            break
+            roots = connected_components(links)
+
+    members = rooted(buckets)
+    pairs = members.join(mixed(members).select("bucket", "b"), "bucket").where("doc != b")
+    compare(pairs.select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct(), "centres")
+
+    members = rooted(buckets)
+    left = mixed(members).where("n > 2")  # two have been compared with each other
+    dealt = members.join(left.select("bucket", F.ceil(F.col("n") / SMALL).alias("parts")), "bucket")
+    dealt = saved(dealt.withColumn("part", F.pmod(F.xxhash64("doc"), "parts")), "dealt")
+    others = dealt.select("bucket", "part", F.col("doc").alias("b"), F.col("root").alias("b_root"))
+    pairs = dealt.join(others, ["bucket", "part"]).where("root != b_root AND doc < b")
+    compare(pairs.select(F.col("doc").alias("a"), "b").distinct(), "parts")
+
+    members = rooted(dealt.where("parts > 1").select("doc", "bucket"))
+    crowded = saved(members.join(mixed(members).select("bucket"), "bucket").select("doc", "root").distinct(), "crowded")
+    if not crowded.isEmpty():
+        compare(crowded_pairs(crowded, documents, least, saved), "crowded")
 
     joined = equal.select("profile", F.col("doc").alias("first"))
     if roots is not None:

@@ -195,3 +195,14 @@ def test_near_duplicates_are_found_among_many_texts_with_a_common_passage(spark)
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc"]: r["group"] for r in near_duplicates.groups(documents).collect()}
     assert found == {i: i - i % 2 for i in range(600)}
+
+
+def test_lone_pairs_are_found_among_many_texts_with_a_common_passage(spark):
+    """Made-up texts just too different to belong together, but for a few pairs that share three words more."""
+    passage, texts = prose(1, 160), [f"{prose(1, 160)} {prose(5000 + i, 22)}" for i in range(1500)]
+    for i in range(12):
+        start = prose(9000 + i, 3)
+        texts += [f"{passage} {start} {prose(7000 + i, 19)}", f"{passage} {start} {prose(8000 + i, 19)}"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc"]: r["group"] for r in near_duplicates.groups(documents).collect()}
+    assert found == {i: i - i % 2 if i >= 1500 else i for i in range(len(texts))}
