@@ -1,14 +1,15 @@
-"""Passages that occur more than once, found with a sparse suffix array.
+"""Passages that occur more than once, found by equal windows of 50 words.
 
-A full suffix array holds one entry per word.  Here only positions chosen by
-content are kept: those whose four-word gram has the smallest hash among twelve
-neighbours.  Equal passages choose equal positions, and every passage of 50
-words has such a position among its first twelve, with 39 words behind it.  The
-kept suffixes are sorted by those words and then by the words before them;
-neighbours that agree are extended to the left and right on the whole texts.
+First only positions chosen by content are compared: those whose four-word gram
+has the smallest hash among twelve neighbours.  Equal passages choose equal
+positions, and every passage of 50 words has such a position among its first
+twelve, with 39 words behind it.  Where just two positions agree in these words,
+they are a pair.  Where more do, some may agree in little else, so all windows of
+50 words around them are sorted, and neighbours with equal windows are pairs.
+Pairs are extended to the left and right on the whole texts.
 
 The sort is spread over range partitions, also for one passage that occurs
-everywhere.  Each suffix meets only its neighbours, never a whole group.
+everywhere.  Each window meets only its neighbours, never a whole group.
 
 Words stand between white space and are compared exactly.  Defined results for
 odd rows: null and short texts have no repeats; document ids are whole numbers,
@@ -17,7 +18,7 @@ and rows with equal or null ids are left out except for one per id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,6 @@ from keelson.workspace import fresh_dir
 LEAST = 50
 GRAM, NEIGHBOURS = 4, 12
 BEHIND = LEAST - NEIGHBOURS + 1
-BEFORE = NEIGHBOURS - 1
 #: Words that a task works on at a time.
 CHUNK = 100_000
 
@@ -54,52 +54,67 @@ def _sliding(x: np.ndarray, pick: np.ufunc, rest: int) -> np.ndarray:
     return pick(x, np.append(x[4:], np.full(4, rest, np.uint64)))[:-NEIGHBOURS]
 
 
-def suffixes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The chosen positions of all texts: text number, word position, hash of the words behind and of those before."""
+def _hashed(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray, np.ndarray], np.ndarray]]:
+    """The number of words of every text, where it starts among all words, and a function that hashes words from start to end."""
     split = [(t or "").split() for t in texts]
     known = {w: xxhash.xxh3_64_intdigest(w) for w in {w for words in split for w in words}}
     sizes = np.fromiter(map(len, split), np.int64, len(split))
     n = int(sizes.sum())
     hashes = np.fromiter((known[w] for words in split for w in words), np.uint64, n)
-    owner = np.repeat(np.arange(len(split)), sizes)
-    place = np.arange(n) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     sums = np.append(np.uint64(0), np.cumsum(hashes * _powers(_BASE, n), dtype=np.uint64))
     inverse = _powers(_INVERSE, n + 1)
+    return sizes, np.cumsum(sizes) - sizes, lambda start, end: mix((sums[end] - sums[start]) * inverse[start])
 
-    def between(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((sums[end] - sums[start]) * inverse[start])
 
-    at = np.arange(n)
-    grams = between(at, np.minimum(at + GRAM, n))
+def suffixes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chosen positions of all texts: text number, word position and hash of the words behind."""
+    sizes, starts, between = _hashed(texts)
+    at, owner = np.arange(sizes.sum()), np.repeat(np.arange(len(sizes)), sizes)
+    place = at - starts[owner]
+    grams = between(at, np.minimum(at + GRAM, len(at)))
     least = _sliding(grams, np.minimum, 2**64 - 1)
     most = _sliding(least[::-1], np.maximum, 0)[::-1]
     chosen = np.flatnonzero((most == grams) & (sizes[owner] - place >= BEHIND))
-    before = np.minimum(place[chosen], BEFORE)
-    return owner[chosen], place[chosen], between(chosen, chosen + BEHIND), between(chosen - before, chosen)
+    return owner[chosen], place[chosen], between(chosen, chosen + BEHIND)
 
 
-def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def windows(texts: list[str | None], places: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of LEAST words that have one of their text's ``places`` among their first twelve words: text number, first word and hash."""
+    sizes, starts, between = _hashed(texts)
+    owner = np.repeat(np.arange(len(texts)), [len(p) for p in places])
+    first = np.concatenate([np.array(p, np.int64) for p in places])[:, None] - np.arange(NEIGHBOURS)
+    whole = (first >= 0) & (first + LEAST <= sizes[owner][:, None])
+    at = np.unique((first + starts[owner][:, None])[whole])
+    owner = np.searchsorted(starts + sizes, at, side="right")
+    return owner, at - starts[owner], between(at, at + LEAST)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The chosen positions of texts; of texts that come with places, the windows there."""
+
     def work() -> pa.RecordBatch:
-        owner, place, behind, before = suffixes(texts)
-        columns = [behind.view(np.int64), before.view(np.int64), np.array(docs, np.int64)[owner], place]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["behind", "before", "doc", "at"])
+        owner, place, hashed = windows(texts, places) if places else suffixes(texts)
+        columns = [hashed.view(np.int64), np.array(docs, np.int64)[owner], place]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["words", "doc", "at"])
 
-    docs, texts, size = [], [], 0
+    docs, texts, places, size = [], [], [], 0
     for batch in batches:
-        for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
+        for i, (doc, text) in enumerate(zip(batch["doc"].to_pylist(), batch["text"])):
             docs.append(doc)
             texts.append(text.as_py())
+            if "places" in batch.schema.names:
+                places.append(batch["places"][i].as_py())
             size += len(texts[-1] or "") // 6
             if size >= CHUNK:
                 yield work()
-                docs, texts, size = [], [], 0
+                docs, texts, places, size = [], [], [], 0
     if docs:
         yield work()
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between neighbours with equal words behind them; and the part's first and last suffix (other is null)."""
-    part, names, last = TaskContext.get().partitionId(), ["part", "behind", "doc", "at", "other", "other_at"], None
+    """Links between neighbours with equal words; and the part's first and last window (other is null)."""
+    part, names, last = TaskContext.get().partitionId(), ["part", "words", "doc", "at", "other", "other_at"], None
 
     def edge(row: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (part, *row.tolist(), None, None)], names)
@@ -107,7 +122,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = np.stack([batch[c].to_numpy() for c in ("behind", "doc", "at")])
+        rows = np.stack([batch[c].to_numpy() for c in ("words", "doc", "at")])
         if last is None:
             yield edge(rows[:, 0])
         else:
@@ -156,20 +171,27 @@ def repeated_passages(documents: DataFrame, doc: str = "doc_id", text: str = "te
     excluded), and the neighbour in the sorted order that holds the same, ``other``, from its word ``other_start``."""
     spark = documents.sparkSession
     texts = documents.where(F.col(doc).isNotNull()).select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text"))
-    order = ["behind", "before", "doc", "at"]
-    line = texts.mapInArrow(_suffix_rows, "behind long, before long, doc long, at long").repartitionByRange(*order).sortWithinPartitions(*order)
-    path = fresh_dir(spark, "suffix-links")
-    line.select("behind", "doc", "at").mapInArrow(_neighbours, "part long, behind long, doc long, at long, other long, other_at long").write.parquet(path)
+    path = fresh_dir(spark, "repeats")
+    texts.mapInArrow(_rows, "words long, doc long, at long").write.parquet(f"{path}-positions")
+    positions, place = spark.read.parquet(f"{path}-positions"), F.struct("doc", "at")
+    agreeing = positions.groupBy("words").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("a"), F.max(place).alias("b")).where("n > 1")
+    agreeing.write.parquet(f"{path}-agreeing")
+    agreeing = spark.read.parquet(f"{path}-agreeing")
+    twos = agreeing.where("n = 2").select("a.doc", "a.at", F.col("b.doc").alias("other"), F.col("b.at").alias("other_at"))
+    many = positions.join(agreeing.where("n > 2").select("words"), "words").groupBy("doc").agg(F.collect_set("at").alias("places"))
+    order = ["words", "doc", "at"]
+    line = texts.join(many, "doc").mapInArrow(_rows, "words long, doc long, at long").repartitionByRange(*order).sortWithinPartitions(*order)
+    line.mapInArrow(_neighbours, "part long, words long, doc long, at long, other long, other_at long").write.parquet(path)
     found = spark.read.parquet(path)
 
-    # two rows per part: its last suffix may agree with the next part's first
+    # two rows per part: its last window may agree with the next part's first
     edges = found.where("other IS NULL").groupBy("part").agg(
-        F.min_by(F.struct("behind", "doc", "at"), F.struct("behind", "doc", "at")).alias("first"), F.max_by(F.struct("behind", "doc", "at"), F.struct("behind", "doc", "at")).alias("last")
+        F.min_by(F.struct("words", "doc", "at"), F.struct("words", "doc", "at")).alias("first"), F.max_by(F.struct("words", "doc", "at"), F.struct("words", "doc", "at")).alias("last")
     )
-    edges = edges.withColumn("next", F.lead("first").over(Window.orderBy("part"))).where("last.behind = next.behind")
+    edges = edges.withColumn("next", F.lead("first").over(Window.orderBy("part"))).where("last.words = next.words")
     links = found.where("other IS NOT NULL").select("doc", "at", "other", "other_at").unionAll(
         edges.select("last.doc", "last.at", F.col("next.doc").alias("other"), F.col("next.at").alias("other_at"))
-    )
+    ).unionAll(twos)
     # each pair of places once, whichever side it was found from
     here, there = F.struct("doc", "at"), F.struct(F.col("other").alias("doc"), F.col("other_at").alias("at"))
     pairs = links.select(F.least(here, there).alias("a"), F.greatest(here, there).alias("b")).where("a != b")

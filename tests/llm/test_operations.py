@@ -206,3 +206,14 @@ def test_lone_pairs_are_found_among_many_texts_with_a_common_passage(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc"]: r["group"] for r in near_duplicates.groups(documents).collect()}
     assert found == {i: i - i % 2 if i >= 1500 else i for i in range(len(texts))}
+
+
+def test_repeated_passages_are_found_among_many_texts_with_a_part_of_them(spark):
+    """Made-up texts: 45 words stand in all of them, and each of a few passages of 51 words in just two."""
+    common = prose(1, 45)
+    texts = [f"{prose(100 + i, 20)} {common} {prose(1000 + i, 20)}" for i in range(400)]
+    for i in range(20):
+        texts += [f"{prose(3000 + 2 * i + k, 20)} {prose(5000 + i, 3)} {common} {prose(6000 + i, 3)} {prose(7000 + 2 * i + k, 20)}" for k in (0, 1)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc"], r["other"], r["start"], r["end"]) for r in repeats.repeated_passages(documents).collect()}
+    assert found == {(i, i ^ 1, 20, 71) for i in range(400, 440)}
