@@ -132,11 +132,10 @@ def fit_rates(documents: DataFrame, weights: list[float], tokens: float | None =
 def copies(rate: Column, doc: Column) -> Column:
     """How often to use a document: the whole part of its rate, and once more with the chance of the rest.
 
-    The chance is a hash of the id, so it is the same in every run.  Rates
-    within 0.1 of a whole number are taken as that number.
+    The chance is a hash of the id, so it is the same in every run.
     """
     chance = F.pmod(F.xxhash64(doc, F.lit("mixing")), F.lit(1 << 30)) / float(1 << 30)
-    return F.when(F.abs(rate - F.round(rate)) <= 0.1, F.round(rate)).otherwise(F.floor(rate + chance)).cast("int")
+    return F.floor(rate + chance).cast("int")
 
 
 def mix(documents: DataFrame, labels: DataFrame, weights: dict[str, float], tokens: float | None = None, doc: str = "doc_id", text: str = "text", domain: str = "domain") -> DataFrame:

@@ -217,3 +217,10 @@ def test_repeated_passages_are_found_among_many_texts_with_a_part_of_them(spark)
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(r["doc"], r["other"], r["start"], r["end"]) for r in repeats.repeated_passages(documents).collect()}
     assert found == {(i, i ^ 1, 20, 71) for i in range(400, 440)}
+
+
+def test_copies_meet_rates_near_whole_numbers(spark):
+    rates = [0.0, 0.04, 0.93, 1.0, 1.08, 2.05]
+    rows = spark.range(60_000).withColumn("rate", F.array(*map(F.lit, rates))[(F.col("id") % len(rates)).cast("int")])
+    used = rows.groupBy("rate").agg(F.avg(mixing.copies(F.col("rate"), F.col("id"))).alias("copies")).collect()
+    assert {r["rate"]: r["copies"] for r in used} == pytest.approx({r: r for r in rates}, abs=0.012)
