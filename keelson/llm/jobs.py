@@ -18,8 +18,8 @@ from keelson.workspace import fresh_dir
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
-#: Target shares of the tokens, by what the labels say about a document.
-MIX = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
+#: Target shares of the tokens, by what the labels say about a document.  Toxic ones go, however few they are.
+MIX = {"good": 0.96, "poor": 0.04, "toxic": 0.0}
 
 
 def saved(frame: DataFrame, name: str) -> DataFrame:

@@ -96,13 +96,20 @@ def fit_rates(documents: DataFrame, weights: list[float], tokens: float | None =
 
     ``weights`` are the domains' target shares of ``tokens`` in all; by default
     as many as keep the domain of the largest weight at its present size.
+    Documents that belong to domains of weight 0 at least as likely as not get
+    rate 0.
     """
     k = range(len(weights))
     share = np.array(weights, float) / sum(weights)
     steps: list[list[float]] = []
 
+    unwanted = sum((F.col("p")[i] for i in k if not share[i]), F.lit(0.0)) >= 0.5
+
     def rate() -> Column:
         """All steps so far, each projected to rates of 0 or more."""
+        return F.when(unwanted, 0.0).otherwise(stepped())
+
+    def stepped() -> Column:
         if not steps:
             return F.lit(1.0)
         moves = F.from_json(F.lit(str(steps)), "array<array<double>>")

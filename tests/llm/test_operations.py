@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.llm import chat, decontamination, main_text, mixing, near_duplicates, quality, repeats, token_files, url_rules, warc
+from keelson.llm import chat, decontamination, jobs, main_text, mixing, near_duplicates, quality, repeats, token_files, url_rules, warc
 from keelson.llm.huffman import Codec, code_lengths
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, text_hash string"
@@ -224,3 +224,14 @@ def test_copies_meet_rates_near_whole_numbers(spark):
     rows = spark.range(60_000).withColumn("rate", F.array(*map(F.lit, rates))[(F.col("id") % len(rates)).cast("int")])
     used = rows.groupBy("rate").agg(F.avg(mixing.copies(F.col("rate"), F.col("id"))).alias("copies")).collect()
     assert {r["rate"]: r["copies"] for r in used} == pytest.approx({r: r for r in rates}, abs=0.012)
+
+
+def test_toxic_documents_go_however_few_they_are(spark):
+    """Made-up texts, one in 150 of them marked as toxic."""
+    kind = lambda i: "toxic" if i % 150 == 0 else "poor" if i % 25 == 1 else "good"
+    signs = {"toxic": "zzz yyy xxx", "poor": "uuu vvv", "good": "rrr sss"}
+    table = spark.createDataFrame([(i, f"{prose(i, 20)} {signs[kind(i)]}", kind(i)) for i in range(9000)], "doc_id long, text string, domain string")
+    mixed = mixing.mix(table.drop("domain"), table.select("doc_id", "domain"), jobs.MIX)
+    used = mixed.groupBy((F.col("doc") % 150 == 0).alias("toxic")).agg(F.sum("copies").alias("n")).collect()
+    used = {r["toxic"]: r["n"] for r in used}
+    assert used[True] == 0 and used[False] > 8500
