@@ -11,7 +11,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import chat, decontamination, main_text, mixing, near_duplicates, quality, repeats, token_files, warc
+from keelson.llm import (
+    alignment, chat, decontamination, lexical_search, main_text, mixing, near_duplicates, packing, quality, repeats, token_files, warc,
+)
 from keelson.workspace import fresh_dir
 
 
@@ -113,3 +115,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("doc").alias("doc_id"), F.col("start").alias("first_word"), (F.col("end") - F.col("start")).alias("n_words"),
         F.col("other").alias("other_doc_id"), F.col("other_start").alias("other_first_word"),
     )
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 4096 tokens and say where every piece goes."""
+    definition = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    return packing.pack(_table(spark, data_dir, "documents"), definition)
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers stand for each other in every document."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    definition, model = (folder / "byte_bpe_50k.json").read_text(), (folder / "piece_bpe_32k.model").read_bytes()
+    return alignment.align(_table(spark, data_dir, "documents"), definition, model)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that score highest for every benchmark item."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
