@@ -28,7 +28,6 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import merge
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +41,8 @@ from keelson.workspace import fresh_dir
 BLOCK = 1 << 21
 #: Characters of text that are aligned at a time.
 CHUNK = 1 << 20
-#: Characters of segments that a worker remembers before it starts afresh.
-REMEMBERED = 1 << 22
+#: Segments that a worker remembers before it forgets rare ones.
+REMEMBERED = 250_000
 #: Parts that the A ids are dealt into.
 PARTS = 16
 #: Runs that are merged, or given the totals, at a time.
@@ -76,28 +75,38 @@ class Aligner:
         self.a, self.b = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
         self.a.encode_special_tokens = True  # their strings are plain text
         table = byte_level_table()
-        size = self.a.get_vocab_size()
-        self.a_bytes = [bytes(table.get(c, 0) for c in self.a.id_to_token(i) or "") for i in range(size)]
+        names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
+        self.a_bytes = [bytes(table.get(c, 0) for c in name) for name in names]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(re.search("[^▁]▁", p) for p in pieces):
             raise ValueError("tokenizer B has pieces that span words")
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.a_sizes, self.n_b = np.array([len(x) for x in self.a_bytes]), len(pieces)
-        self.forget()
-
-    def forget(self) -> None:
+        self.a_sizes, self.b_sizes = np.array([len(x) for x in self.a_bytes]), np.array([len(x) for x in self.b_bytes])
+        self.n_b = len(pieces)
+        # ids as text with what follows them: inside a group, at the end of its side, at the end of a segment
+        self.a_text = np.array([f"{i}{mark}" for mark in ",|" for i in range(len(names))], object)
+        self.b_text = np.array([f"{i}{mark}" for mark in ",;\n" for i in range(len(pieces))], object)
         self.known: dict[str, int] = {}
-        self.characters = 0
         self.groups: list[str] = []
+        self.met = np.zeros(0, np.int64)  # chunks that had the segment
         self.numbers = np.zeros((0, 5), np.int64)  # tokens of A and B, groups, links, whether the bytes agree
         self.keys, self.links, self.ends = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64)
 
+    def tidy(self) -> None:
+        """Forget segments that only one chunk had."""
+        kept = self.met > 1
+        self.known = {s: i for i, s in enumerate([s for s, keep in zip(self.known, kept) if keep])}
+        self.groups = [g for g, keep in zip(self.groups, kept) if keep]
+        entries, n = np.repeat(kept, np.diff(self.ends)), np.diff(self.ends)[kept]
+        self.keys, self.links, self.ends = self.keys[entries], self.links[entries], np.concatenate([[0], np.cumsum(n)])
+        self.numbers, self.met = self.numbers[kept], np.zeros(len(n), np.int64)
+
     def encode_a(self, segments: list[str]) -> list[list[int]]:
         """A's ids of every segment.  Segments are sent together; the tokens' sizes tell where each ends."""
         ids = np.array(self.a.encode("".join(segments), add_special_tokens=False).ids, np.int64)
-        ends = np.cumsum([len(s.encode()) for s in segments])
-        at = np.searchsorted(np.cumsum(self.a_sizes[ids]), ends)
-        if len(ids) and at[-1] == len(ids) - 1 and np.array_equal(np.cumsum(self.a_sizes[ids])[at], ends):
+        ends, reached = np.cumsum([len(s.encode()) for s in segments]), np.cumsum(self.a_sizes[ids])
+        at = np.searchsorted(reached, ends)
+        if len(ids) and at[-1] == len(ids) - 1 and np.array_equal(reached[at], ends):
             flat = ids.tolist()
             return [flat[i:j] for i, j in zip([0, *(at[:-1] + 1)], at + 1)]
         return [x.ids for x in self.a.encode_batch(segments, add_special_tokens=False)]
@@ -109,60 +118,73 @@ class Aligner:
         a += [x.ids for x in self.a.encode_batch(opened, add_special_tokens=False)]
         segments = closed + opened
         b = self.b.encode([s[1:] for s in segments], num_threads=1)  # B adds the first space itself
-        numbers, keys, links, ends = [], [], [], []
-        for segment, x, y in zip(segments, a, b):
-            raw = segment.encode()
-            if b"".join([self.a_bytes[i] for i in x]) != raw or b"".join([self.b_bytes[i] for i in y]) != raw:
-                numbers.append((0, 0, 0, 0, 0))
-                self.groups.append("")
-            else:
-                groups = [(x, y)] if len(x) == 1 or len(y) == 1 else self.align(x, y)
-                found = self.count_links(groups)
-                keys += found
-                links += found.values()
-                numbers.append((len(x), len(y), len(groups), sum(len(p) * len(q) for p, q in groups), 1))
-                self.groups.append(";".join([f"{','.join(map(str, p))}|{','.join(map(str, q))}" for p, q in groups]))
-            ends.append(len(self.keys) + len(keys))
-        self.known.update(zip(segments, range(len(self.known), len(self.groups))))
-        self.characters += sum(map(len, segments))
-        self.numbers = np.concatenate([self.numbers, np.array(numbers, np.int64).reshape(-1, 5)])
-        self.keys, self.links = np.concatenate([self.keys, np.array(keys, np.int64)]), np.concatenate([self.links, np.array(links, np.int64)])
-        self.ends = np.concatenate([self.ends, np.array(ends, np.int64)])
-
-    def align(self, x: list[int], y: list[int]) -> list[tuple[list[int], list[int]]]:
-        """Cut the ids of one text where tokens of both sides end."""
-        ends_x = {end: i for i, end in enumerate(accumulate(len(self.a_bytes[i]) for i in x), 1)}
-        groups, i, j = [], 0, 0
-        for k, end in enumerate(accumulate(len(self.b_bytes[i]) for i in y), 1):
-            if end in ends_x:
-                groups.append((x[i : ends_x[end]], y[j:k]))
-                i, j = ends_x[end], k
-        return groups
-
-    def count_links(self, groups: list[tuple[list[int], list[int]]]) -> Counter:
-        """Links of every pair of ids.  Repeated ids are counted first, so a long run of one character costs little."""
-        found: Counter = Counter()
-        for p, q in groups:
-            if len(p) == len(q) == 1:
-                found[p[0] * self.n_b + q[0]] += 1
-            else:
-                other = Counter(q).items()
-                for a, m in Counter(p).items():
-                    for b, n in other:
-                        found[a * self.n_b + b] += m * n
-        return found
+        joined = lambda table, ids: b"".join([table[i] for i in ids])
+        raw = [s.encode() for s in segments]
+        agree = np.array([joined(self.a_bytes, x) == joined(self.b_bytes, y) == r for x, y, r in zip(a, b, raw)])
+        fine = np.flatnonzero(agree)
+        numbers, groups = np.zeros((len(segments), 5), np.int64), [""] * len(segments)
+        numbers[:, 4] = agree
+        n = np.zeros(len(segments), np.int64)
+        if len(fine):
+            numbers[fine, :4], texts, n[fine], keys, links = self.link([a[i] for i in fine], [b[i] for i in fine])
+            for i, text in zip(fine.tolist(), texts):
+                groups[i] = text
+            self.keys, self.links = np.concatenate([self.keys, keys]), np.concatenate([self.links, links])
+        self.known.update(zip(segments, range(len(self.known), len(self.known) + len(segments))))
+        self.groups += groups
+        self.met = np.concatenate([self.met, np.zeros(len(segments), np.int64)])
+        self.numbers = np.concatenate([self.numbers, numbers])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(n)])
+
+    def link(self, a: list[list[int]], b: list[list[int]]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Groups and links of segments: tokens, groups and links of each, its groups as text, its entries; and the
+        entries of all, pair and links.  A pair can have several entries."""
+        n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
+        x, y = np.array([i for ids in a for i in ids], np.int64), np.array([i for ids in b for i in ids], np.int64)
+        end_x, end_y = np.cumsum(self.a_sizes[x]), np.cumsum(self.b_sizes[y])
+        ends = np.intersect1d(end_x, end_y, assume_unique=True)  # every segment's end is among them
+        last_x, last_y = np.searchsorted(end_x, ends), np.searchsorted(end_y, ends)  # last token of each group
+        of_x, of_y = np.diff(last_x, prepend=-1), np.diff(last_y, prepend=-1)  # tokens of each group
+        group_ends = np.searchsorted(ends, end_x[np.cumsum(n_a) - 1])  # last group of each segment
+        n_groups = np.diff(group_ends, prepend=-1)
+
+        mark_x, mark_y = np.zeros(len(x), np.int64), np.zeros(len(y), np.int64)
+        mark_x[last_x], mark_y[last_y] = 1, 1
+        mark_y[np.cumsum(n_b) - 1] = 2
+        text = np.empty(len(x) + len(y), object)
+        text[np.arange(len(x)) + np.repeat(last_y + 1 - of_y, of_x)] = self.a_text[x + mark_x * len(self.a_sizes)]
+        text[np.arange(len(y)) + np.repeat(last_x + 1, of_y)] = self.b_text[y + mark_y * self.n_b]
+        texts = "".join(text.tolist()).split("\n")
+
+        # all pairs of a group, side by side; where repeated ids make that long, different ids are paired instead
+        pairs = of_x * of_y
+        entries = pairs.copy()
+        counted = {}
+        for g in np.flatnonzero(pairs > 64).tolist():
+            p, q = Counter(x[last_x[g] + 1 - of_x[g] : last_x[g] + 1].tolist()), Counter(y[last_y[g] + 1 - of_y[g] : last_y[g] + 1].tolist())
+            counted[g] = [(i * self.n_b + j, m * n) for i, m in p.items() for j, n in q.items()]
+            entries[g] = len(counted[g])
+        begin = np.cumsum(entries) - entries
+        within, group = np.arange(entries.sum()) - np.repeat(begin, entries), np.repeat(np.arange(len(ends)), entries)
+        keys = x[(last_x + 1 - of_x)[group] + within // of_y[group] % of_x[group]] * self.n_b + y[(last_y + 1 - of_y)[group] + within % of_y[group]]
+        links = np.ones(len(keys), np.int64)
+        for g, found in counted.items():
+            keys[begin[g] : begin[g] + len(found)], links[begin[g] : begin[g] + len(found)] = zip(*found)
+        first = group_ends + 1 - n_groups
+        return np.stack([n_a, n_b, n_groups, np.add.reduceat(pairs, first)], 1), texts, np.add.reduceat(entries, first), keys, links
 
     def segments(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all segments of the texts, and how many each text has."""
         split = [CUT.split(f" {t}") if t else [] for t in texts]
-        new = {s for segments in split for s in segments}.difference(self.known)
-        if self.known and self.characters + sum(map(len, new)) > REMEMBERED:
-            self.forget()
-            new = {s for segments in split for s in segments}
-        if new:
+        if len(self.known) > REMEMBERED:
+            self.tidy()
+        if new := {s for segments in split for s in segments}.difference(self.known):
             self.learn(list(new))
         sizes = np.fromiter(map(len, split), np.int64, len(split))
-        return np.fromiter((self.known[s] for segments in split for s in segments), np.int64, int(sizes.sum())), sizes
+        known = self.known
+        at = np.fromiter((known[s] for segments in split for s in segments), np.int64, int(sizes.sum()))
+        self.met += np.bincount(at, minlength=len(self.met)) > 0
+        return at, sizes
 
 
 @lru_cache(1)
@@ -194,19 +216,17 @@ def describe(known: Aligner, ids: list, texts: list[str | None]) -> tuple[list[t
 
 def sorted_runs(docs: np.ndarray, keys: np.ndarray, links: np.ndarray, n_b: int) -> Iterator[tuple]:
     """The records of each part by pair and document: part, pairs, documents per pair, documents, links."""
-    pairs, number = np.unique(keys, return_inverse=True)
-    width = int(docs.max()) + 1 if len(docs) else 1
-    record = number * width + docs
+    width, span = int(docs.max(initial=0)) + 1, int(keys.max(initial=0)) + 1
+    record = (keys // n_b % PARTS * span + keys) * width + docs
     order = np.argsort(record)
     record, links = record[order], links[order]
     first = np.flatnonzero(np.diff(record, prepend=-1))
     record, links = record[first], np.add.reduceat(links, first) if len(first) else links
-    number, doc = record // width, record % width
-    parts = pairs // n_b % PARTS
-    for part in range(PARTS):
-        chosen = parts == part
-        rows = chosen[number]
-        yield part, pairs[chosen], np.bincount(number[rows], minlength=len(pairs))[chosen], doc[rows].astype(np.int32), links[rows]
+    pair, doc = record // width, (record % width).astype(np.int32)
+    ends = np.searchsorted(pair, np.arange(PARTS + 1) * span)
+    for part, (i, j) in enumerate(zip(ends, ends[1:])):
+        pairs, holders = np.unique(pair[i:j] - part * span, return_counts=True)
+        yield part, pairs, holders, doc[i:j], links[i:j]
 
 
 def stage(documents: DataFrame, definition: str, model: bytes) -> DataFrame:
