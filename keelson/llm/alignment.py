@@ -28,6 +28,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import merge
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -178,11 +179,10 @@ class Aligner:
         split = [CUT.split(f" {t}") if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.tidy()
-        if new := {s for segments in split for s in segments}.difference(self.known):
+        if new := set(chain.from_iterable(split)).difference(self.known):
             self.learn(list(new))
         sizes = np.fromiter(map(len, split), np.int64, len(split))
-        known = self.known
-        at = np.fromiter((known[s] for segments in split for s in segments), np.int64, int(sizes.sum()))
+        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum()))
         self.met += np.bincount(at, minlength=len(self.met)) > 0
         return at, sizes
 

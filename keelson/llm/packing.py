@@ -34,7 +34,7 @@ from keelson.llm.token_files import word_tokenizer
 from keelson.workspace import fresh_dir
 
 #: Characters of text that are tokenized at a time.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 #: Bits of a piece's number within its length.
 NUMBER_BITS = 44
 

@@ -24,7 +24,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +37,11 @@ from keelson.llm.huffman import Codec, code_lengths
 #: Tokens after which a block is closed; its last document is never cut.
 BLOCK = 1 << 19
 #: Characters of text that are tokenized at a time.
-CHUNK = 1 << 21
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+CHUNK = 1 << 20
+#: Words whose ids a worker remembers before it forgets rare ones.
+REMEMBERED = 400_000
+#: New words that are tokenized together.
+TOGETHER = 500
 #: Stands between new words that are tokenized together.
 SEPARATOR = "\x00"
 #: A mark that closes a word of plain letters.
@@ -61,27 +63,39 @@ class WordTokenizer:
         # where case and closing marks don't change a word's ids, fewer different words are left
         self.ignores_case = ids("Ab") == ids("ab")
         self.parts_marks = all(ids(f"ab{mark}") == ids("ab") + ids(mark) for mark in ".,")
-        self.forget()
-
-    def forget(self) -> None:
         self.words: dict[bytes, int] = {}
-        self.flat, self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The ids of every word.  Words are sent together, which costs the library much less than one by one."""
-        if len(self.separator) == 1 and not any(SEPARATOR in w for w in words):
-            ids = self.tokenizer.encode(f" {SEPARATOR} ".join(words), add_special_tokens=False).ids
-            cuts = [-1, *(i for i, x in enumerate(ids) if x == self.separator[0]), len(ids)]
-            if len(cuts) == len(words) + 1:
-                return [ids[a + 1 : b] for a, b in pairwise(cuts)]
-        return [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        self.flat, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.met = np.zeros(0, np.int32)  # chunks that had the word
+
+    def forget_rare(self) -> None:
+        """Forget words that only one chunk had."""
+        kept = self.met > 1
+        self.words = {w: i for i, w in enumerate([w for w, keep in zip(self.words, kept.tolist()) if keep])}
+        self.flat, self.sizes = self.flat[np.repeat(kept, self.sizes)], self.sizes[kept]
+        self.starts, self.met = np.cumsum(self.sizes) - self.sizes, np.zeros(len(self.sizes), np.int32)
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has.  Words are sent together, which costs the library much less."""
+        groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        joined = self.tokenizer.encode_batch_fast([f" {SEPARATOR} ".join(g) for g in groups], add_special_tokens=False)
+        flat, sizes = [], []
+        for group, encoded in zip(groups, joined):
+            ids = np.array(encoded.ids, np.int32)
+            cuts = np.flatnonzero(ids == self.separator[0])
+            if len(self.separator) == 1 and len(cuts) == len(group) - 1 and not any(SEPARATOR in w for w in group):
+                flat.append(np.delete(ids, cuts))
+                sizes.append(np.diff(cuts, prepend=-1, append=len(ids)) - 1)
+            else:
+                alone = [x.ids for x in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+                flat.append(np.array([i for ids in alone for i in ids], np.int32))
+                sizes.append(np.array([len(ids) for ids in alone]))
+        return np.concatenate(flat), np.concatenate(sizes)
 
     def learn(self, words: list[bytes]) -> None:
-        found = [ids for i in range(0, len(words), 50) for ids in self.encode_words([w.decode() for w in words[i : i + 50]])]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        flat, sizes = self.encode_words([w.decode() for w in words])
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.flat = np.concatenate([self.flat, np.fromiter((i for ids in found for i in ids), np.int64, int(sizes.sum()))])
+        self.sizes, self.flat = np.concatenate([self.sizes, sizes]), np.concatenate([self.flat, flat])
+        self.met = np.concatenate([self.met, np.zeros(len(words), np.int32)])
         self.words.update(zip(words, range(len(self.words), len(self.starts))))
 
     def split(self, text: str) -> list[bytes]:
@@ -95,15 +109,13 @@ class WordTokenizer:
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids with ``end_id`` after each text, and the number of ids per text."""
         split = [self.split(t or "") for t in texts]
-        new = {w for words in split for w in words}.difference(self.words)
-        if len(self.words) + len(new) > REMEMBERED and self.words:
-            self.forget()
-            new = {w for words in split for w in words}
-        if new:
+        if len(self.words) > REMEMBERED:
+            self.forget_rare()
+        if new := set(chain.from_iterable(split)).difference(self.words):
             self.learn(list(new))
-        index = self.words
         n_words = np.fromiter(map(len, split), np.int64, len(split))
-        at = np.fromiter((index[w] for words in split for w in words), np.int64, int(n_words.sum()))
+        at = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), np.int64, int(n_words.sum()))
+        self.met += np.bincount(at, minlength=len(self.met)) > 0
         sizes = self.sizes[at]
         before = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.flat[np.repeat(self.starts[at] - before[:-1], sizes) + np.arange(before[-1])]
