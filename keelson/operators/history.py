@@ -246,6 +246,36 @@ def apply_changes(
     return kept.unionByName(redone.select(*cols))
 
 
+def compact_versions(
+    rows: DataFrame,
+    key: str = KEY,
+    start: str = START,
+    end: str = END,
+    active: str = ACTIVE,
+    order: str = ORDER,
+    attributes: Sequence[str] = ATTRIBUTES,
+    open_end: dt.date = OPEN_END,
+) -> DataFrame:
+    """Close valid versions, drop those without length and join runs that say the same.
+
+    Versions of one day have no length but for the last, so each day is reduced
+    to it while its rows are counted together; however many versions a key has,
+    the two windows see at most one row per calendar day.  A run keeps the start
+    and order of its first version and ends where the next run starts.
+    Compacting the result again changes nothing.
+    """
+    content = F.struct(*[F.col(a) for a in attributes])
+    days = rows.groupBy(key, start).agg(F.max(F.struct(F.col(order), *[F.col(a) for a in attributes])).alias("_v"))
+    versions = days.select(key, start, *[F.col("_v")[c].alias(c) for c in (order, *attributes)])
+    by_start = Window.partitionBy(key).orderBy(start)
+    same = F.lag(content).over(by_start).eqNullSafe(content)
+    runs = versions.withColumn("_same", same).where(~F.col("_same"))
+    following = F.lead(start).over(by_start)
+    return runs.select(
+        key, *attributes, start, F.coalesce(following, F.lit(open_end)).alias(end), following.isNull().alias(active), order
+    )
+
+
 def current_versions(
     rows: DataFrame,
     key: str = KEY,

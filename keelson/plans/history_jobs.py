@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.dates import strict_date
 from keelson.operators import history as h
+from keelson.operators.facts import join_versions
 from keelson.operators.columns import conform
 from keelson.sources.snapshots import SnapshotTable
 from keelson.sources.tables import read_table
@@ -102,6 +103,40 @@ def scd2_merge_affected_keys(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(path).join(h.affected_keys(changes), h.KEY, "left_semi").select(*MERGED_COLUMNS)
 
 
+def scd2_compact_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the merged dimension without zero-length versions and with equal neighbours joined.
+
+    The compacted history is a table of its own; the stored history stays as it is.
+    """
+    history, changes = _inputs(spark, data_dir)
+    rows = h.mergeable(history).unionByName(h.mergeable(changes))
+    table = SnapshotTable(spark, out_dir or fresh_dir(spark, "scd2_compact_history"), new=out_dir is None)
+    return spark.read.parquet(table.commit(h.compact_versions(rows))).select(*MERGED_COLUMNS)
+
+
+def scd2_fact_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shipped item with the order priority its customer had on the shipping day.
+
+    A customer's priority changes with each order.  Items are written to the
+    shared folder with their customer first, since the join reads them twice.
+    """
+    orders = read_table(spark, data_dir, "orders")
+    items = read_table(spark, data_dir, "lineitem").join(
+        orders.select(F.col("o_orderkey").alias("l_orderkey"), F.col("o_custkey").alias("custkey")), "l_orderkey", "left"
+    )
+    facts = items.select("l_orderkey", "l_linenumber", F.col("l_shipdate").cast("date").alias("ship_date"), "custkey")
+    path = fresh_dir(spark, "shipped-items")
+    facts.write.parquet(path)
+    versions = orders.select(
+        F.col("o_custkey").alias("custkey"), F.col("o_orderdate").cast("date").alias("version_start"),
+        F.col("o_orderkey").alias("version_order"), F.col("o_orderpriority").alias("priority"),
+    )
+    found = join_versions(
+        spark.read.schema(facts.schema).parquet(path), versions, "custkey", "ship_date", "version_start", "version_order", ["priority"]
+    )
+    return found.select("l_orderkey", "l_linenumber", "ship_date", "custkey", "priority", "version_start", "version_order")
+
+
 def scd2_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's active version after merging the changes."""
     history, changes = _inputs(spark, data_dir)

@@ -33,6 +33,9 @@ STAFF_CHANGES = (
 PEOPLE = "id BIGINT, name STRING, age BIGINT, dob STRING"
 # Wide-column store, one row per cell version.
 PERSON_CELLS = "row_key STRING, family STRING, qualifier STRING, value STRING, version BIGINT"
+# Orders and their items, the parts that jobs here read.
+ORDERS = "o_orderkey BIGINT, o_custkey BIGINT, o_orderdate TIMESTAMP, o_orderpriority STRING"
+LINEITEM = "l_orderkey BIGINT, l_linenumber INT, l_shipdate TIMESTAMP"
 
 SCHEMAS = {
     "topic_messages": TOPIC_MESSAGES,
@@ -41,6 +44,8 @@ SCHEMAS = {
     "staff_changes": STAFF_CHANGES,
     "people": PEOPLE,
     "person_cells": PERSON_CELLS,
+    "orders": ORDERS,
+    "lineitem": LINEITEM,
 }
 
 
