@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.messages import COUNTER_KEY
@@ -46,10 +46,26 @@ def write_increments(
     replaces the earlier write.  ``writer`` separates runs whose batch ids
     restart from 0, such as a stream started with a new checkpoint.
     """
-    summed = totals(increments, key, value)
+    write_summed(totals(increments, key, value), table, writer, batch_id)
+
+
+def write_summed(summed: DataFrame, table: str, writer: str, batch_id: int) -> None:
+    """Write increments that are summed already; columns besides the key and value are kept."""
     summed.write.mode("overwrite").parquet(batch_path(table, writer, batch_id))
 
 
+def hour_of(timestamp: str = "timestamp") -> Column:
+    """The start of the UTC hour of a timestamp."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(timestamp) / 3600) * 3600)
+
+
+def hourly_totals(increments: DataFrame, key: Sequence[str] = (), value: str = "cnt") -> DataFrame:
+    """Per key and hour of ``timestamp``: the sum of the increments and the number of messages."""
+    return increments.groupBy(*key, hour_of().alias("window_start")).agg(
+        F.sum(F.col(value).cast("bigint")).alias(value), F.count(F.lit(1)).alias("messages")
+    )
+
+
 def read_counters(
     spark: SparkSession,
     table: str,

@@ -48,7 +48,7 @@ def _decoded(messages: DataFrame, value: str) -> DataFrame:
     return with_parsed(messages, F.struct(decode_utf8(v).alias("_text"), is_valid_utf8(v).alias("_valid")))
 
 
-def _csv_fields(messages: DataFrame, value: str) -> DataFrame:
+def _csv_fields(messages: DataFrame, value: str, trim_cnt: bool = False) -> DataFrame:
     """Add the parsed CSV sales fields and the facts validation needs.
 
     fname, lname, url, product: NULL when empty or missing; cnt: an optional
@@ -57,7 +57,8 @@ def _csv_fields(messages: DataFrame, value: str) -> DataFrame:
     """
     split = with_parsed(_decoded(messages, value), F.struct(split_fields(F.col("_text")).alias("_fields")))
     fields = F.col("_fields")
-    cnt_text = F.nullif(F.get(fields, 4), F.lit(""))
+    last = F.get(fields, 4)
+    cnt_text = F.nullif(F.trim(last) if trim_cnt else last, F.lit(""))  # trim takes U+0020 only
     return split.select(
         *[F.col(c) for c in split.columns if c != "_fields"],
         *[F.nullif(F.get(fields, i), F.lit("")).alias(name) for i, name in enumerate(SALES_FIELDS)],
@@ -84,15 +85,16 @@ def parse_csv_sales(messages: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def classify_csv_sales(messages: DataFrame, value: str = "value") -> DataFrame:
+def classify_csv_sales(messages: DataFrame, value: str = "value", trim_cnt: bool = False) -> DataFrame:
     """Add the parsed sales fields, the payload text and ``reject_reason``.
 
     reject_reason is NULL for a valid message, else the first broken rule:
     null_payload, bad_encoding, wrong_field_count (an empty payload is one
     field), missing_field (an empty fname, lname, url or product) or bad_cnt.
-    ``payload`` is the text, NULL for the first two reasons.
+    ``payload`` is the text, NULL for the first two reasons.  ``trim_cnt`` lets
+    spaces around the count pass.
     """
-    out = _csv_fields(messages, value)
+    out = _csv_fields(messages, value, trim_cnt)
     missing = F.lit(False)
     for name in SALES_FIELDS:
         missing = missing | F.col(name).isNull()

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.operators import audits, sketches
-from keelson.operators.counters import totals
+from keelson.operators import audits, customers, sketches
+from keelson.operators.counters import hourly_totals, totals
 from keelson.operators.messages import (
     COUNTER_KEY,
     SALES_FIELDS,
@@ -186,10 +186,12 @@ def hourly_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Late messages count in their own hour however late they arrive.
     """
     sales = counted_sales(spark, data_dir, extra=("timestamp",))
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
-    return sales.groupBy(hour.alias("window_start"), "product").agg(
-        F.count(F.lit(1)).alias("messages"), F.sum(F.col("cnt").cast("bigint")).alias("cnt")
-    )
+    return hourly_totals(sales, ["product"]).select("window_start", "product", "messages", "cnt")
+
+
+def customer_totals_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per customer, with spellings of a name that differ in case, outer spaces or Unicode form as one."""
+    return customers.matched_totals(counted_sales(spark, data_dir))
 
 
 def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,18 +21,24 @@ CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 HBASE_FORMAT = "org.apache.hadoop.hbase.spark"
 
 
-def kafka_starting_offsets(topic: str, offsets: dict[int, int] | None) -> str:
-    """``startingOffsets`` for Kafka: ``earliest``, or JSON of per-partition offsets."""
-    if offsets is None:
-        return "earliest"
+Offsets = dict[int, int] | str | None
+
+
+def kafka_starting_offsets(topic: str, offsets: Offsets) -> str:
+    """``startingOffsets`` for Kafka: ``earliest`` (also for None), ``latest``, or JSON of per-partition offsets."""
+    if offsets is None or isinstance(offsets, str):
+        if offsets not in (None, "earliest", "latest"):
+            raise ValueError(f"a stream starts at 'earliest', 'latest' or given offsets, not {offsets!r}")
+        return offsets or "earliest"
     return json.dumps({topic: {str(p): int(o) for p, o in sorted(offsets.items())}})
 
 
-def kafka_source_options(servers: str, topic: str, offsets: dict[int, int] | None = None) -> dict[str, str]:
+def kafka_source_options(servers: str, topic: str, offsets: Offsets = None) -> dict[str, str]:
     """Options for ``spark.readStream.format("kafka")`` subscribing to one topic.
 
     ``offsets`` are the per-partition starting offsets (for example those a
-    job recorded at its first start); None starts from the earliest.
+    job recorded at its first start), or ``latest`` to skip what is there at the
+    first start; None starts from the earliest.
     """
     return {
         "kafka.bootstrap.servers": servers,
@@ -42,7 +48,7 @@ def kafka_source_options(servers: str, topic: str, offsets: dict[int, int] | Non
     }
 
 
-def read_kafka_stream(spark: SparkSession, servers: str, topic: str, offsets: dict[int, int] | None = None) -> DataFrame:
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str, offsets: Offsets = None) -> DataFrame:
     """The topic as a stream with Kafka's record schema (needs the Kafka connector)."""
     return spark.readStream.format(KAFKA_FORMAT).options(**kafka_source_options(servers, topic, offsets)).load()
 
@@ -59,9 +65,13 @@ def hbase_mapping(mapping: ColumnMapping) -> str:
     return ", ".join(entries)
 
 
-def hbase_options(table: str, mapping: ColumnMapping) -> dict[str, str]:
-    """Reader and writer options for an HBase table under a column mapping."""
-    return {"hbase.table": table, "hbase.columns.mapping": hbase_mapping(mapping)}
+def hbase_options(table: str, mapping: ColumnMapping, connection: dict[str, str] | None = None) -> dict[str, str]:
+    """Reader and writer options for an HBase table under a column mapping.
+
+    ``connection`` holds the store's own settings, such as its ZooKeeper quorum;
+    all of them are passed on.
+    """
+    return {**(connection or {}), "hbase.table": table, "hbase.columns.mapping": hbase_mapping(mapping)}
 
 
 def cassandra_counter_writer(keyspace: str, table: str, host: str, key=("fname", "lname", "url", "product")):
@@ -80,12 +90,12 @@ def cassandra_counter_writer(keyspace: str, table: str, host: str, key=("fname",
     return write
 
 
-def read_hbase(spark: SparkSession, table: str, mapping: ColumnMapping) -> DataFrame:
+def read_hbase(spark: SparkSession, table: str, mapping: ColumnMapping, connection: dict[str, str] | None = None) -> DataFrame:
     """Typed rows of a live HBase table under ``mapping`` (needs the HBase connector)."""
-    return spark.read.format(HBASE_FORMAT).options(**hbase_options(table, mapping)).load()
+    return spark.read.format(HBASE_FORMAT).options(**hbase_options(table, mapping, connection)).load()
 
 
-def write_hbase(rows: DataFrame, table: str, mapping: ColumnMapping) -> None:
+def write_hbase(rows: DataFrame, table: str, mapping: ColumnMapping, connection: dict[str, str] | None = None) -> None:
     """Write rows to a live HBase table under ``mapping``; a row key written again
     replaces its cells (needs the HBase connector)."""
-    rows.write.format(HBASE_FORMAT).options(**hbase_options(table, mapping)).save()
+    rows.write.format(HBASE_FORMAT).options(**hbase_options(table, mapping, connection)).save()

@@ -101,3 +101,48 @@ def at_or_after(offsets: dict[int, int], partition: Column | None = None, offset
     )
     start = F.try_element_at(lookup, partition)
     return F.coalesce(offset >= start, F.lit(False))
+
+
+# Starts that name no offset, as Kafka's startingOffsets writes them.
+LATEST, EARLIEST = -1, -2
+
+
+def start_plan(messages: DataFrame, progress_log: DataFrame, query_name: str) -> DataFrame:
+    """Where a stream must start in every partition of the archive or the log, and why.
+
+    ``origin`` is ``resumed`` after the partition's last committed batch,
+    ``planned`` at the start of its first batch if none was committed,
+    ``new_partition`` from the earliest offset if the log has only the topic, and
+    ``first_start`` at the latest one if it doesn't have the topic either.
+    Output: topic, partition, start_offset, origin.
+    """
+    log = progress_log.where(F.col("query_name") == query_name)
+    known = log.groupBy("topic", "partition").agg(
+        F.max(F.when(F.col("committed"), F.col("end_offset"))).alias("_resume"),
+        F.min(F.struct("batch_id", "start_offset"))["start_offset"].alias("_planned"),
+    )
+    topics = log.select("topic", F.lit(True).alias("_topic")).distinct()
+    found = messages.select("topic", "partition").distinct()
+    plan = found.join(known, ["topic", "partition"], "full_outer").join(topics, "topic", "left")
+    offset = F.coalesce("_resume", "_planned", F.when(F.col("_topic"), EARLIEST), F.lit(LATEST)).cast("bigint")
+    origin = (
+        F.when(F.col("_resume").isNotNull(), "resumed").when(F.col("_planned").isNotNull(), "planned")
+        .when(F.col("_topic"), "new_partition").otherwise("first_start")
+    )
+    return plan.select("topic", "partition", offset.alias("start_offset"), origin.alias("origin"))
+
+
+def resolved_starts(starts: DataFrame, archive: DataFrame) -> DataFrame:
+    """Starts as offsets: the earliest is 0, the latest the one after the last archived message."""
+    ends = archive.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_end"))
+    latest = starts.join(ends, ["topic", "partition"], "left")
+    offset = F.when(F.col("start_offset") == LATEST, F.coalesce("_end", F.lit(0))).when(F.col("start_offset") == EARLIEST, 0)
+    return latest.select("topic", "partition", offset.otherwise(F.col("start_offset")).alias("start_offset"))
+
+
+def from_starts(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """Messages at or after their partition's start; a partition without a start fails the job."""
+    given = broadcast_if_bounded(starts.select("topic", "partition", F.col("start_offset").alias("_start")))
+    unknown = F.raise_error(F.concat(F.lit("no start for partition "), F.col("partition").cast("string"), F.lit(" of "), F.col("topic")))
+    start = F.coalesce(F.col("_start"), unknown.cast("bigint"))
+    return messages.join(given, ["topic", "partition"], "left").where(F.col("offset") >= start).select(*messages.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.sources.tables import TOPIC_MESSAGES
-from keelson.sources.topics import MESSAGE_ID, read_archive_stream
+from keelson.sources.topics import MESSAGE_ID, from_starts, read_archive_stream, resolved_starts
 from keelson.streaming.counters import use_disk_state
 
 
@@ -17,9 +17,13 @@ def deliver_messages(
     checkpoint: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    starts: DataFrame | None = None,
 ) -> DataFrame:
     """Stream the archive into a Parquet sink, one row per message id.
 
+    ``starts`` says where each partition starts (see :func:`~keelson.sources.topics.start_plan`);
+    without it all messages are delivered.
+
     Nothing is parsed or filtered.  The file sink commits each micro-batch in
     its own log and the checkpoint records progress, so a restart delivers
     no message twice; archive copies are dropped by streaming deduplication.
@@ -27,6 +31,9 @@ def deliver_messages(
     """
     use_disk_state(spark)
     stream = read_archive_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    if starts is not None:
+        archive = spark.read.schema(TOPIC_MESSAGES).option("pathGlobFilter", "*").parquet(f"{source_dir.rstrip('/')}/{file_glob}")
+        stream = from_starts(stream, resolved_starts(starts, archive))
     q = (
         stream.dropDuplicates(list(MESSAGE_ID))
         .writeStream.format("parquet")

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+import pytest
 
 from keelson.operators.columns import conform, fill_nulls, flatten
 from keelson.plans.store_jobs import PERSON_MAPPING
@@ -32,14 +33,19 @@ def test_kafka_options():
     assert opts["subscribe"] == "sales"
     assert json.loads(opts["startingOffsets"]) == {"sales": {"0": 10, "1": 20}}
     assert connectors.kafka_source_options("b", "t")["startingOffsets"] == "earliest"
+    assert connectors.kafka_source_options("b", "t", "latest")["startingOffsets"] == "latest"
+    with pytest.raises(ValueError):
+        connectors.kafka_source_options("b", "t", "newest")
 
 
 def test_store_options():
     assert connectors.hbase_mapping(PERSON_MAPPING) == (
         "id STRING :id, name STRING personal_data:name, age INT personal_data:age, dob STRING personal_data:dob"
     )
-    assert connectors.hbase_options("person", PERSON_MAPPING)["hbase.table"] == "person"
-    assert connectors.cassandra_options("ks", "cust_data", "localhost:9042")["table"] == "cust_data"
+    settings = {"hbase.zookeeper.quorum": "zk1.example", "hbase.spark.use.hbasecontext": "false"}
+    options = connectors.hbase_options("staff", PERSON_MAPPING, settings)
+    assert options["hbase.table"] == "staff" and settings.items() <= options.items()
+    assert connectors.cassandra_options("shop", "totals", "db.example")["table"] == "totals"
 
 
 def test_mysql_connection_options():
@@ -47,7 +53,7 @@ def test_mysql_connection_options():
 
     # made-up credentials for the test
     conn = mysql_connection("db.example", "loader", "not-a-real-password", database="sales", useSSL="false")
-    assert conn.url.startswith("jdbc:mysql://db.example:3306/sales?enabledTLSProtocols=TLSv1.2&")
+    assert conn.url.startswith("jdbc:mysql://db.example:3306/sales?zeroDateTimeBehavior=convertToNull&")
     assert mysql_connection("127.0.0.1", "u", "p").url.startswith("jdbc:mysql://127.0.0.1:3306?")
     assert "zeroDateTimeBehavior=convertToNull" in conn.url and "useSSL=false" in conn.url
     assert conn.options()["driver"] == "com.mysql.cj.jdbc.Driver"
