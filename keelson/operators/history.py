@@ -109,9 +109,30 @@ def with_successor(rows: DataFrame, key: str = KEY, start: str = START, order: s
     in chunks of at most ``COPY_CHUNK`` so memory stays bounded however many
     copies one version has.
     """
-    content = [order] + [c for c in rows.columns if c not in (key, start, order)]
+    flat = counted_with_successor(rows, key, start, order)
+    # Each entry becomes _n rows, generated chunk by chunk so no array grows
+    # beyond COPY_CHUNK elements; the first row of a last entry is the last one.
+    chunk = F.lit(COPY_CHUNK).cast("bigint")
+    generated = flat.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / chunk)))
+    ).withColumn(
+        "_i", F.explode(F.sequence(F.lit(0).cast("bigint"), F.least(chunk, F.col("_n") - F.col("_chunk") * chunk) - 1))
+    )
+    first = (F.col("_chunk") == 0) & (F.col("_i") == 0)
+    return generated.select(*rows.columns, (F.col("_is_last") & first).alias("_last_of_day"), "_next_day")
+
+
+def counted_with_successor(
+    rows: DataFrame, key: str = KEY, start: str = START, order: str = ORDER, copies: str | None = None
+) -> DataFrame:
+    """Each different version once, with ``_n`` copies, ``_next_day`` and ``_is_last``.
+
+    ``_is_last`` says that one of its copies is the last version of its day.
+    ``copies`` names a column that counts copies in the input already.
+    """
+    content = [order] + [c for c in rows.columns if c not in (key, start, order, copies)]
     counted = rows.groupBy(key, start, F.struct(*[F.col(c) for c in content]).alias("_c")).agg(
-        F.count(F.lit(1)).alias("_n")
+        (F.sum(copies) if copies else F.count(F.lit(1))).alias("_n")
     )
     days = counted.groupBy(key, start).agg(F.max("_c").alias("_chosen"))
     days = days.withColumn("_next_day", F.lead(start).over(Window.partitionBy(key).orderBy(start)))
@@ -123,18 +144,7 @@ def with_successor(rows: DataFrame, key: str = KEY, start: str = START, order: s
     # stacked generators can lose struct fields.
     fields = {c: F.col("_c")[c].alias(c) for c in content}
     fields[key], fields[start] = F.col(key), F.col(start)
-    flat = entries.select(*[fields[c] for c in rows.columns], "_n", "_is_last", "_next_day")
-
-    # Each entry becomes _n rows, generated chunk by chunk so no array grows
-    # beyond COPY_CHUNK elements; the first row of a last entry is the last one.
-    chunk = F.lit(COPY_CHUNK).cast("bigint")
-    generated = flat.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / chunk)))
-    ).withColumn(
-        "_i", F.explode(F.sequence(F.lit(0).cast("bigint"), F.least(chunk, F.col("_n") - F.col("_chunk") * chunk) - 1))
-    )
-    first = (F.col("_chunk") == 0) & (F.col("_i") == 0)
-    return generated.select(*rows.columns, (F.col("_is_last") & first).alias("_last_of_day"), "_next_day")
+    return entries.select(*[fields[c] for c in rows.columns if c != copies], "_n", "_is_last", "_next_day")
 
 
 def successor_start(start: str = START) -> Column:
@@ -170,6 +180,25 @@ def close_versions(
     )
 
 
+COPIES = "copies"
+
+
+def close_counted(rows: DataFrame) -> DataFrame:
+    """Like :func:`close_versions`, with the copies of a row counted in ``copies`` instead of repeated.
+
+    Of a day's last version one copy lasts until the next day with a version;
+    all others, and all other versions of the day, have no length.
+    """
+    s = counted_with_successor(rows, copies=COPIES)
+    lasting = F.col("_is_last").cast("bigint")
+    parts = F.array(
+        F.struct(F.coalesce("_next_day", F.lit(OPEN_END)).alias(END), F.col("_next_day").isNull().alias(ACTIVE), lasting.alias(COPIES)),
+        F.struct(F.col(START).alias(END), F.lit(False).alias(ACTIVE), (F.col("_n") - lasting).alias(COPIES)),
+    )
+    closed = s.select(KEY, *ATTRIBUTES, START, ORDER, F.inline(parts)).where(F.col(COPIES) > 0)
+    return closed.select(KEY, *ATTRIBUTES, START, END, ACTIVE, ORDER, COPIES)
+
+
 def merge(
     history: DataFrame,
     changes: DataFrame,
@@ -198,54 +227,6 @@ def affected_keys(changes: DataFrame, key: str = KEY, start: str = START) -> Dat
     return changes.where(reject_reason(key, start).isNull()).select(key).distinct()
 
 
-def merge_affected(
-    history: DataFrame,
-    changes: DataFrame,
-    key: str = KEY,
-    start: str = START,
-    end: str = END,
-    active: str = ACTIVE,
-    order: str = ORDER,
-    attributes: Sequence[str] = ATTRIBUTES,
-    open_end: dt.date = OPEN_END,
-) -> DataFrame:
-    """Recomputed versions of the keys the changes touch, and only those.
-
-    The history is cut down to affected keys with a semi join before any
-    sorting, so the work grows with the changes, not with the history.
-    """
-    touched = affected_keys(changes, key, start)
-    return merge(
-        history.join(touched, key, "left_semi"), changes, key, start, end, active, order, attributes, open_end
-    )
-
-
-def apply_changes(
-    merged: DataFrame,
-    changes: DataFrame,
-    key: str = KEY,
-    start: str = START,
-    end: str = END,
-    active: str = ACTIVE,
-    order: str = ORDER,
-    attributes: Sequence[str] = ATTRIBUTES,
-    open_end: dt.date = OPEN_END,
-) -> DataFrame:
-    """The full merged history after ``changes``, given an earlier merge result.
-
-    Only keys with a valid change can differ, so their versions are merged
-    again and every other row is carried over as it is.  The semi and anti
-    joins are against the set of touched keys, which grows with the changes;
-    once it is measured small it is broadcast and the history is not
-    shuffled at all.  Equal to ``merge(merged, changes)``.
-    """
-    cols = [key, *attributes, start, end, active, order]
-    touched = affected_keys(changes, key, start)
-    kept = merged.join(touched, key, "left_anti").select(*cols)
-    redone = merge(merged.join(touched, key, "left_semi"), changes, key, start, end, active, order, attributes, open_end)
-    return kept.unionByName(redone.select(*cols))
-
-
 def compact_versions(
     rows: DataFrame,
     key: str = KEY,

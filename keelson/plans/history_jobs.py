@@ -11,11 +11,13 @@ from keelson.functions.dates import strict_date
 from keelson.operators import history as h
 from keelson.operators.facts import join_versions
 from keelson.operators.columns import conform
+from keelson.sources.ledger import HistoryLedger, repeated
 from keelson.sources.snapshots import SnapshotTable
 from keelson.sources.tables import read_table
 from keelson.workspace import fresh_dir
 
 AS_OF_DAY = dt.date(2026, 11, 1)
+ALL_BATCHES = -1  # batch id of a load that takes every change row at once
 MERGED_COLUMNS = (h.KEY, *h.ATTRIBUTES, h.START, h.END, h.ACTIVE, h.ORDER)
 
 
@@ -55,52 +57,57 @@ def scd2_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return spark.read.parquet(path).select(*MERGED_COLUMNS)
 
 
-def scd2_merge_by_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the change batches one at a time in batch order, as a daily loader would.
+def load_batches(spark: SparkSession, data_dir: str, root: str) -> HistoryLedger:
+    """Load the stored history and then every change batch, in order, into the ledger at ``root``.
 
-    Each step merges the valid rows of one batch into the history the previous
-    step wrote and commits a snapshot recording the batch id; a batch id
-    already recorded is skipped, so a rerun adds nothing.  Invalid rows are
-    written per batch (one folder per batch id).  The result equals merging
-    all batches at once.
+    Each load writes only the rows it changes.  Batches that the ledger has are
+    skipped, so a rerun adds nothing.  Invalid rows are written per batch.
     """
     history, changes = _inputs(spark, data_dir)
-    table = SnapshotTable(spark, out_dir or fresh_dir(spark, "scd2_merge_by_batch"), new=out_dir is None)
-    done = table.applied_batches()
-    batches = [b for b in sorted(r["batch_id"] for r in changes.select("batch_id").distinct().collect()) if b not in done]
-    pending = changes.where(F.col("batch_id").isin(batches))
+    ledger = HistoryLedger(spark, root)
+    done = {load["batch_id"] for load in ledger.loads()}
+    batches = sorted({r["batch_id"] for r in changes.select("batch_id").distinct().collect()} - done)
     # Replaces only the folders of the batches written now, so a rerun after a
     # failure rewrites those batches' rejects once.
     (
-        h.quarantine(pending).write.partitionBy("batch_id").mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").parquet(f"{table.root}/_rejects")
+        h.quarantine(changes.where(F.col("batch_id").isin(batches))).write.partitionBy("batch_id").mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").parquet(f"{ledger.root}/rejects")
     )
-    # Step 0 is the stored history itself, merged in full once; later steps
-    # start from a merged snapshot and recompute only the touched employees.
+    if None not in done:
+        ledger.load(history, None)
     for batch in batches:
-        part = changes.where(F.col("batch_id") == batch)
-        if table.current_path() is None:
-            table.commit(h.merge(history, part), batch_id=batch)
-        else:
-            table.commit(h.apply_changes(table.read(), part), batch_id=batch)
-    if table.current_path() is None:
-        return h.close_versions(h.mergeable(history)).select(*MERGED_COLUMNS)
-    return table.read().select(*MERGED_COLUMNS)
+        ledger.load(changes.where(F.col("batch_id") == batch), batch)
+    return ledger
+
+
+def scd2_merge_by_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the change batches one at a time in batch order, as a daily loader would.
+
+    The result equals merging all batches at once.
+    """
+    ledger = load_batches(spark, data_dir, out_dir or fresh_dir(spark, "scd2_merge_by_batch"))
+    return repeated(ledger.state(ledger.loads())).select(*MERGED_COLUMNS)
+
+
+def scd2_bitemporal_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What the dimension said after every load batch: each row with the batches that brought and removed it."""
+    return load_batches(spark, data_dir, out_dir or fresh_dir(spark, "scd2_bitemporal_history")).known_rows()
 
 
 def scd2_merge_affected_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recompute only the employees the changes touch.
+    """Recompute only the employees the changes touch, and return their rows.
 
-    The stored history becomes a snapshot table; the merge then reads only the
-    touched employees' versions (semi join) and the new snapshot keeps every
-    other employee's rows as they were.  Returns the recomputed rows.
+    The changes are one load into a ledger that holds the stored history; rows of
+    other employees are neither merged nor written.
     """
     history, changes = _inputs(spark, data_dir)
-    table = SnapshotTable(spark, out_dir or fresh_dir(spark, "scd2_merge_affected_keys"), new=out_dir is None)
-    if table.current_path() is None:
-        table.commit(h.close_versions(h.mergeable(history)))
-    path = table.commit(h.apply_changes(table.read(), changes))
-    return spark.read.parquet(path).join(h.affected_keys(changes), h.KEY, "left_semi").select(*MERGED_COLUMNS)
+    ledger = HistoryLedger(spark, out_dir or fresh_dir(spark, "scd2_merge_affected_keys"))
+    if not ledger.loads():
+        ledger.load(history, None)
+    ledger.load(changes, ALL_BATCHES)
+    touched = ledger.changes(ledger.loads()).join(h.affected_keys(changes), h.KEY, "left_semi")
+    rows = touched.groupBy(*MERGED_COLUMNS).agg(F.sum(h.COPIES).alias(h.COPIES)).where(F.col(h.COPIES) > 0)
+    return repeated(rows).select(*MERGED_COLUMNS)
 
 
 def scd2_compact_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

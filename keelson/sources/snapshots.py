@@ -2,11 +2,11 @@
 
 A job cannot overwrite the files it is reading, and a reader should never
 see a half-written table.  A snapshot table is a folder holding snapshot
-folders and a commit log (itself a small Parquet table).  A commit writes
-the next snapshot into a folder of its own, then appends one log row naming
-it; the current table is the snapshot of the last log row.  A crash before
-the log row leaves the previous snapshot current, and the retried commit
-writes to a new folder beside the abandoned one.
+folders and a commit log.  A commit writes the next snapshot into a folder of
+its own, then appends one log entry naming it; the current table is the
+snapshot of the last entry.  A crash before the entry leaves the previous
+snapshot current, and the retried commit writes to a new folder beside the
+abandoned one.
 """
 
 from __future__ import annotations
@@ -16,9 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.workspace import read_if_written
-
-LOG_SCHEMA = "seq BIGINT, batch_id BIGINT, path STRING, committed_at TIMESTAMP"
+from keelson.sources.commits import CommitLog
 
 
 class SnapshotTable:
@@ -29,28 +27,17 @@ class SnapshotTable:
         empty by the caller, so there is no log to read."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/_log"
-        self._state: tuple[int, str | None, set[int]] | None = (0, None, set()) if new else None
-
-    def log(self) -> DataFrame:
-        """All commits so far: seq, batch_id, path, committed_at."""
-        return read_if_written(self.spark, self.log_path, LOG_SCHEMA)
-
-    def _load(self) -> tuple[int, str | None, set[int]]:
-        """(next seq, current path, applied batch ids), read from the log once.
+        self.log = CommitLog(spark, f"{self.root}/_log", "batch_id BIGINT, path STRING, committed_at TIMESTAMP")
+        self._entries: list | None = [] if new else None
 
-        The log has one row per commit, so it is small; later commits by this
-        object keep the cached state up to date.
-        """
-        if self._state is None:
-            rows = self.log().collect()
-            last = max(rows, key=lambda r: r["seq"]) if rows else None
-            applied = {r["batch_id"] for r in rows if r["batch_id"] is not None}
-            self._state = ((last["seq"] + 1) if last else 0, last["path"] if last else None, applied)
-        return self._state
+    def entries(self) -> list:
+        """The commits that this object builds on: number, batch_id, path, committed_at."""
+        if self._entries is None:
+            self._entries = self.log.entries()
+        return self._entries
 
     def current_path(self) -> str | None:
-        return self._load()[1]
+        return self.entries()[-1]["path"] if self.entries() else None
 
     def read(self) -> DataFrame:
         path = self.current_path()
@@ -60,16 +47,18 @@ class SnapshotTable:
 
     def applied_batches(self) -> set[int]:
         """Batch ids recorded by earlier commits."""
-        return set(self._load()[2])
+        return {e["batch_id"] for e in self.entries() if e["batch_id"] is not None}
 
     def commit(self, rows: DataFrame, batch_id: int | None = None) -> str:
-        """Write ``rows`` as the next snapshot and make it current; returns its path."""
-        seq, _, applied = self._load()
-        path = f"{self.root}/snapshot={seq:08d}-{uuid.uuid4().hex[:8]}"
+        """Write ``rows`` as the next snapshot and make it current; returns its path.
+
+        Refused with :class:`~keelson.sources.commits.OutdatedState` if another
+        writer committed since this object read the log.
+        """
+        number = len(self.entries())
+        path = f"{self.root}/snapshot={number:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame(
-            [(seq, batch_id, path, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._state = (seq + 1, path, applied | ({batch_id} if batch_id is not None else set()))
+        entry = {"batch_id": batch_id, "path": path}
+        self.log.append(number, **entry, committed_at=dt.datetime.now(dt.timezone.utc).isoformat())
+        self._entries = [*self.entries(), entry]
         return path

@@ -2,9 +2,12 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from keelson.operators import history as h
 from keelson.plans import history_jobs as jobs
+from keelson.sources.commits import OutdatedState
+from keelson.sources.ledger import HistoryLedger, repeated
 from tests.oracle import assert_same, expected_sql
 
 D = dt.date
@@ -22,23 +25,21 @@ def _frames(spark, hist, changes):
 
 def test_golden_example(spark):
     hist = [
-        (1, "XXX", "Eng 1", "2000-01-01", "2005-06-30", 1),
-        (2, "YYY", "Eng 3", "2002-04-01", "2007-08-20", 2),
-        (1, "XXX", "Eng 2", "2005-06-30", "2099-12-31", 3),
-        (2, "YYY", "Eng 4", "2007-08-20", "2099-12-31", 4),
+        (31, "Ines", "Analyst", "2011-02-14", None, 1),
+        (64, "Karl", "Clerk", "2013-09-02", "2014-01-01", 2),
+        (31, "Ines", "Planner", "2016-05-30", "2099-12-31", 3),
     ]
-    changes = [(1, "XXX", "Eng 3", "2008-04-15", 5), (2, "YYY", "Manager 1", "2010-10-10", 6)]
+    changes = [(31, "Ines", "Head of planning", "2021-11-08", 4), (64, "Karl", "Buyer", "2018-03-19", 5)]
     out = h.merge(*_frames(spark, hist, changes)).drop("change_id")
     want = {
-        (1, "XXX", "Eng 1", D(2000, 1, 1), D(2005, 6, 30), False),
-        (1, "XXX", "Eng 2", D(2005, 6, 30), D(2008, 4, 15), False),
-        (1, "XXX", "Eng 3", D(2008, 4, 15), D(2099, 12, 31), True),
-        (2, "YYY", "Eng 3", D(2002, 4, 1), D(2007, 8, 20), False),
-        (2, "YYY", "Eng 4", D(2007, 8, 20), D(2010, 10, 10), False),
-        (2, "YYY", "Manager 1", D(2010, 10, 10), D(2099, 12, 31), True),
+        (31, "Ines", "Analyst", D(2011, 2, 14), D(2016, 5, 30), False),
+        (31, "Ines", "Planner", D(2016, 5, 30), D(2021, 11, 8), False),
+        (31, "Ines", "Head of planning", D(2021, 11, 8), D(2099, 12, 31), True),
+        (64, "Karl", "Clerk", D(2013, 9, 2), D(2018, 3, 19), False),
+        (64, "Karl", "Buyer", D(2018, 3, 19), D(2099, 12, 31), True),
     }
     rows = [tuple(r) for r in out.collect()]
-    assert len(rows) == 6 and set(rows) == want
+    assert len(rows) == 5 and set(rows) == want
 
 
 def test_odd_cases(spark):
@@ -119,22 +120,54 @@ def test_against_expected_sql(spark, request, name, which):
 def test_batch_loader_skips_applied_batches(spark, odd_dir, tmp_path):
     out = str(tmp_path / "history")
     first = Counter(map(tuple, jobs.scd2_merge_by_batch(spark, odd_dir, out_dir=out).collect()))
-    log_rows = spark.read.parquet(out + "/_log").count()
+    loads = HistoryLedger(spark, out).loads()
     again = Counter(map(tuple, jobs.scd2_merge_by_batch(spark, odd_dir, out_dir=out).collect()))
     assert again == first
-    assert spark.read.parquet(out + "/_log").count() == log_rows
-    applied = {r.batch_id for r in spark.read.parquet(out + "/_log").collect()}
-    assert applied == {r.batch_id for r in spark.read.parquet(odd_dir + "/staff_changes.parquet").select("batch_id").distinct().collect()}
-
-
-def test_apply_changes_equals_full_merge(spark, odd_dir):
-    hist, changes = jobs._inputs(spark, odd_dir)
-    first = changes.where("batch_id <= 6")
-    rest = changes.where("batch_id > 6")
-    base = h.merge(hist, first)
-    incremental = Counter(map(tuple, h.apply_changes(base, rest).collect()))
-    full = Counter(map(tuple, h.merge(hist, changes).collect()))
-    assert incremental == full
+    assert HistoryLedger(spark, out).loads() == loads
+    batches = {r.batch_id for r in spark.read.parquet(odd_dir + "/staff_changes.parquet").select("batch_id").distinct().collect()}
+    assert {load["batch_id"] for load in loads} == {None} | batches
+
+
+def test_every_past_state_can_be_read(spark, odd_dir, tmp_path):
+    known = jobs.scd2_bitemporal_history(spark, odd_dir, out_dir=str(tmp_path / "history"))
+    rows = [(tuple(r)[:7], r["known_from"], r["known_to"]) for r in known.collect()]
+    assert len({r[0] for r in rows}) == len(rows)
+    history, changes = jobs._inputs(spark, odd_dir)
+    for batch in (0, 1, 5, 12):
+        state = set(map(tuple, h.merge(history, changes.where(F.col("batch_id") <= batch)).collect()))
+        assert {row for row, since, until in rows if (since is None or since <= batch) and (until is None or until > batch)} == state
+
+
+def test_a_load_writes_only_what_it_changes(spark, tmp_path):
+    ledger = HistoryLedger(spark, str(tmp_path / "history"))
+    hist = [(k, "n", "t", "2020-01-01", None, k) for k in range(50)] + [(7, "n", "t", "2020-01-01", None, 7)] * 2
+    hdf, cdf = _frames(spark, hist, [(7, "n", "u", "2021-01-01", 100), (7, "n", "u", "2021-01-01", 100), (None, "n", "u", "2021-01-01", 101)])
+    assert ledger.load(hdf, None) and ledger.load(cdf, 1) and not ledger.load(cdf, 1)
+    last = {(r["eff_end_date"], r["copies"]) for r in ledger.changes(ledger.loads()[1:]).collect()}
+    assert last == {(h.OPEN_END, -1), (D(2021, 1, 1), 1), (h.OPEN_END, 1)}
+    merged = Counter(map(tuple, h.merge(hdf, cdf).collect()))
+    assert Counter(map(tuple, repeated(ledger.state(ledger.loads())).collect())) == merged
+
+
+def test_loads_prepared_on_an_outdated_state_are_refused(spark, tmp_path):
+    from keelson.sources.snapshots import SnapshotTable
+
+    ledger = HistoryLedger(spark, str(tmp_path / "history"))
+    hdf, cdf = _frames(spark, [(1, "n", "t", "2020-01-01", None, 1)], [(1, "n", "u", "2021-01-01", 2)])
+    ledger.load(hdf, None)
+    seen = ledger.loads()
+    late = ledger.differences(cdf, seen)
+    ledger.load(cdf, 1)
+    with pytest.raises(OutdatedState):
+        ledger.commit(late, 2, seen)
+    assert [load["batch_id"] for load in ledger.loads()] == [None, 1]
+
+    first, second = (SnapshotTable(spark, str(tmp_path / "table")) for _ in range(2))
+    assert first.applied_batches() == second.applied_batches() == set()
+    first.commit(cdf, 1)
+    with pytest.raises(OutdatedState):
+        second.commit(hdf, 2)
+    assert SnapshotTable(spark, str(tmp_path / "table")).applied_batches() == {1}
 
 
 def test_snapshot_commit_survives_an_abandoned_write(spark, tmp_path):
