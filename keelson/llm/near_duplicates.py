@@ -18,7 +18,9 @@ Large buckets that hold several groups even then, as when many documents share
 a long passage, get an exact search.  Near-duplicates differ in little of their
 weight, so they share one of their rarest shingles (see ``rarest``), and all
 pairs that do are compared.  Pairs with too different signatures are dropped;
-all others are verified on whole texts.
+all others are verified on whole texts.  Where a bucket holds several groups, most
+pairs come close to the similarity without reaching it, so its documents get
+signatures of many more places, which tell them apart without their texts.
 
 Defined results for odd rows: null and blank texts are never duplicates; a text
 of fewer than five words is one shingle; rows that share an id are one document.
@@ -35,6 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.components import connected_components
+from keelson.sources.topics import broadcast_if_bounded
 from keelson.workspace import fresh_dir
 
 SHINGLE = 5
@@ -44,9 +47,13 @@ PLACES = BANDS * ROWS
 CHUNK = 400_000
 #: About so many documents are compared each with each.
 SMALL = 16
-#: Signatures of a pair may agree in so much less than its texts have to.  At
-#: similarity 0.8 this misses about 2 pairs in 100,000.
-SLACK = 0.16
+#: Places of the longer signatures in buckets with several groups.
+MANY_PLACES = 2000
+#: Signatures of a pair may agree in less than its texts have to, by so many
+#: standard deviations.  At similarity 0.8 this misses about 1 pair in 100,000.
+DEVIATIONS = 4.4
+#: Documents that are looked up without a shuffle of all texts, if they are no more.
+LOOKED_UP = 2_000_000
 #: Shingles are counted in so many cells, as a power of two.
 CELL_BITS = 22
 
@@ -82,21 +89,21 @@ def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return owner[starts], rolled[starts], np.diff(np.append(starts, len(owner)))
 
 
-def signatures(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+def signatures(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int, places: int = PLACES) -> np.ndarray:
     """The ProbMinHash signatures of ``n`` documents: the shingle that arrives first in each place."""
-    earliest = np.full(n * PLACES, np.inf)
-    winner = np.zeros(n * PLACES, np.uint64)
+    earliest = np.full(n * places, np.inf)
+    winner = np.zeros(n * places, np.uint64)
     time, rate, state = np.zeros(len(owner)), weight.astype(float), shingle
     while len(owner):
         state = mix(state)
         time = time - np.log(((state >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / rate
-        place = owner * PLACES + (mix(state ^ np.uint64(0xA5A5A5A5)) % np.uint64(PLACES)).astype(np.int64)
+        place = owner * places + (mix(state ^ np.uint64(0xA5A5A5A5)) % np.uint64(places)).astype(np.int64)
         np.minimum.at(earliest, place, time)
         first = earliest[place] == time
         winner[place[first]] = shingle[first]
-        active = time < earliest.reshape(n, PLACES).max(axis=1)[owner]
+        active = time < earliest.reshape(n, places).max(axis=1)[owner]
         owner, shingle, time, rate, state = owner[active], shingle[active], time[active], rate[active], state[active]
-    return winner.reshape(n, PLACES)
+    return winner.reshape(n, places)
 
 
 def _sketch(texts: pd.Series) -> pd.DataFrame:
@@ -156,8 +163,11 @@ def _similarities(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def verified(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose texts are at least that similar; ``documents`` has columns doc and text."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    """The pairs (a, b) whose texts are at least that similar; ``documents`` has columns doc and text.
+
+    ``pairs`` is read several times.
+    """
+    needed = broadcast_if_bounded(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), LOOKED_UP)
     texts = documents.join(needed, "doc", "left_semi").groupBy("doc").agg(F.first("text").alias("text"))
     both = pairs.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("x")), "a")
     both = both.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("y")), "b")
@@ -166,15 +176,23 @@ def verified(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
 
 def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     """The share of places in which two signatures agree."""
-    x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, PLACES) for s in (a, b))
-    return pd.Series((x == y).mean(axis=1))
+    shares = []
+    for at in range(0, len(a), 1000):
+        x, y = (np.frombuffer(b"".join(s[at : at + 1000]), np.uint8).reshape(len(s[at : at + 1000]), -1) for s in (a, b))
+        shares.append((x == y).mean(axis=1))
+    return pd.Series(np.concatenate(shares) if shares else [], dtype=float)
 
 
-def likely(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+def likely(pairs: DataFrame, sketches: DataFrame, least: float, places: int = PLACES) -> DataFrame:
     """The pairs whose signatures allow that similarity, which spares dissimilar texts the exact comparison."""
     both = pairs.join(sketches.select(F.col("doc").alias("a"), F.col("places").alias("x")), "a")
     both = both.join(sketches.select(F.col("doc").alias("b"), F.col("places").alias("y")), "b")
-    return both.where(F.pandas_udf(_agreement, "double")("x", "y") >= least - SLACK).select("a", "b")
+    slack = DEVIATIONS * (least * (1 - least) / places) ** 0.5
+    return both.where(F.pandas_udf(_agreement, "double")("x", "y") >= least - slack).select("a", "b")
+
+
+def _long_signatures(texts: pd.Series) -> pd.Series:
+    return pd.Series([signatures(*shingles([text]), 1, MANY_PLACES).astype(np.uint8).tobytes() for text in texts], dtype=object)
 
 
 def sketch(text: Column) -> Column:
@@ -262,9 +280,9 @@ def groups(documents: DataFrame, doc: str = "doc_id", text: str = "text", least:
         centre = F.min_by("doc", F.xxhash64("doc")).alias("b")
         return members.groupBy("bucket").agg(centre, F.min("root").alias("lo"), F.max("root").alias("hi"), F.count(F.lit(1)).alias("n")).where("lo != hi")
 
-    def compare(pairs: DataFrame, name: str) -> None:
+    def compare(pairs: DataFrame, name: str, signed: DataFrame = equal, places: int = PLACES) -> None:
         nonlocal links, roots
-        found = saved(verified(saved(likely(pairs, equal, least), f"pairs-{name}"), documents, least), f"links-{name}")
+        found = saved(verified(saved(likely(pairs, signed, least, places), f"pairs-{name}"), documents, least), f"links-{name}")
         if not found.isEmpty():
             links = found if links is None else links.unionAll(found)
             roots = connected_components(links)
@@ -277,14 +295,16 @@ def groups(documents: DataFrame, doc: str = "doc_id", text: str = "text", least:
     left = mixed(members).where("n > 2")  # two have been compared with each other
     dealt = members.join(left.select("bucket", F.ceil(F.col("n") / SMALL).alias("parts")), "bucket")
     dealt = saved(dealt.withColumn("part", F.pmod(F.xxhash64("doc"), "parts")), "dealt")
+    texts = documents.join(broadcast_if_bounded(dealt.select("doc").distinct(), LOOKED_UP), "doc").dropDuplicates(["doc"])
+    signed = saved(texts.select("doc", F.pandas_udf(_long_signatures, "binary")("text").alias("places")), "signatures")
     others = dealt.select("bucket", "part", F.col("doc").alias("b"), F.col("root").alias("b_root"))
     pairs = dealt.join(others, ["bucket", "part"]).where("root != b_root AND doc < b")
-    compare(pairs.select(F.col("doc").alias("a"), "b").distinct(), "parts")
+    compare(pairs.select(F.col("doc").alias("a"), "b").distinct(), "parts", signed, MANY_PLACES)
 
     members = rooted(dealt.where("parts > 1").select("doc", "bucket"))
     crowded = saved(members.join(mixed(members).select("bucket"), "bucket").select("doc", "root").distinct(), "crowded")
     if not crowded.isEmpty():
-        compare(crowded_pairs(crowded, documents, least, saved), "crowded")
+        compare(crowded_pairs(crowded, documents, least, saved), "crowded", signed, MANY_PLACES)
 
     joined = equal.select("profile", F.col("doc").alias("first"))
     if roots is not None:
