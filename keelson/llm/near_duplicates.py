@@ -45,8 +45,10 @@ BANDS, ROWS = 25, 5
 PLACES = BANDS * ROWS
 #: Words whose shingles are worked on at a time.
 CHUNK = 400_000
-#: About so many documents are compared each with each.
+#: So many documents of a bucket are compared each with each.
 SMALL = 16
+#: Size of the random parts of larger buckets.
+PART = 4
 #: Places of the longer signatures in buckets with several groups.
 MANY_PLACES = 2000
 #: Signatures of a pair may agree in less than its texts have to, by so many
@@ -293,7 +295,7 @@ def groups(documents: DataFrame, doc: str = "doc_id", text: str = "text", least:
 
     members = rooted(buckets)
     left = mixed(members).where("n > 2")  # two have been compared with each other
-    dealt = members.join(left.select("bucket", F.ceil(F.col("n") / SMALL).alias("parts")), "bucket")
+    dealt = members.join(left.select("bucket", F.when(F.col("n") > SMALL, F.ceil(F.col("n") / PART)).otherwise(1).alias("parts")), "bucket")
     dealt = saved(dealt.withColumn("part", F.pmod(F.xxhash64("doc"), "parts")), "dealt")
     texts = documents.join(broadcast_if_bounded(dealt.select("doc").distinct(), LOOKED_UP), "doc").dropDuplicates(["doc"])
     signed = saved(texts.select("doc", F.pandas_udf(_long_signatures, "binary")("text").alias("places")), "signatures")
