@@ -44,7 +44,7 @@ SHINGLE = 5
 BANDS, ROWS = 25, 5
 PLACES = BANDS * ROWS
 #: Words whose shingles are worked on at a time.
-CHUNK = 400_000
+CHUNK = 100_000
 #: So many documents of a bucket are compared each with each.
 SMALL = 16
 #: Size of the random parts of larger buckets.
