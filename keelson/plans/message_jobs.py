@@ -51,7 +51,7 @@ def valid_sales(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     message id, so it also spreads the parsing evenly over the shuffle
     partitions, and no copy is parsed twice.
     """
-    raw = distinct_messages(messages.select("partition", "offset", "value", *extra))
+    raw = distinct_messages(messages.select("partition", "offset", *dict.fromkeys(("value", *extra))))
     parsed = classify_csv_sales(raw)
     return parsed.where(F.col("reject_reason").isNull()).select("partition", "offset", *SALES_FIELDS, "cnt", *extra)
 

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.counters import hourly_totals, totals
+from keelson.operators.messages import COUNTER_KEY
 from keelson.plans.message_jobs import counted_sales
 from keelson.sources.tables import read_table
 from keelson.sources.topics import start_plan, starting_offsets
 from keelson.streaming import counters as cs
+from keelson.streaming.corrections import corrections, take_back_retries
 from keelson.streaming.replay import replay_rejects
 from keelson.streaming.source import batch_ledger, deliver_messages
+from keelson.streaming.visits import read_visits, run_visit_stream
 from keelson.workspace import fresh_dir
 
 ARCHIVE_GLOB = "topic_messages.parquet"
@@ -122,6 +125,23 @@ def stream_rejects_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.counter_table(spark, f"{work}/counters")
 
 
+def counter_retry_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counter table after what producer retries added was taken back, with the retries per counter."""
+    table = f"{_run_csv_counters(spark, data_dir, 'counter_retry_corrections')}/counters"
+    take_back_retries(counted_sales(spark, data_dir, extra=("key", "value", "timestamp")), table)
+    taken = corrections(spark, table).groupBy(*COUNTER_KEY).agg(F.count(F.lit(1)).alias("retries"))
+    corrected = cs.counter_table(spark, table).join(taken, list(COUNTER_KEY), "left")
+    return corrected.select(*COUNTER_KEY, F.coalesce("retries", F.lit(0)).alias("retries"), "cnt")
+
+
+def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's visits: runs of sales messages with no pause of more than 30 minutes."""
+    work = fresh_dir(spark, "stream_customer_visits")
+    starting = starting_offsets(read_table(spark, data_dir, "offset_log"), COUNTER_QUERY, "sales")
+    run_visit_stream(spark, data_dir, f"{work}/slots", f"{work}/checkpoint", starting=starting, file_glob=ARCHIVE_GLOB)
+    return read_visits(spark, f"{work}/slots")
+
+
 def counter_drift_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of producer time, what the counter stream wrote against a batch recount.
 

@@ -21,7 +21,7 @@ unless the session names another provider.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -88,13 +88,14 @@ def classified_messages(
     payload_format: str,
     starting: dict[int, int] | None,
     deduplicate: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Records of ``topic`` at or after ``starting`` (all if None), one per
-    (partition, offset), with parsed fields and ``reject_reason``."""
+    (partition, offset), with parsed fields, ``reject_reason`` and the record's columns ``keep``."""
     m = messages.where(F.col("topic") == topic)
     if starting is not None:
         m = m.where(at_or_after(starting))
-    m = m.select("topic", "partition", "offset", "timestamp", "value")
+    m = m.select("topic", "partition", "offset", "timestamp", "value", *keep)
     if deduplicate:
         m = m.dropDuplicates(["partition", "offset"])
     return PARSERS[payload_format](m)
