@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -24,7 +25,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.DOTALL
+    # a quote opens a value only behind an equals sign
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+\"[^\"]*\"|=\s*+'[^']*'|=)*+)>"
+    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.DOTALL
 )
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
@@ -51,8 +54,15 @@ BESIDE = set(
     " recommended related replies reply respond search share sharing sidebar skyscraper social sponsor sponsored subscribe toolbar widget widgets"
     " contentinfo alert signup login".split()
 )
-#: Words that show that such a class describes the layout around the article.
-AROUND = {"main", "article", "has", "with", "without", "no", "wrapper", "container", "layout"}
+#: Words behind these that say what is listed, as in "related posts".
+LISTED = set("articles content items links news posts products reading stories topics".split())
+#: Words for the shape or place of a part, which say nothing about what it holds.
+SHAPES = set(
+    "area bar block bottom box button buttons col column container group icons inner item left links list main module outer panel"
+    " primary right row secondary section slot top unit wrap wrapper".split()
+)
+#: Words that show that a name describes the layout around the article.
+AROUND = {"has", "with", "without", "no", "layout"}
 
 
 @dataclass
@@ -66,27 +76,41 @@ class Element:
     children: list[int] = field(default_factory=list)
 
 
+def _names_part_beside(name: str) -> bool:
+    """Whether a class, id or role says that its element is not the article: by its last word, shapes aside.
+
+    So "main-menu" and "ad-container" do, "share-prices" and "has-sidebar" don't.
+    """
+    words = [w for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()) if w]
+    if AROUND & set(words) or words[:2] == ["content", "sidebar"]:
+        return False
+    if len(words) > 1 and words[-1] in LISTED and words[-2] in BESIDE:
+        return True
+    while len(words) > 1 and words[-1] in SHAPES:
+        words.pop()
+    return bool(words) and words[-1] in BESIDE
+
+
 def _beside(tag: str, attributes: str) -> bool:
     if tag in LEFT_OUT:
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        found = [a or b or c for kind, a, b, c in NAMES.findall(attributes) if kind.lower() != "role"] if tag == "article" else []
-        return bool({"comment", "comments", "reply"} & set(re.split(r"[^a-z]+", " ".join(found).lower())))
+    if not attributes or tag in ("html", "body", "main"):
+        return False
+    found = [(kind.lower(), name) for kind, a, b, c in NAMES.findall(attributes) for name in (a or b or c).split()]
+    if tag == "article":
+        return any({"comment", "comments", "reply"} & set(re.split(r"[^a-z]+", name.lower())) for kind, name in found if kind != "role")
     if HIDDEN.search(attributes):
         return True
-    for _, a, b, c in NAMES.findall(attributes):
-        names = re.sub(r"([a-z])([A-Z])", r"\1 \2", a or b or c)
-        words = set(re.split(r"[^a-z]+", names.lower()))
-        if words & BESIDE and not words & AROUND:
-            return True
-    return False
+    # a heading's id is made from its text
+    return any(_names_part_beside(name) for kind, name in found if kind != "id" or tag not in HEADINGS)
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """The elements of a page, and its blocks of text as (element, text) in page order."""
     elements, stack, blocks = [Element("", -1, False)], [0], []
+    open_tags: Counter[str] = Counter()
     parts: list[str] = []
-    links, link_chars = 0, 0
+    link_chars = 0
 
     def end_block() -> None:
         nonlocal link_chars
@@ -100,11 +124,12 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         link_chars = 0
 
     def close(at: int) -> None:
-        nonlocal links
-        links -= sum(elements[i].tag == "a" for i in stack[at:])
+        open_tags.subtract(elements[i].tag for i in stack[at:])
         del stack[at:]
 
     def close_open(tags: set[str], scope: set[str]) -> None:
+        if not any(open_tags[tag] for tag in tags):
+            return
         for at in range(len(stack) - 1, 0, -1):
             tag = elements[stack[at]].tag
             if tag in tags:
@@ -116,7 +141,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         nonlocal link_chars
         if text and not elements[stack[-1]].left_out:
             parts.append(text)
-            link_chars += len(text.strip()) * (links > 0)
+            link_chars += len(text.strip()) * (open_tags["a"] > 0)
 
     at = 0
     while found := TAG.search(page, at):
@@ -131,8 +156,8 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         if tag in BLOCKS:
             end_block()
         if ending:
-            if any(elements[i].tag == tag for i in stack):
-                close(max(k for k, i in enumerate(stack) if elements[i].tag == tag))
+            if open_tags[tag]:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if elements[stack[k]].tag == tag))
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at)
@@ -151,7 +176,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         elements.append(Element(tag, stack[-1], elements[stack[-1]].left_out or _beside(tag, attributes)))
         elements[stack[-1]].children.append(len(elements) - 1)
         stack.append(len(elements) - 1)
-        links += tag == "a"
+        open_tags[tag] += 1
     add(re.sub(r"<[a-zA-Z/!?][^>]*\Z", "", page[at:]))  # a tag that the page's end cuts off
     end_block()
     return elements, blocks
@@ -167,7 +192,7 @@ def main_text(page: str | None) -> str:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - own.link_chars / own.chars)
         at = own.parent if own.tag in HEADINGS | {"p", "li", "td", "pre", "blockquote", "dd", "dt"} and own.parent >= 0 else holder
         level = 1.0
-        while at >= 0:
+        while at >= 0 and level > 1e-12:
             elements[at].points += points * level
             at, level = elements[at].parent, level / 2
     for own in reversed(elements[1:]):  # parents stand before their children
@@ -180,7 +205,7 @@ def main_text(page: str | None) -> str:
     if elements[best].parent >= 0 and elements[best].tag not in ("article", "main", "body"):
         for i in elements[elements[best].parent].children:
             plain = elements[i].tag in HEADINGS | {"p", "blockquote", "pre", "figure", "table", "ul", "ol"} and density[i] < 0.3
-            if plain or elements[i].tag in ("div", "section") and scores[i] >= max(2.0, 0.2 * scores[best]) and density[i] < 0.3:
+            if plain or elements[i].tag in ("div", "section") and density[i] < 0.3:
                 kept.add(i)
     inside = [False] * len(elements)
     for i, e in enumerate(elements):
