@@ -3,8 +3,8 @@
 Fixed cutoffs misjudge sources that write differently: a forum has shorter
 lines than an encyclopaedia, a German word is longer than an English one.
 Here every (language, source) group gets its own cutoffs from quantile
-sketches.  Sketches merge, so a small group borrows those of its language
-and then of the whole corpus instead of trusting a handful of documents.
+sketches.  Sketches merge, so every group's cutoffs are drawn towards those of its
+language, and these towards the whole corpus's: the fewer documents, the more.
 
 Steps: measure every text, sketch each ratio per group, turn quartiles into
 fences, join the fences to the documents and judge them.
@@ -38,8 +38,8 @@ RATIOS = {
 
 #: Distance of a fence from the upper quartile, in interquartile ranges.
 SPREAD = 4.0
-#: Groups with fewer documents use the sketches of their language, then of all.
-MIN_GROUP = 200
+#: A group with this many documents counts as much as its language does for it, and a language as much as the whole corpus.
+OWN_WEIGHT = 200
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -99,15 +99,18 @@ def fences(measured: DataFrame) -> DataFrame:
             out.append((high + F.greatest(F.lit(least), SPREAD * (high - low))).alias(name))
         return sketches.where(F.col("n") > 0).select(*keys, "n", F.struct(*out).alias("limits"))
 
+    def blended(wider: Column) -> Column:
+        """A group's own limits and the wider ones, weighted by documents."""
+        weight = F.col("n") / (F.col("n") + OWN_WEIGHT)
+        return F.struct(*[(weight * F.col(f"limits.{r}") + (1 - weight) * wider[r]).alias(r) for r in RATIOS])
+
     overall = limits(everything).first()  # one row
     if overall is None:
         return limits(cells, "lang", "source").drop("n")
-    own, big = limits(cells, "lang", "source"), F.col("n") >= MIN_GROUP
-    wider = F.struct(*[F.lit(x).alias(name) for name, x in overall["limits"].asDict().items()])
-    by_lang = limits(languages, "lang").select(F.col("lang").alias("l"), F.when(big, F.col("limits")).otherwise(wider).alias("wider"))
-    return own.join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).select(
-        "lang", "source", F.when(big, F.col("limits")).otherwise(F.col("wider")).alias("limits")
-    )
+    everywhere = F.struct(*[F.lit(x).alias(name) for name, x in overall["limits"].asDict().items()])
+    by_lang = limits(languages, "lang").select(F.col("lang").alias("l"), blended(everywhere).alias("wider"))
+    own = limits(cells, "lang", "source").join(by_lang, F.col("lang").eqNullSafe(F.col("l")))
+    return own.select("lang", "source", blended(F.col("wider")).alias("limits"))
 
 
 def base_failed(m: str = "m") -> Column:
