@@ -12,8 +12,9 @@ The sort is spread over range partitions, also for one passage that occurs
 everywhere.  Each window meets only its neighbours, never a whole group.
 
 Words stand between white space and are compared exactly.  Defined results for
-odd rows: null and short texts have no repeats; document ids are whole numbers,
-and rows with equal or null ids are left out except for one per id.
+odd rows: null and short texts have no repeats, and an empty table has none;
+document ids are whole numbers, rows with a null id are left out, and of rows with
+equal ids that with the greatest text counts.
 """
 
 from __future__ import annotations
@@ -166,11 +167,24 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc", "start", "end", "other", "other_start"])
 
 
+def _one_per_id(texts: DataFrame) -> DataFrame:
+    """``texts`` with one row per ``doc``: of rows that share one, that with the greatest text.  Only those rows are moved."""
+    repeated = texts.groupBy("doc").count().where("count > 1").select("doc")
+    path = fresh_dir(texts.sparkSession, "repeated-ids")
+    repeated.write.parquet(path)
+    repeated = texts.sparkSession.read.schema("doc long").parquet(path)
+    if repeated.isEmpty():
+        return texts
+    chosen = texts.join(repeated, "doc", "left_semi").groupBy("doc").agg(F.max("text").alias("text"))
+    chosen.write.parquet(f"{path}-texts")
+    return texts.join(repeated, "doc", "left_anti").unionAll(texts.sparkSession.read.schema(texts.schema).parquet(f"{path}-texts"))
+
+
 def repeated_passages(documents: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of at least 50 words that occur elsewhere: ``doc``, its words ``start`` to ``end`` (from 0, end
     excluded), and the neighbour in the sorted order that holds the same, ``other``, from its word ``other_start``."""
     spark = documents.sparkSession
-    texts = documents.where(F.col(doc).isNotNull()).select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text"))
+    texts = _one_per_id(documents.where(F.col(doc).isNotNull()).select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text")))
     path = fresh_dir(spark, "repeats")
     texts.mapInArrow(_rows, "words long, doc long, at long").write.parquet(f"{path}-positions")
     positions, place = spark.read.parquet(f"{path}-positions"), F.struct("doc", "at")
