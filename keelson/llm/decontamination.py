@@ -26,6 +26,8 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Pieces in one broadcast: with windows of ten words, well below 200 MB.
 BLOCK = 500_000
+#: Words of a document that are probed together.  Each probe carries them, so a long text is cut into parts.
+PART = 1000
 
 
 def words(text: Column) -> Column:
@@ -62,14 +64,20 @@ def window_hits(documents: DataFrame, pieces: DataFrame, doc: str, text: str, n:
     and for every document rows in which these are null; all rows have its ``n_words``."""
     sizes = [r[0] for r in pieces.select("size").distinct().collect()] or [n]  # n values at most
     blocks = max(1, -(-pieces.count() // BLOCK))
-    spread = documents.select(F.col(doc).alias("doc"), words(F.col(text)).alias("w"))
-    spread = spread.select("doc", "w", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("n"))
+    whole = documents.select(F.col(doc).alias("doc"), words(F.col(text)).alias("w"))
+    # a part has the words of every window that starts in it
+    parts = F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size("w") - 1, F.lit(0)), F.lit(PART)),
+        lambda at: F.struct(at.alias("before"), F.slice("w", at + 1, PART + n - 1).alias("w")),
+    )
+    spread = whole.select("doc", F.size("w").cast("long").alias("n_words"), F.explode(parts).alias("part"))
+    spread = spread.select("doc", "n_words", "part.*", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("n"))
     n_words, size = F.size("w"), F.col("n")
     step = size - piece(size) + 1
     last = F.floor((n_words - piece(size)) / step).cast("int")
     keys = F.transform(F.sequence(F.lit(0), last), lambda i: piece_key("w", i * step + 1, size))
     keys = F.when(n_words >= size, F.concat(F.array(F.lit(None).cast("long")), keys)).otherwise(F.array(F.lit(None).cast("long")))
-    probes = spread.select("doc", "w", "n", F.posexplode(keys).alias("block", "key"))
+    probes = spread.select("doc", "n_words", "before", "w", "n", F.posexplode(keys).alias("block", "key"))
 
     start = (F.col("block") - 1) * step + 1 - F.col("place")
     same = lower_ascii(F.array_join(F.slice("w", F.greatest(start, F.lit(1)), size), " ")) == F.col("window")
@@ -79,7 +87,8 @@ def window_hits(documents: DataFrame, pieces: DataFrame, doc: str, text: str, n:
     def block(k: int) -> DataFrame:
         part = F.broadcast(pieces if blocks == 1 else pieces.where(F.pmod("key", F.lit(blocks)) == k))
         found = probes.join(part, "key", "left").where(F.col("key").isNull() | verified)
-        return found.select("doc", n_words.cast("long").alias("n_words"), start.alias("start"), (start + size).alias("end"), "items")
+        first = F.col("before") + start
+        return found.select("doc", "n_words", first.alias("start"), (first + size).alias("end"), "items")
 
     return reduce(DataFrame.unionAll, map(block, range(blocks)))
 

@@ -163,8 +163,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     whole = F.col("starts") & (F.col("at") + F.octet_length("value") + len(MAGIC) == F.col("until"))
     # payloads that hold the magic are cut into several pieces, maybe in different splits
     cut = owned.where(~whole & F.col("until").isNotNull()).groupBy("file", "until").agg(F.array_sort(F.collect_list(F.struct("at", "value", "starts"))).alias("p"))
-    magic = F.lit(MAGIC.encode())
-    joined = F.aggregate(F.slice("p", 2, F.size("p")), F.col("p")[0]["value"], lambda all_, x: F.concat(all_, magic, x["value"]))
+    joined = F.array_join(F.col("p.value").cast("array<string>"), MAGIC).cast("binary")  # these casts keep all bytes
     cut = cut.where("p[0].starts").select("file", F.col("p")[0]["at"].alias("at"), "until", joined.alias("value"))
     cut = cut.where(F.col("at") + F.octet_length("value") + len(MAGIC) == F.col("until"))
     records = owned.where(whole).select("file", "at", "value").unionAll(cut.select("file", "at", "value"))

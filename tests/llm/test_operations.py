@@ -235,3 +235,50 @@ def test_toxic_documents_go_however_few_they_are(spark):
     used = mixed.groupBy((F.col("doc") % 150 == 0).alias("toxic")).agg(F.sum("copies").alias("n")).collect()
     used = {r["toxic"]: r["n"] for r in used}
     assert used[True] == 0 and used[False] > 8500
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>One, two.</p>" + "".join(f'<div class="x {c}"><p>{c}</p></div>' for c in ("ad-container", "main-menu", "article-comments", "share-wrapper", "relatedPosts")), "One, two."),
+    ('<article><h2 id="share-prices">Share</h2><p>Up.</p><section id="search-algorithms"><p>Sort first.</p></section><div class="has-sidebar"><p>End.</p></div>', "Share\n\nUp.\n\nSort first.\n\nEnd."),
+    ("<article><p title=it's>One.</p><p>Two.</p><p>It's three.</p>", "One.\n\nTwo.\n\nIt's three."),
+    ("<p>A<!-->B</p><p>C<!--->D<!-- > -->E</p>", "AB\n\nCDE"),
+    ("<body><div>Headline</div><div><p>First, long, text.</p><p>Second, text.</p></div><div>Last line</div>", "Headline\n\nFirst, long, text.\n\nSecond, text.\n\nLast line"),
+    ("<div>" * 50_000 + "deep", "deep"),
+])
+def test_main_text_of_common_markup(page, text):
+    assert main_text.main_text(page) == text
+
+
+def test_small_groups_get_cutoffs_between_their_own_and_wider_ones(spark):
+    """Cutoffs move little when a group gains a document, at any size."""
+    def limit(n):
+        rows = [("en", "a", 100, 5)] * n + [("en", "b", 100, 0)] * 1000
+        measures = "named_struct('n_words', n, 'word_chars', 5 * n, 'n_symbols', s, 'n_dup_lines', 0L, 'n_repeat_words', 0L, 'upper_chars', 0L) m"
+        frame = spark.createDataFrame(rows, "lang string, source string, n long, s long").selectExpr("lang", "source", measures)
+        return quality.fences(frame).where("source = 'a'").first()["limits"]["symbols"]
+
+    few, less, more, many = map(limit, (1, 199, 200, 5000))
+    assert 0.2 <= few < less < more < many <= 0.25 and more - less < 0.001
+    assert quality.fences(spark.createDataFrame([], "lang string, source string, m struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long,upper_chars:long>")).count() == 0
+
+
+def test_repeated_passages_with_shared_ids_and_without_rows(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, "x"), (1, passage), (1, None), (2, f"before {passage}"), (3, passage), (None, passage), (4, None), (4, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc"] for r in repeats.repeated_passages(documents).collect()} == {2, 3}  # "x" is greater than the passage
+    assert repeats.repeated_passages(documents.where("false")).count() == 0
+
+
+def test_benchmark_windows_are_found_where_parts_of_long_texts_meet(spark):
+    size = 5 * decontamination.PART
+    item = " ".join(f"q{i}" for i in range(12))
+    rows = []
+    for k, at in enumerate([0, decontamination.PART - 11, decontamination.PART - 5, decontamination.PART, 2 * decontamination.PART - 1, size - 12]):
+        filler = [f"f{i}" for i in range(size)]
+        filler[at : at + 12] = item.split()
+        rows.append((k, " ".join(filler), at))
+    found = decontamination.contamination(spark.createDataFrame(rows, "doc_id long, text string, at long"), spark.createDataFrame([("i", item), ("s", "q3 q4")], "item_id string, text string"))
+    assert {r["doc"]: (r["n_words"], r["n_hit"], [tuple(s) for s in r["spans"]], sorted(r["items"])) for r in found.collect()} == {
+        k: (size, 12, [(at + 1, at + 13)], ["i", "s"]) for k, _, at in rows
+    }
