@@ -80,6 +80,20 @@ def test_token_files_give_back_the_tokenizers_ids(spark, documents, tmp_path):
         start += len(ids)
 
 
+def test_closing_marks_make_no_new_words():
+    from tokenizers import Tokenizer
+
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    words, exact = token_files.WordTokenizer(definition), Tokenizer.from_str(definition)
+    texts = ["word Word! word?? été;", None, " word,*** été: Été", "a<|endoftext|>! word"]
+    ids, sizes = words.encode(texts, 2)
+    expected = [[*exact.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), [len(x) for x in expected])
+    met = len(words.words)
+    words.encode(["word; été! WORD?? word,***"], 2)
+    assert len(words.words) == met
+
+
 def test_codes_are_short_complete_and_reversible():
     counts = np.array([2**k for k in range(40)] + [0, 1])
     lengths = code_lengths(counts, 12)
