@@ -25,19 +25,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keelson.sources.topics import broadcast_if_bounded
 from keelson.workspace import fresh_dir
 
 MAGIC = "WARC/1."
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_FROM = 1000
+#: Digests of repeated payloads that are looked up without a shuffle of all pages, if they are no more.
+LOOKED_UP = 1_000_000
 
 
 def write_archives(pages: DataFrame, path: str, page: str = "page_id", url: str = "url", html: str = "html", date: str = "2026-01-01T00:00:00Z") -> None:
     """One record per row of ``pages`` as uncompressed archives below ``path``."""
+    archive_records(pages, page, url, html, date).write.option("lineSep", "\r\n\r\n").text(path)
+
+
+def archive_records(pages: DataFrame, page: str = "page_id", url: str = "url", html: str = "html", date: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """One record per row of ``pages``, each as text."""
     rows = pages.select(F.col(page).alias("page"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("payload"))
     rows = rows.withColumn("digest", F.sha1(F.encode("payload", "UTF-8"))).withColumn("size", F.octet_length("payload"))
     copies = rows.where(F.col("size") >= REVISIT_FROM).groupBy("digest").agg(F.max("page").alias("first"), F.count(F.lit(1)).alias("n"))
     copies = copies.where("n > 1").select(F.col("digest").alias("copied"), "first")
+    work = fresh_dir(pages.sparkSession, "warc-copies")
+    copies.write.parquet(work)
+    copies = broadcast_if_bounded(pages.sparkSession.read.schema(copies.schema).parquet(work), LOOKED_UP)
     rows = rows.join(copies, (F.col("digest") == F.col("copied")) & (F.col("size") >= REVISIT_FROM), "left")
     revisit = F.coalesce(F.col("page") != F.col("first"), F.lit(False))
     block = F.when(revisit, F.lit("")).otherwise(F.concat(F.lit(HTTP), "payload"))
@@ -55,7 +66,7 @@ def write_archives(pages: DataFrame, path: str, page: str = "page_id", url: str
         F.when(revisit, line("X-Payload-Length", F.col("size").cast("string"))),
         line("Content-Type", F.lit("application/http; msgtype=response")), line("Content-Length", F.octet_length(block).cast("string")),
     )
-    rows.select(F.concat(head, F.lit("\r\n\r\n"), block).alias("value")).write.option("lineSep", "\r\n\r\n").text(path)
+    return rows.select(F.concat(head, F.lit("\r\n\r\n"), block).alias("value"))
 
 
 def header(head: Column | str, name: str) -> Column:

@@ -119,6 +119,13 @@ def test_archives_survive_payloads_that_hold_records(spark, tmp_path):
     assert all(blocks[i] == (warc.HTTP + (html or "")).encode() for i, _, html in rows if i != 61)
 
 
+def test_archives_are_written_without_a_shuffle_of_the_pages(spark):
+    rows = [(i, None, f"<p>{'x' * 2000}{i % 3}</p>") for i in range(6)]
+    records = warc.archive_records(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert "hashpartitioning" not in records._jdf.queryExecution().executedPlan().toString()
+    assert sum("WARC-Type: revisit" in r["value"] for r in records.collect()) == 3
+
+
 def test_chat_texts_are_read_back_from_every_layout(spark):
     text = "\\### <|end|> <\\| \\\\<|text|>"
     layouts = [
