@@ -23,12 +23,13 @@ own; an empty table gives no rows.  Columns besides the named ones are ignored.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import merge
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.token_files import totals
 from keelson.workspace import fresh_dir
 
 #: Records of a block; its last chunk of documents is never cut.
@@ -44,6 +46,8 @@ BLOCK = 1 << 21
 CHUNK = 1 << 20
 #: Segments that a worker remembers before it forgets rare ones.
 REMEMBERED = 250_000
+#: New segments that are tokenized together.
+TOGETHER = 500
 #: Parts that the A ids are dealt into.
 PARTS = 16
 #: Runs that are merged, or given the totals, at a time.
@@ -66,6 +70,12 @@ def byte_level_table() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def flattened(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in one array, and how many each list has."""
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(chain.from_iterable(ids), np.int64, int(sizes.sum())), sizes
+
+
 class Aligner:
     """Links between the tokens of tokenizer A (tokenizers library, byte-level) and B (sentencepiece)."""
 
@@ -73,6 +83,7 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks fill the cores already
         self.a, self.b = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
         self.a.encode_special_tokens = True  # their strings are plain text
         table = byte_level_table()
@@ -102,32 +113,52 @@ class Aligner:
         self.keys, self.links, self.ends = self.keys[entries], self.links[entries], np.concatenate([[0], np.cumsum(n)])
         self.numbers, self.met = self.numbers[kept], np.zeros(len(n), np.int64)
 
-    def encode_a(self, segments: list[str]) -> list[list[int]]:
-        """A's ids of every segment.  Segments are sent together; the tokens' sizes tell where each ends."""
-        ids = np.array(self.a.encode("".join(segments), add_special_tokens=False).ids, np.int64)
-        ends, reached = np.cumsum([len(s.encode()) for s in segments]), np.cumsum(self.a_sizes[ids])
-        at = np.searchsorted(reached, ends)
-        if len(ids) and at[-1] == len(ids) - 1 and np.array_equal(reached[at], ends):
-            flat = ids.tolist()
-            return [flat[i:j] for i, j in zip([0, *(at[:-1] + 1)], at + 1)]
-        return [x.ids for x in self.a.encode_batch(segments, add_special_tokens=False)]
+    def encode_a(self, segments: list[str], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A's ids of all segments, and how many each has.  Segments of ``sizes`` bytes are sent together; the tokens' sizes tell where each ends."""
+        groups = [segments[i : i + TOGETHER] for i in range(0, len(segments), TOGETHER)]
+        flat, counts = [], []
+        for i, encoded in enumerate(self.a.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
+            ids, ends = np.array(encoded.ids, np.int64), np.cumsum(sizes[i * TOGETHER : (i + 1) * TOGETHER])
+            reached = np.cumsum(self.a_sizes[ids])
+            at = np.searchsorted(reached, ends)
+            n = np.diff(at, prepend=-1)
+            if not len(ids) or at[-1] != len(ids) - 1 or not np.array_equal(reached[at], ends):
+                ids, n = self.encode_alone(groups[i])
+            flat.append(ids)
+            counts.append(n)
+        return np.concatenate([*flat, np.zeros(0, np.int64)]), np.concatenate([*counts, np.zeros(0, np.int64)])
+
+    def encode_alone(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return flattened([x.ids for x in self.a.encode_batch_fast(segments, add_special_tokens=False)])
+
+    def agreeing(self, raw: list[bytes], sizes: np.ndarray, *sides: tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]) -> np.ndarray:
+        """Whether the tokens of each side (ids, how many each segment has, sizes and bytes of all tokens) give the segment's bytes."""
+        agree = np.ones(len(raw), bool)
+        for ids, n, token_sizes, _ in sides:
+            agree &= totals(token_sizes[ids], n) == sizes
+        own = np.frombuffer(b"".join(compress(raw, agree)), np.uint8)
+        differs = np.zeros(len(own), bool)
+        for ids, n, _, table in sides:
+            differs |= np.frombuffer(b"".join([table[i] for i in ids[np.repeat(agree, n)].tolist()]), np.uint8) != own
+        of = np.searchsorted(np.cumsum(sizes[agree]), np.flatnonzero(differs), side="right")
+        agree[np.flatnonzero(agree)[of]] = False
+        return agree
 
     def learn(self, segments: list[str]) -> None:
         closed = [s for s in segments if not s[-1].isspace()]  # only these can be followed by others
         opened = [s for s in segments if s[-1].isspace()]
-        a = [ids for i in range(0, len(closed), 500) for ids in self.encode_a(closed[i : i + 500])]
-        a += [x.ids for x in self.a.encode_batch(opened, add_special_tokens=False)]
         segments = closed + opened
-        b = self.b.encode([s[1:] for s in segments], num_threads=1)  # B adds the first space itself
-        joined = lambda table, ids: b"".join([table[i] for i in ids])
         raw = [s.encode() for s in segments]
-        agree = np.array([joined(self.a_bytes, x) == joined(self.b_bytes, y) == r for x, y, r in zip(a, b, raw)])
+        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+        x, n_a = map(np.concatenate, zip(self.encode_a(closed, sizes), self.encode_alone(opened)))
+        y, n_b = flattened(self.b.encode([s[1:] for s in segments], num_threads=1))  # B adds the first space itself
+        agree = self.agreeing(raw, sizes, (x, n_a, self.a_sizes, self.a_bytes), (y, n_b, self.b_sizes, self.b_bytes))
         fine = np.flatnonzero(agree)
         numbers, groups = np.zeros((len(segments), 5), np.int64), [""] * len(segments)
         numbers[:, 4] = agree
         n = np.zeros(len(segments), np.int64)
         if len(fine):
-            numbers[fine, :4], texts, n[fine], keys, links = self.link([a[i] for i in fine], [b[i] for i in fine])
+            numbers[fine, :4], texts, n[fine], keys, links = self.link(x[np.repeat(agree, n_a)], n_a[fine], y[np.repeat(agree, n_b)], n_b[fine])
             for i, text in zip(fine.tolist(), texts):
                 groups[i] = text
             self.keys, self.links = np.concatenate([self.keys, keys]), np.concatenate([self.links, links])
@@ -137,11 +168,9 @@ class Aligner:
         self.numbers = np.concatenate([self.numbers, numbers])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(n)])
 
-    def link(self, a: list[list[int]], b: list[list[int]]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
-        """Groups and links of segments: tokens, groups and links of each, its groups as text, its entries; and the
-        entries of all, pair and links.  A pair can have several entries."""
-        n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
-        x, y = np.array([i for ids in a for i in ids], np.int64), np.array([i for ids in b for i in ids], np.int64)
+    def link(self, x: np.ndarray, n_a: np.ndarray, y: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Groups and links of segments, from the ids of A and B and how many each segment has: tokens, groups and links of
+        each, its groups as text, its entries; and the entries of all, pair and links.  A pair can have several entries."""
         end_x, end_y = np.cumsum(self.a_sizes[x]), np.cumsum(self.b_sizes[y])
         ends = np.intersect1d(end_x, end_y, assume_unique=True)  # every segment's end is among them
         last_x, last_y = np.searchsorted(end_x, ends), np.searchsorted(end_y, ends)  # last token of each group

@@ -106,6 +106,13 @@ def test_alignment_equals_brute_force(documents, monkeypatch):
     assert alignment.align(documents.limit(0), *files).isEmpty()
 
 
+def test_alignment_tells_texts_apart_that_a_tokenizer_changes_at_equal_length(spark):
+    texts = ["one two three", "one … two", "ﬁne two", "one ½ two", "two three.\nOne", "Å two", "two\u3000three", "three … ", "one two"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = alignment.align(documents, folder("byte_bpe_50k.json").read_text(), folder("piece_bpe_32k.model").read_bytes())
+    assert sorted(map(tuple, found.collect())) == [(i, *row) for i, row in enumerate(aligned_by_hand(texts))]
+
+
 def ranked_by_hand(texts, items, k):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     terms = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(lower))
