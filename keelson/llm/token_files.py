@@ -20,6 +20,7 @@ empty table gives files without blocks.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -69,6 +70,7 @@ class WordTokenizer:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks fill the cores already; each thread more keeps memory
         self.tokenizer = Tokenizer.from_str(definition)
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.separator = ids(SEPARATOR)
@@ -188,8 +190,11 @@ def write_token_files(documents: DataFrame, path: str, definition: str, doc: str
             if (size := sum(len(x[1]) for x in held)) >= BLOCK:
                 yield block()
                 start, held = start + size, []
+                pa.default_memory_pool().release_unused()  # workers live on, and so would what freed batches took
         if held:
             yield block()
+        held.clear()
+        pa.default_memory_pool().release_unused()
 
     longs, place = pa.list_(pa.int64()), [("part", pa.int32()), ("start", pa.int64()), ("n_tokens", pa.int64())]
     schema = pa.schema([*place, ("doc_ids", longs), ("counts", pa.list_(pa.int32())), ("ids", pa.binary()), ("tokens", longs), ("seen", longs)])
