@@ -10,13 +10,16 @@ can still reach a place first.
 
 Documents with equal shingles are grouped before anything is compared.  The
 others meet in bands of the signature.  In each band's bucket all are compared
-with one member, its centre.  Buckets that still hold several groups are then
+with one member, its centre: the one whose buckets hold most, since it is most
+like the others.  Buckets that still hold several groups are then
 compared in full if they are small; large ones are dealt into small random
 parts, which joins large groups fast.
 
 Large buckets that hold several groups even then, as when many documents share
-a long passage, get an exact search.  Near-duplicates differ in little of their
-weight, so they share one of their rarest shingles (see ``rarest``), and all
+a long passage, get an exact search.  There each document is described by how it
+departs from what most of them have in common: the shingles it adds and those it
+lacks.  Near-duplicates differ in little of their weight, so they depart in
+little or share one of their rarest departures (see ``departures``), and all
 pairs that do are compared.  Pairs with too different signatures are dropped;
 all others are verified on whole texts.  Where a bucket holds several groups, most
 pairs come close to the similarity without reaching it, so its documents get
@@ -28,7 +31,7 @@ of fewer than five words is one shingle; rows that share an id are one document.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -45,6 +48,8 @@ BANDS, ROWS = 25, 5
 PLACES = BANDS * ROWS
 #: Words whose shingles are worked on at a time.
 CHUNK = 100_000
+#: Texts that get their longer signatures, or pairs that are verified, at the same time.
+TOGETHER = 64
 #: So many documents of a bucket are compared each with each.
 SMALL = 16
 #: Size of the random parts of larger buckets.
@@ -58,6 +63,8 @@ DEVIATIONS = 4.4
 LOOKED_UP = 2_000_000
 #: Shingles are counted in so many cells, as a power of two.
 CELL_BITS = 22
+#: Stands after a text's last departure from what its family has in common.
+NO_MORE = 0
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -154,8 +161,8 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 def _similarities(a: pd.Series, b: pd.Series) -> pd.Series:
     out = []
-    for at in range(0, len(a), 1000):
-        pairs = list(zip(a[at : at + 1000], b[at : at + 1000]))
+    for at in range(0, len(a), TOGETHER):
+        pairs = list(zip(a[at : at + TOGETHER], b[at : at + TOGETHER]))
         texts = {t: i for i, t in enumerate(dict.fromkeys(t for pair in pairs for t in pair))}
         owner, shingle, weight = shingles(list(texts))
         cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
@@ -193,64 +200,113 @@ def likely(pairs: DataFrame, sketches: DataFrame, least: float, places: int = PL
     return both.where(F.pandas_udf(_agreement, "double")("x", "y") >= least - slack).select("a", "b")
 
 
+def _portions(texts: pd.Series) -> Iterator[list[str | None]]:
+    """The texts in order, a few at a time: enough to work in long arrays, not more than memory is meant for."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text or "") // 6
+        if len(held) == TOGETHER or size >= CHUNK:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _long_signatures(texts: pd.Series) -> pd.Series:
-    return pd.Series([signatures(*shingles([text]), 1, MANY_PLACES).astype(np.uint8).tobytes() for text in texts], dtype=object)
+    return pd.Series([row.tobytes() for some in _portions(texts) for row in signatures(*shingles(some), len(some), MANY_PLACES).astype(np.uint8)], dtype=object)
 
 
 def sketch(text: Column) -> Column:
     return F.pandas_udf(_sketch, "profile long, bands array<long>, places binary")(text)
 
 
-def _cells(texts: pd.Series) -> pd.Series:
-    """The cells in which the distinct shingles of every text are counted."""
-    return pd.Series([(shingles([text])[1] >> np.uint64(64 - CELL_BITS)).astype(np.int32) for text in texts], dtype=object)
+def _profile(texts: pd.Series) -> pd.DataFrame:
+    """The distinct shingles of every text and its whole weight."""
+    found = [shingles([text])[1:] for text in texts]
+    return pd.DataFrame({"shingles": pd.Series([s.view(np.int64) for s, _ in found], dtype=object), "weight": [int(w.sum()) for _, w in found]})
 
 
-def rarest(text: str | None, counts: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles by which ``text`` can meet a near-duplicate, rarest first, and what is spent before each.
+def departures(
+    text: str | None, counts: np.ndarray, common: np.ndarray, lacking: np.ndarray, longest: int, least: float
+) -> list[tuple[int, int, int, int, float]]:
+    """How ``text`` departs from the ``common`` shingles, as far as a near-duplicate can be met there, rarest first.
+
+    Each departure is a shingle that is added or missing, with the weight added
+    and the number missed before it, the text's whole weight, and the amount
+    spent so far.  After all departures comes ``NO_MORE``, which all texts share.
 
     Let u and v be the shares of weight that two documents do not share.  Their
     similarity J obeys u / (1 - u) + v / (1 - v) <= 1 / J - 1: each shared
     shingle with shares p and q adds at most 1 / (1 / p + v / q), which is
     concave, so the sum is at most 1 / (1 / (1 - u) + v / (1 - v)).  In one
-    order of all shingles, what stands before the first shared one is not
-    shared.  So there the two sums of u / (1 - u) so far, the amounts spent,
-    are together no more than 1 / least - 1.  This holds for any order; rare
-    shingles first make few documents meet.
+    order of all departures, those before the first shared one are not shared:
+    what one document adds there the other has not, and what it misses there the
+    other has, with a weight of 1 at least.  That bounds u and v from below (see
+    ``crowded_pairs``).  With no text heavier than ``longest``, the amounts spent
+    by both are together no more than 1 / least - 1.  This holds for any order
+    and any ``common``; rare departures first make few documents meet.
     """
     _, shingle, weight = shingles([text])
-    order = np.lexsort((shingle, counts[shingle >> np.uint64(64 - CELL_BITS)]))
-    shingle, weight = shingle[order], weight[order]
-    before = np.cumsum(weight) - weight
-    spent = before / np.maximum(weight.sum() - before, 1)
-    return shingle[spent <= _budget(least)], spent[spent <= _budget(least)]
+    extra, missing = ~np.isin(shingle, common), ~np.isin(common, shingle)
+    departure = np.concatenate([shingle[extra], common[missing]])
+    order = np.lexsort((departure, np.concatenate([counts[shingle[extra] >> np.uint64(64 - CELL_BITS)], lacking[missing]])))
+    added = np.concatenate([weight[extra], np.zeros(missing.sum(), np.int64)])[order]
+    added, missed = np.append(0, np.cumsum(added)), np.append(0, np.cumsum(added == 0))
+    total = int(weight.sum())
+    spent = added / np.maximum(total - added, 1) + missed / np.maximum(longest - missed, 1)
+    near = spent <= _budget(least)
+    departure = np.append(departure[order].view(np.int64), NO_MORE)
+    return [(d, a, m, total, s) for d, a, m, s in zip(*(x[near].tolist() for x in (departure, added, missed, spent)))]
 
 
 def _budget(least: float) -> float:
     return 1 / least - 1 + 1e-9
 
 
-def crowded_pairs(crowded: DataFrame, documents: DataFrame, least: float, saved: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """All pairs (a, b) of ``crowded`` (doc, root) of different roots that can be that similar."""
-    spark = documents.sparkSession
-    texts = documents.join(crowded, "doc")
-    cells = texts.select(F.explode(F.pandas_udf(_cells, "array<int>")("text")).alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias("n")).toArrow()
-    counts = np.zeros(1 << CELL_BITS, np.int64)
-    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    shared = spark.sparkContext.broadcast(counts)
+def families(members: DataFrame) -> DataFrame:
+    """The documents of crowded buckets with their ``family``; those that share a bucket share a family.
+
+    ``members`` has columns doc, root and bucket, and the bucket's size ``n`` and centre ``b``.  A family is
+    named after the centre of the largest bucket that any member of the bucket is in.
+    """
+    widest = members.groupBy("doc").agg(F.max(F.struct("n", "b")).alias("widest"))
+    named = members.join(widest, "doc").groupBy("bucket").agg(F.max("widest").getField("b").alias("family"))
+    return members.join(named, "bucket").select("doc", "root", "family").distinct()
 
-    def prefixes(texts: pd.Series) -> pd.Series:
-        return pd.Series([[*zip(shingle.view(np.int64).tolist(), spent.tolist())] for shingle, spent in (rarest(t, shared.value, least) for t in texts)], dtype=object)
 
-    entries = texts.select("doc", "root", F.explode(F.pandas_udf(prefixes, "array<struct<shingle: long, spent: double>>")("text")).alias("e")).select("doc", "root", "e.*")
-    entries = saved(entries, "rarest")
-    # of two documents, one has spent no more than half
-    half = _budget(least) / 2
-    met = entries.groupBy("shingle").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.min("spent").alias("first")).where(F.col("lo") != F.col("hi")).where(F.col("first") <= half)
-    entries = saved(entries.join(met.select("shingle"), "shingle"), "rarest-shared")
-    near = entries.where(F.col("spent") <= half).select("shingle", F.col("doc").alias("b"), F.col("root").alias("b_root"), F.col("spent").alias("b_spent"))
-    pairs = entries.join(near, "shingle").where("root != b_root").where(F.col("spent") + F.col("b_spent") <= _budget(least))
-    return pairs.select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct()
+def crowded_pairs(crowded: DataFrame, documents: DataFrame, least: float, saved: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """All pairs (a, b) of ``crowded`` (doc, root, family) of one family and different roots that can be that similar."""
+    texts = saved(documents.join(broadcast_if_bounded(crowded, LOOKED_UP), "doc"), "crowded-texts")
+    profile = F.pandas_udf(_profile, "struct<shingles: array<long>, weight: long>")("text")
+    profiles = saved(texts.select("family", profile.alias("p")).select("family", "p.*"), "crowded-profiles")
+    held = saved(profiles.select("family", F.explode("shingles").alias("shingle")).groupBy("family", "shingle").agg(F.count(F.lit(1)).alias("n")), "crowded-shingles")
+    cells = held.groupBy(F.shiftrightunsigned("shingle", 64 - CELL_BITS).alias("cell")).agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << CELL_BITS, np.int32)
+    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    shared = documents.sparkSession.sparkContext.broadcast(counts)
+
+    sizes = profiles.groupBy("family").agg(F.count(F.lit(1)).alias("size"), F.max("weight").alias("longest"))
+    most = held.join(sizes.select("family", "size"), "family").where("2 * n > size").groupBy("family").agg(F.collect_list(F.struct("shingle", (F.col("size") - F.col("n")).alias("lacking"))).alias("common"))
+    described = sizes.select("family", "longest").join(most, "family", "left").select("family", "longest", *[F.coalesce(f"common.{c}", F.array().cast("array<long>")).alias(c) for c in ("shingle", "lacking")])
+
+    def found(texts: pd.Series, common: pd.Series, lacking: pd.Series, longest: pd.Series) -> pd.Series:
+        rows = zip(texts, common, lacking, longest)
+        return pd.Series([departures(t, shared.value, np.asarray(c, np.int64).view(np.uint64), np.asarray(k, np.int64), m, least) for t, c, k, m in rows], dtype=object)
+
+    kind = "array<struct<departure: long, added: long, missed: long, total: long, spent: double>>"
+    entries = texts.join(saved(described, "crowded-common"), "family")
+    entries = entries.select("doc", "root", "family", F.explode(F.pandas_udf(found, kind)("text", "shingle", "lacking", "longest")).alias("e")).select("doc", "root", "family", "e.*")
+    entries = saved(entries, "departures")
+    # of two documents, one has spent no more than half, and one is outside the group of the one that has spent least
+    key = ["family", "departure"]
+    met = entries.groupBy(*key).agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.min(F.struct("spent", "root")).alias("first"))
+    met = met.where("lo != hi").where(F.col("first.spent") <= _budget(least) / 2).select(*key, F.col("first.root").alias("main"))
+    entries = saved(entries.join(met, key), "departures-shared")
+    others = entries.where("root != main").select(*key, *[F.col(c).alias(f"b_{c}") for c in ("doc", "root", "added", "missed", "total")])
+    apart = "(added + b_missed) / greatest(total - added - b_missed, 1) + (b_added + missed) / greatest(b_total - b_added - missed, 1)"
+    pairs = entries.join(others, key).where("root != b_root AND (root = main OR doc < b_doc)").where(F.expr(apart) <= _budget(least))
+    return pairs.select(F.least("doc", "b_doc").alias("a"), F.greatest("doc", "b_doc").alias("b")).distinct()
 
 
 def groups(documents: DataFrame, doc: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
@@ -267,8 +323,9 @@ def groups(documents: DataFrame, doc: str = "doc_id", text: str = "text", least:
     profiles = sketches.where("profile IS NOT NULL AND doc IS NOT NULL")
     equal = saved(profiles.groupBy("profile").agg(F.min_by(F.struct("doc", "bands", "places"), "doc").alias("r")).select("profile", "r.*"), "profiles")
     buckets = equal.select("doc", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    buckets = saved(buckets.join(shared, "bucket"), "buckets")
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = buckets.join(shared, "bucket").groupBy("doc").agg(F.sum("n").alias("met"), F.collect_list("bucket").alias("buckets"))
+    buckets = saved(met.select("doc", "met", F.explode("buckets").alias("bucket")), "buckets")
 
     links, roots = None, None
 
@@ -279,7 +336,7 @@ def groups(documents: DataFrame, doc: str = "doc_id", text: str = "text", least:
 
     def mixed(members: DataFrame) -> DataFrame:
         """The buckets that hold several groups, with their centre ``b`` and size ``n``."""
-        centre = F.min_by("doc", F.xxhash64("doc")).alias("b")
+        centre = F.max_by("doc", F.struct("met", F.xxhash64("doc"))).alias("b")
         return members.groupBy("bucket").agg(centre, F.min("root").alias("lo"), F.max("root").alias("hi"), F.count(F.lit(1)).alias("n")).where("lo != hi")
 
     def compare(pairs: DataFrame, name: str, signed: DataFrame = equal, places: int = PLACES) -> None:
@@ -297,14 +354,15 @@ def groups(documents: DataFrame, doc: str = "doc_id", text: str = "text", least:
     left = mixed(members).where("n > 2")  # two have been compared with each other
     dealt = members.join(left.select("bucket", F.when(F.col("n") > SMALL, F.ceil(F.col("n") / PART)).otherwise(1).alias("parts")), "bucket")
     dealt = saved(dealt.withColumn("part", F.pmod(F.xxhash64("doc"), "parts")), "dealt")
-    texts = documents.join(broadcast_if_bounded(dealt.select("doc").distinct(), LOOKED_UP), "doc").dropDuplicates(["doc"])
-    signed = saved(texts.select("doc", F.pandas_udf(_long_signatures, "binary")("text").alias("places")), "signatures")
+    texts = documents.join(broadcast_if_bounded(dealt.select("doc").distinct(), LOOKED_UP), "doc")
+    signed = texts.select("doc", F.pandas_udf(_long_signatures, "binary")("text").alias("places"))
+    signed = saved(signed.groupBy("doc").agg(F.first("places").alias("places")), "signatures")
     others = dealt.select("bucket", "part", F.col("doc").alias("b"), F.col("root").alias("b_root"))
     pairs = dealt.join(others, ["bucket", "part"]).where("root != b_root AND doc < b")
     compare(pairs.select(F.col("doc").alias("a"), "b").distinct(), "parts", signed, MANY_PLACES)
 
-    members = rooted(dealt.where("parts > 1").select("doc", "bucket"))
-    crowded = saved(members.join(mixed(members).select("bucket"), "bucket").select("doc", "root").distinct(), "crowded")
+    members = rooted(dealt.where("parts > 1").select("doc", "met", "bucket"))
+    crowded = saved(families(saved(members.join(mixed(members).select("bucket", "n", "b"), "bucket"), "crowded-buckets")), "crowded")
     if not crowded.isEmpty():
         compare(crowded_pairs(crowded, documents, least, saved), "crowded", signed, MANY_PLACES)
 

@@ -229,6 +229,34 @@ def test_lone_pairs_are_found_among_many_texts_with_a_common_passage(spark):
     assert found == {i: i - i % 2 if i >= 1500 else i for i in range(len(texts))}
 
 
+def test_copies_just_too_different_are_told_apart_without_comparing_most_of_them(spark, monkeypatch):
+    """Made-up copies of one text, each with four words changed: most are too different from it and from each other."""
+    base, texts = prose(1, 150).split(), []
+    for i, places in enumerate(np.random.default_rng(3).integers(0, 150, (900, 4))):
+        copy = list(base)
+        for place in places:
+            copy[place] = f"changed{i}x{place}"
+        texts.append(" ".join(copy))
+    texts[0] = " ".join(base)
+    sets = [set(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    compared, likely = [], near_duplicates.likely
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return likely(pairs, *args)
+
+    monkeypatch.setattr(near_duplicates, "likely", counted)
+    found = {r["doc"]: r["group"] for r in near_duplicates.groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(group))
+    assert compared[-1] < 5 * len(texts), compared  # the exact search, which comes last
+
+
 def test_repeated_passages_are_found_among_many_texts_with_a_part_of_them(spark):
     """Made-up texts: 45 words stand in all of them, and each of a few passages of 51 words in just two."""
     common = prose(1, 45)
