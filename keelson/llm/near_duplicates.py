@@ -235,6 +235,8 @@ def departures(
     Each departure is a shingle that is added or missing, with the weight added
     and the number missed before it, the text's whole weight, and the amount
     spent so far.  After all departures comes ``NO_MORE``, which all texts share.
+    ``counts`` and ``lacking`` say how many texts depart there, or 1 if only one
+    group does.  No other group can be met at those: they are spent, not returned.
 
     Let u and v be the shares of weight that two documents do not share.  Their
     similarity J obeys u / (1 - u) + v / (1 - v) <= 1 / J - 1: each shared
@@ -250,12 +252,13 @@ def departures(
     _, shingle, weight = shingles([text])
     extra, missing = ~np.isin(shingle, common), ~np.isin(common, shingle)
     departure = np.concatenate([shingle[extra], common[missing]])
-    order = np.lexsort((departure, np.concatenate([counts[shingle[extra] >> np.uint64(64 - CELL_BITS)], lacking[missing]])))
+    departing = np.concatenate([counts[shingle[extra] >> np.uint64(64 - CELL_BITS)], lacking[missing]])
+    order = np.lexsort((departure, departing))
     added = np.concatenate([weight[extra], np.zeros(missing.sum(), np.int64)])[order]
     added, missed = np.append(0, np.cumsum(added)), np.append(0, np.cumsum(added == 0))
     total = int(weight.sum())
     spent = added / np.maximum(total - added, 1) + missed / np.maximum(longest - missed, 1)
-    near = spent <= _budget(least)
+    near = (spent <= _budget(least)) & np.append(departing[order] > 1, True)
     departure = np.append(departure[order].view(np.int64), NO_MORE)
     return [(d, a, m, total, s) for d, a, m, s in zip(*(x[near].tolist() for x in (departure, added, missed, spent)))]
 
@@ -279,15 +282,18 @@ def crowded_pairs(crowded: DataFrame, documents: DataFrame, least: float, saved:
     """All pairs (a, b) of ``crowded`` (doc, root, family) of one family and different roots that can be that similar."""
     texts = saved(documents.join(broadcast_if_bounded(crowded, LOOKED_UP), "doc"), "crowded-texts")
     profile = F.pandas_udf(_profile, "struct<shingles: array<long>, weight: long>")("text")
-    profiles = saved(texts.select("family", profile.alias("p")).select("family", "p.*"), "crowded-profiles")
-    held = saved(profiles.select("family", F.explode("shingles").alias("shingle")).groupBy("family", "shingle").agg(F.count(F.lit(1)).alias("n")), "crowded-shingles")
-    cells = held.groupBy(F.shiftrightunsigned("shingle", 64 - CELL_BITS).alias("cell")).agg(F.sum("n").alias("n")).toArrow()
+    profiles = saved(texts.select("family", "root", profile.alias("p")).select("family", "root", "p.*"), "crowded-profiles")
+    held = profiles.select("family", "root", F.explode("shingles").alias("shingle")).groupBy("family", "shingle")
+    held = saved(held.agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi")), "crowded-shingles")
+    departing = F.when(F.min("lo") == F.max("hi"), 1).otherwise(F.sum("n")).alias("n")
+    cells = held.groupBy(F.shiftrightunsigned("shingle", 64 - CELL_BITS).alias("cell")).agg(departing).toArrow()
     counts = np.zeros(1 << CELL_BITS, np.int32)
     counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     shared = documents.sparkSession.sparkContext.broadcast(counts)
 
     sizes = profiles.groupBy("family").agg(F.count(F.lit(1)).alias("size"), F.max("weight").alias("longest"))
-    most = held.join(sizes.select("family", "size"), "family").where("2 * n > size").groupBy("family").agg(F.collect_list(F.struct("shingle", (F.col("size") - F.col("n")).alias("lacking"))).alias("common"))
+    # a family's shingles stay spread over all tasks until only the common ones are left
+    most = held.join(broadcast_if_bounded(sizes.select("family", "size"), LOOKED_UP), "family").where("2 * n > size").groupBy("family").agg(F.collect_list(F.struct("shingle", (F.col("size") - F.col("n")).alias("lacking"))).alias("common"))
     described = sizes.select("family", "longest").join(most, "family", "left").select("family", "longest", *[F.coalesce(f"common.{c}", F.array().cast("array<long>")).alias(c) for c in ("shingle", "lacking")])
 
     def found(texts: pd.Series, common: pd.Series, lacking: pd.Series, longest: pd.Series) -> pd.Series:

@@ -257,6 +257,24 @@ def test_copies_just_too_different_are_told_apart_without_comparing_most_of_them
     assert compared[-1] < 5 * len(texts), compared  # the exact search, which comes last
 
 
+def test_only_what_several_groups_add_to_a_common_passage_is_looked_up(spark, tmp_path):
+    """Made-up texts: 0 and 1, of one group, begin alike after the passage, and so do 2 and 3, which nothing joins yet."""
+    passage, starts, tables = prose(1, 160), {0: 2, 1: 2, 2: 3, 3: 3}, {}
+    rows = [(i, f"{passage} {prose(starts.get(i, 100 + i), 8)} {prose(1000 + i, 14)}") for i in range(30)]
+    documents = spark.createDataFrame(rows, "doc long, text string")
+
+    def saved(frame, name):
+        frame.write.parquet(str(tmp_path / name))
+        tables[name] = spark.read.parquet(str(tmp_path / name))
+        return tables[name]
+
+    crowded = documents.selectExpr("doc", "if(doc = 1, 0, doc) AS root", "0L AS family")
+    pairs = near_duplicates.crowded_pairs(crowded, documents, 0.8, saved)
+    assert [tuple(r) for r in pairs.collect()] == [(2, 3)]
+    looked_up = tables["departures"].where(F.col("departure") != near_duplicates.NO_MORE).groupBy("doc").count()
+    assert {r["doc"]: r["count"] for r in looked_up.collect()} == {2: 8, 3: 8}
+
+
 def test_repeated_passages_are_found_among_many_texts_with_a_part_of_them(spark):
     """Made-up texts: 45 words stand in all of them, and each of a few passages of 51 words in just two."""
     common = prose(1, 45)
